@@ -72,8 +72,24 @@ def _vectors(z: DataFrame, names: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=names, outputCol="features").transform(z).select(HH, *names, "features")
 
 
+def _xarr(names: list[str]) -> F.Column:
+    return F.array(*[F.col(n).cast("double") for n in names])
+
+
+def _lit_arr(values) -> F.Column:
+    return F.array(*[F.lit(float(v)) for v in values])
+
+
+def _dot(x: F.Column, values) -> F.Column:
+    """x . v for an array column x and a constant vector v (a fold, so its
+    size does not grow the generated code with the feature count)."""
+    return F.aggregate(F.zip_with(x, _lit_arr(values), lambda a, b: a * b), F.lit(0.0),
+                       lambda acc, v: acc + v)
+
+
 def _sq_dist(names: list[str], center) -> F.Column:
-    return sum(((F.col(n) - F.lit(float(c))) ** 2 for n, c in zip(names, center)), F.lit(0.0))
+    prods = F.zip_with(_xarr(names), _lit_arr(center), lambda a, b: (a - b) * (a - b))
+    return F.aggregate(prods, F.lit(0.0), lambda acc, v: acc + v)
 
 
 def _nearest(names: list[str], centers: np.ndarray) -> F.Column:
@@ -94,8 +110,24 @@ def _centers(labelled: DataFrame, names: list[str], k: int) -> tuple[np.ndarray,
     return centers, counts
 
 
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _compact(vec: DataFrame) -> DataFrame:
+    """Fewer, fuller partitions for iterative fits.
+
+    Every Lloyd iteration is a Spark job with one task per partition; for a
+    household table that is small relative to the cluster, per-task overhead
+    dominates, so the vectors are packed into about one partition per
+    ``ROWS_PER_FIT_PARTITION`` rows (never more than the table had).
+    """
+    n = vec.count()
+    parts = max(1, min(vec.rdd.getNumPartitions(), -(-n // ROWS_PER_FIT_PARTITION)))
+    return vec.coalesce(parts)
+
+
 def _fit_once(vec: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features",
                    predictionCol="label").fit(vec)
     return model.summary.trainingCost, seed, model
 
@@ -167,7 +199,7 @@ def kmeans_fit(z: DataFrame, names: list[str], k: int, seed: int = SEED,
     that agree with its cluster means; otherwise, or when a cluster is empty,
     Lloyd rounds continue on DataFrames until they agree.
     """
-    vec = _vectors(z, names).cache()
+    vec = _compact(_vectors(z, names)).cache()
     seeds = [seed + i for i in range(starts)]
     with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, starts)) as pool:
         fits = list(pool.map(lambda s: _fit_once(vec, k, s, max_iter), seeds))
@@ -201,16 +233,18 @@ def silhouette_squared(z: DataFrame, names: list[str], labels: DataFrame,
     itself (factor n/(n-1)); a point alone in its cluster, or with a = b = 0,
     scores 0.
     """
-    df = z.select(HH, *names).join(labels.select(HH, F.col(label_col).alias("lbl")), HH)
-    sq = sum((F.col(n) * F.col(n) for n in names), F.lit(0.0))
-    stats = df.groupBy("lbl").agg(F.count(F.lit(1)).alias("n"), F.avg(sq).alias("m2"),
+    df = (z.select(HH, *names).join(labels.select(HH, F.col(label_col).alias("lbl")), HH)
+          .withColumn("x", _xarr(names)))
+    sq = F.aggregate(F.transform("x", lambda a: a * a), F.lit(0.0), lambda acc, v: acc + v)
+    df = df.withColumn("sq", sq)
+    stats = df.groupBy("lbl").agg(F.count(F.lit(1)).alias("n"), F.avg("sq").alias("m2"),
                                   *[F.avg(n).alias(n) for n in names]).collect()
     if not stats:
         return df.sparkSession.createDataFrame([(0, None)], "n_households long, silhouette double")
     dist = {}
     for r in stats:
-        dot = sum((F.col(n) * F.lit(float(r[n])) for n in names), F.lit(0.0))
-        dist[r["lbl"]] = (sq - 2 * dot + F.lit(float(r["m2"])), int(r["n"]))
+        dot = _dot(F.col("x"), [r[n] for n in names])
+        dist[r["lbl"]] = (F.col("sq") - 2 * dot + F.lit(float(r["m2"])), int(r["n"]))
     a_expr = None
     for lbl, (d, n) in dist.items():
         own = F.lit(float("nan")) if n < 2 else d * F.lit(n / (n - 1.0))
@@ -316,7 +350,7 @@ def gmm_labels(z: DataFrame, names: list[str], k: int, seed: int = SEED,
                starts: int = GMM_STARTS) -> tuple[DataFrame, float]:
     """Labels of the best of ``starts`` seeded Gaussian-mixture fits (highest
     log-likelihood) and that log-likelihood."""
-    vec = _vectors(z, names).cache()
+    vec = _compact(_vectors(z, names)).cache()
 
     def fit(s):
         model = GaussianMixture(k=k, seed=s, featuresCol="features", predictionCol="label",
@@ -391,28 +425,21 @@ def bootstrap_stability(z: DataFrame, names: list[str], full_labels: DataFrame,
 def pca_coordinates(z: DataFrame, names: list[str], n_components: int = 2) -> DataFrame:
     """Coordinates on the leading principal components of the z-vectors.
 
-    The d x d covariance matrix is one aggregation; its eigenvectors come from
-    numpy on the driver (d is the feature count), each signed so that its
-    largest-magnitude entry is positive.  Projection is a plain expression.
+    ``pyspark.ml.feature.PCA`` computes the covariance matrix in one
+    distributed pass and its eigenvectors on the driver (d x d, d = feature
+    count).  Each component is signed so that its largest-magnitude entry is
+    positive; projection is a fold over the feature array.
     """
-    d = len(names)
-    aggs = [F.avg(n).alias(f"m{i}") for i, n in enumerate(names)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.avg(F.col(names[i]) * F.col(names[j])).alias(f"c{i}_{j}"))
-    row = z.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] or 0.0 for i in range(d)])
-    cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = (row[f"c{i}_{j}"] or 0.0) - mean[i] * mean[j]
-    vals, vecs = np.linalg.eigh(cov)
-    order = np.argsort(vals)[::-1][:n_components]
+    from pyspark.ml.feature import PCA
+
+    vec = _vectors(z, names)
+    model = PCA(k=n_components, inputCol="features", outputCol="pcs").fit(vec)
+    pcs = model.pc.toArray()
+    x = _xarr(names)
     cols = []
-    for c, idx in enumerate(order):
-        v = vecs[:, idx]
+    for c in range(pcs.shape[1]):
+        v = pcs[:, c]
         if v[np.argmax(np.abs(v))] < 0:
             v = -v
-        cols.append(sum((F.col(n) * F.lit(float(w)) for n, w in zip(names, v)), F.lit(0.0))
-                    .alias(f"pca_{c + 1}"))
+        cols.append(_dot(x, v).alias(f"pca_{c + 1}"))
     return z.select(HH, *cols)
