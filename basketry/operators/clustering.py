@@ -234,17 +234,17 @@ def silhouette_squared(z: DataFrame, names: list[str], labels: DataFrame,
     scores 0.
     """
     df = (z.select(HH, *names).join(labels.select(HH, F.col(label_col).alias("lbl")), HH)
-          .withColumn("x", _xarr(names)))
-    sq = F.aggregate(F.transform("x", lambda a: a * a), F.lit(0.0), lambda acc, v: acc + v)
-    df = df.withColumn("sq", sq)
-    stats = df.groupBy("lbl").agg(F.count(F.lit(1)).alias("n"), F.avg("sq").alias("m2"),
+          .withColumn("_vec", _xarr(names)))
+    sq = F.aggregate(F.transform("_vec", lambda a: a * a), F.lit(0.0), lambda acc, v: acc + v)
+    df = df.withColumn("_sq", sq)
+    stats = df.groupBy("lbl").agg(F.count(F.lit(1)).alias("n"), F.avg("_sq").alias("m2"),
                                   *[F.avg(n).alias(n) for n in names]).collect()
     if not stats:
         return df.sparkSession.createDataFrame([(0, None)], "n_households long, silhouette double")
     dist = {}
     for r in stats:
-        dot = _dot(F.col("x"), [r[n] for n in names])
-        dist[r["lbl"]] = (F.col("sq") - 2 * dot + F.lit(float(r["m2"])), int(r["n"]))
+        dot = _dot(F.col("_vec"), [r[n] for n in names])
+        dist[r["lbl"]] = (F.col("_sq") - 2 * dot + F.lit(float(r["m2"])), int(r["n"]))
     a_expr = None
     for lbl, (d, n) in dist.items():
         own = F.lit(float("nan")) if n < 2 else d * F.lit(n / (n - 1.0))
