@@ -194,27 +194,21 @@ def kmeans_fit(z: DataFrame, names: list[str], k: int, seed: int = SEED,
                starts: int = KMEANS_STARTS, max_iter: int = 100) -> KMeansResult:
     """Best of ``starts`` seeded k-means fits (seeds seed, seed+1, ...) by inertia.
 
-    The starts run as concurrent Spark jobs over one cached vector table.  A
-    fit that converged (centers unchanged by a Lloyd step) already has labels
-    that agree with its cluster means; otherwise, or when a cluster is empty,
-    Lloyd rounds continue on DataFrames until they agree.
+    The starts run as concurrent ``pyspark.ml`` fits (k-means|| initialisation)
+    over one cached, compacted vector table.  The kept fit is refined until
+    every household sits with its own cluster's mean and no cluster is empty,
+    then clusters are numbered by their smallest household key.
     """
-    vec = _compact(_vectors(z, names)).cache()
     seeds = [seed + i for i in range(starts)]
+    vec = _compact(_vectors(z, names)).cache()
     with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, starts)) as pool:
         fits = list(pool.map(lambda s: _fit_once(vec, k, s, max_iter), seeds))
-    cost, best_seed, model = min(fits, key=lambda t: (t[0], t[1]))
-    labelled = (model.transform(vec).select(HH, *names, F.col("label").cast("int").alias("label"))
-                .cache())
-    means, counts = _centers(labelled, names, k)
-    converged = model.summary.numIter < max_iter and (counts > 0).all()
-    if not converged:
-        labelled.unpersist()
-        centers = np.array([list(c) for c in model.clusterCenters()])
-        if centers.shape[0] < k:
-            centers = np.vstack([centers, np.full((k - centers.shape[0], len(names)), 1e300)])
-        labelled, means = _refine(z.select(HH, *names), names, k, centers)
+    _, best_seed, model = min(fits, key=lambda t: (t[0], t[1]))
+    centers = np.array([list(c) for c in model.clusterCenters()])
+    if centers.shape[0] < k:
+        centers = np.vstack([centers, np.full((k - centers.shape[0], len(names)), 1e300)])
     vec.unpersist()
+    labelled, means = _refine(z.select(HH, *names), names, k, centers)
     labelled = _canonical(labelled, k)
     inertia = labelled.agg(F.sum(_sq_dist_to_label(names, means))).first()[0] or 0.0
     labels = labelled.select(HH, "segment_id", *names, "label")
@@ -367,13 +361,15 @@ def gmm_labels(z: DataFrame, names: list[str], k: int, seed: int = SEED,
 # --------------------------------------------------------------------------- resampling
 
 def bootstrap_sample(population: DataFrame, seed: int = SEED,
-                     fraction: float = BOOTSTRAP_FRACTION, eps: float = 0.002) -> DataFrame:
+                     fraction: float = BOOTSTRAP_FRACTION, eps: float = 1e-4,
+                     accuracy: int = 1_000_000) -> DataFrame:
     """Exactly floor(fraction * n) distinct households, repeatable per seed.
 
     Each household gets a seeded 64-bit hash; the sample is the households with
     the smallest hashes (ties by key).  The cut is found without a global
-    sort: approximate quantiles bracket it, everything below the bracket is
-    taken, and only the thin band inside it is ordered.
+    sort: approximate quantiles (rank error n / accuracy, well inside the
+    bracket of +/- eps) bracket it, everything below the bracket is taken, and
+    only the band inside it (about 2 eps n households) is ordered.
     """
     pop = population.select(HH).distinct().withColumn("h", F.xxhash64(F.col(HH), F.lit(seed))).cache()
     n = pop.count()
@@ -384,7 +380,7 @@ def bootstrap_sample(population: DataFrame, seed: int = SEED,
         return pop.select(HH)
     lo_q, hi_q = max(0.0, fraction - eps), min(1.0, fraction + eps)
     while True:
-        lo, hi = pop.agg(F.percentile_approx("h", F.array(F.lit(lo_q), F.lit(hi_q)), 100_000)).first()[0]
+        lo, hi = pop.agg(F.percentile_approx("h", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)).first()[0]
         counts = pop.agg(F.count(F.when(F.col("h") < lo, 1)).alias("below"),
                          F.count(F.when(F.col("h") <= hi, 1)).alias("upto")).first()
         if counts["below"] <= m <= counts["upto"] or (lo_q == 0.0 and hi_q == 1.0):
