@@ -141,12 +141,19 @@ def _refine(z: DataFrame, names: list[str], k: int, centers: np.ndarray,
     from its center.  Labels are cached between rounds.
     """
     labelled = z.withColumn("label", _nearest(names, centers)).cache()
+    last_empty = None
     for _ in range(max_rounds):
         means, counts = _centers(labelled, names, k)
         empty = np.where(counts == 0)[0]
+        if len(empty) and last_empty is not None and len(empty) >= last_empty:
+            # Re-seeding no longer fills clusters: fewer distinct points than k.
+            empty = np.array([], dtype=int)
+        last_empty = len(empty)
         if len(empty):
-            far = (labelled.withColumn("d", _sq_dist_to_label(names, means))
+            far = (labelled.withColumn("d", _sq_dist_to_label(names, means)).where(F.col("d") > 0)
                    .orderBy(F.col("d").desc(), F.col(HH)).limit(len(empty)).collect())
+            if not far:
+                empty = np.array([], dtype=int)
             for j, r in zip(empty, far):
                 means[j] = [r[n] for n in names]
         new = z.withColumn("label", _nearest(names, np.nan_to_num(means, nan=1e300))).cache()
