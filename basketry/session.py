@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -45,30 +43,24 @@ def shared_dir(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, shared by all executors.
 
     When the setting is unset and the session runs in local mode, a fresh
-    folder is made for this session and recorded in the setting so that
-    later calls agree.  On a cluster the setting must be given.
+    folder is made for this session and later calls return the same one.  On a
+    cluster the setting must be given.
     """
-    conf = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    conf = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if conf:
         return conf.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    if not (context.master or "").startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
-    path = tempfile.mkdtemp(prefix="basketry-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
-    return path
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="basketry-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the shared folder, for one run of a job."""
-    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has a reliable folder to write to."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{base}/rdd")
-    return base
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder now, so that later steps start from its rows."""
+    context = df.sparkSession.sparkContext
+    folder = shared_dir(df.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return df.checkpoint()

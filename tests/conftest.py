@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import tempfile
 
 import pytest
 
@@ -15,8 +14,6 @@ from basketry.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("basketry-tests", master="local[4]", shuffle_partitions=4, driver_memory="6g")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="basketry-test-"))
     yield session
 
 
