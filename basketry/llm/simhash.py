@@ -167,3 +167,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return prints.join(component, "fingerprint").select(
         F.col("own id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
+                     radius: int = 2) -> DataFrame:
+    """``docs`` with one document of each component of :func:`near_duplicates`, that of the smallest id.
+
+    All columns stay.  Rows without an id stay, and rows that repeat an id stay or go together.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, radius)
+    gone = groups.groupBy(id_col).agg(F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"))
+    return docs.join(gone.where("not stays").select(id_col), id_col, "left_anti").select(docs.columns)
