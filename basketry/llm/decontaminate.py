@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -118,7 +119,7 @@ class PassageSearch:
             self.masks.append(masks)
         self.passages = [(k, at) for k, item in enumerate(items)
                          for at in range(0, max(1, len(item.words) - window // 2), window // 2)]
-        self.directions = self.latent = np.zeros((0, 0))
+        self.products = self.reach = np.zeros(0)
 
     def weights(self, words: list[str]) -> tuple[list[int], list[float]]:
         """Sparse TF-IDF row of a passage, of length 1."""
@@ -131,42 +132,43 @@ class PassageSearch:
         return [self.weights(self.items[k].words[at:at + self.window]) for k, at in self.passages]
 
     def place(self, directions: np.ndarray) -> None:
-        """Set the latent space and put the items' passages into it."""
-        self.directions = directions.astype(np.float32)
+        """Put the items' passages into the latent space of ``directions``.
+
+        What a word of a text adds to its product with each passage is then one
+        row of ``products``, and the largest of these its ``reach``.
+        """
         latent = np.array([np.asarray(w) @ directions[at] for at, w in self.rows()])
-        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        self.products = (self.idf[:, None] * directions @ latent.T).astype(np.float32)
+        self.reach = np.append(self.products.max(axis=1).clip(0), 0.0)
 
     def candidates(self, words: list[str]) -> dict[tuple[int, int], float]:
         """(item, window start) with its cosine, for windows of the text near an item's passage.
 
-        A window's length counts its words outside the benchmark vocabulary too.  If
-        the rest is too short for the wanted cosine, no item can be near it.
+        A window's length counts its words outside the benchmark vocabulary too.  No
+        passage can be near if the sum of the words' reach falls short of the
+        wanted cosine, so most windows need two differences of running sums only.
         """
         step = self.window // 4
-        terms = np.fromiter((self.term.get(w, -1) for w in words), np.int64, len(words))
-        idf = np.where(terms >= 0, self.idf[terms], self.unknown) ** 2
-        sums = np.cumsum(np.r_[0.0, idf]), np.cumsum(np.r_[0.0, np.where(terms >= 0, idf, 0)])
+        terms = np.fromiter(map(self.term.get, words, repeat(-1)), np.int64, len(words))
+        idf = np.append(self.idf, self.unknown)[terms]
         starts = np.arange(0, max(1, len(words) - self.window + step), step)
         ends = np.minimum(starts + self.window, len(words))
-        whole, known = (s[ends] - s[starts] for s in sums)
-        # equal words add up to more than their squares, by their number at most
-        open_ = np.flatnonzero(known * self.window >= self.near ** 2 * whole)
+        reach, squares = (sums[ends] - sums[starts] for sums in
+                          (np.cumsum(np.r_[0.0, self.reach[terms]]), np.cumsum(np.r_[0.0, idf * idf])))
         found: dict[tuple[int, int], float] = {}
-        vectors, kept = [], []
-        for start, end in zip(starts[open_].tolist(), ends[open_].tolist(), strict=True):
+        for at in np.flatnonzero(reach >= self.near * np.sqrt(squares) * (1 - 1e-6)):
+            start, end = int(starts[at]), int(ends[at])
             inside = terms[start:end]
-            at, counts = np.unique(inside[inside >= 0], return_counts=True)
-            weight = counts * self.idf[at]
-            other = Counter(w for w, t in zip(words[start:end], inside, strict=True) if t < 0)
-            length = weight @ weight + self.unknown ** 2 * sum(c * c for c in other.values())
-            if weight @ weight >= self.near ** 2 * length:
-                vectors.append((weight / np.sqrt(length)) @ self.directions[at])
-                kept.append(start)
-        if vectors:
-            cosines = np.array(vectors, np.float32) @ self.latent.T
-            for row, passage in zip(*np.nonzero(cosines >= self.near), strict=True):
-                key = self.passages[passage][0], kept[row]
-                found[key] = max(found.get(key, 0.0), float(cosines[row, passage]))
+            product = self.products[inside[inside >= 0]].sum(axis=0)
+            if product.max() < self.near * np.sqrt(squares[at]):
+                continue
+            counts = Counter(words[start:end])
+            length = np.sqrt(sum((n * self.idf[self.term[w]] if w in self.term else n * self.unknown) ** 2
+                                 for w, n in counts.items()))
+            for passage in np.flatnonzero(product >= self.near * length):
+                key = self.passages[passage][0], start
+                found[key] = max(found.get(key, 0.0), float(product[passage] / length))
         return found
 
     def matches(self, text: str | None) -> list[tuple[object, float, float, bool]]:
