@@ -12,6 +12,9 @@ from basketry.llm.texts import map_texts
 
 FIELDS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
+#: A character that is a token of its own; words that hold it are encoded alone.
+MARK = "\x01"
+
 Token = tuple[int, int, int]  # id, start and end in the text
 
 
@@ -76,42 +79,51 @@ class WordEncoder:
     """Ids and decoded pieces of a text, put together from those of its words.
 
     The tokenizer drops white space and never merges across it, so a word's
-    tokens don't depend on its neighbours and are kept for the words to come.
-    ``keep`` bounds how many.
+    tokens don't depend on its neighbours and are kept for the texts to come.
+    Beyond ``keep`` words only those of the latest texts stay.
     """
 
-    def __init__(self, path: str, leaf: int = 4096, keep: int = 500_000):
+    def __init__(self, path: str, leaf: int = 4096, keep: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.pieces = dict(zip(vocabulary.values(), vocabulary, strict=True))
+        pieces = {i: piece for piece, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
+        mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids[0]
+        self.ids = {i: f"{i} " for i in pieces} | {mark: MARK}
+        self.pieces = {i: f"{piece} " for i, piece in pieces.items()} | {mark: MARK}
         self.leaf, self.keep = leaf, keep
-        self.known: dict[str, tuple[str, str, int]] = {}
+        self.known: dict[str, tuple[str, str]] = {}
 
     def _learn(self, words: set[str]) -> None:
-        long = [w for w in words if len(w) > self.leaf]
-        short = [w for w in words if len(w) <= self.leaf]
-        for word, e in zip(short, self.tokenizer.encode_batch_fast(short, add_special_tokens=False), strict=True):
-            self._keep(word, e.ids)
-        for word in long:
-            self._keep(word, [t[0] for t in encode_in_halves(self.tokenizer, word, self.leaf)])
-
-    def _keep(self, word: str, ids: list[int]) -> None:
-        self.known[word] = " ".join(map(str, ids)), " ".join(map(self.pieces.__getitem__, ids)), len(ids)
+        """Encode new words, a thousand at a time with a mark between them."""
+        short = [w for w in words if len(w) <= self.leaf and MARK not in w]
+        for at in range(0, len(short), 1000):
+            part = short[at:at + 1000]
+            ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join(part)], add_special_tokens=False)[0].ids
+            self.known.update(zip(part, zip(self._joined(self.ids, ids), self._joined(self.pieces, ids),
+                                            strict=True), strict=True))
+        for word in words.difference(short):
+            ids = [t[0] for t in encode_in_halves(self.tokenizer, word, self.leaf)]
+            self.known[word] = "".join(f"{i} " for i in ids), "".join(
+                f"{self.tokenizer.id_to_token(i)} " for i in ids)
+
+    @staticmethod
+    def _joined(names: dict[int, str], ids: list[int]) -> list[str]:
+        return "".join(map(names.__getitem__, ids)).split(MARK)
 
     def encode(self, texts: list) -> Iterator[tuple[str, str, int]]:
         """Per text: ids joined by spaces, decoded text, number of tokens."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
-        if len(self.known) + len(words) > self.keep:
-            self.known.clear()
+        if len(self.known) > self.keep:
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         self._learn(words - self.known.keys())
         for ws in split:
-            found = [x for x in map(self.known.__getitem__, ws) if x[2]]
-            yield " ".join(x[0] for x in found), " ".join(x[1] for x in found), sum(x[2] for x in found)
+            found = list(map(self.known.__getitem__, ws))
+            ids = "".join([x[0] for x in found])
+            yield ids[:-1], "".join([x[1] for x in found])[:-1], ids.count(" ")
 
 
 def bpe_round_trip(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "doc_id",

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
