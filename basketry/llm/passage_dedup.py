@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.texts import bounded, id_and_text, id_type
+from basketry.session import checkpointed
 
 UNIT = re.compile(r"[^.!?。！？\n]+")
 WORD = re.compile(r"\w+")
@@ -58,8 +59,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that repeats another's id and text counts once.
     """
     units = text_units(docs, id_col, text_col)
-    first = (units.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    # written first, so that Spark can split the join where one unit is very common
+    first = checkpointed(units.groupBy("digest").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     later = units.join(first, "digest").where(F.struct("id", "start") != F.col("first"))
     run = F.col("unit") - F.dense_rank().over(Window.partitionBy("id").orderBy("unit"))
     copies = F.count("*") / (F.max("unit") - F.min("unit") + 1)
