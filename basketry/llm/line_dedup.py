@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import checkpointed
+
 
 def line_key(line: Column) -> Column:
     """Digest of a line without outer blanks, in lower case."""
@@ -28,14 +30,15 @@ def boilerplate_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str
              .where(_long_enough(F.col("line"), min_chars))
              .select("id", "site", line_key(F.col("line")).alias("key")))
     margin = 3 * 1.04 / 2 ** (sketch_bits / 2) * min_sites + 0.5
-    spread = lines.groupBy("key").agg(
+    spread = checkpointed(lines.groupBy("key").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(sketch_bits))).alias("sites"),
-        F.min("id").alias("first")).where(F.col("sites") >= min_sites - margin)
-    unsure = F.col("sites") <= min_sites + margin
-    counted = (lines.join(spread.where(unsure).select("key"), "key").select("key", "site").distinct()
+        F.min("id").alias("first")).where(F.col("sites") >= min_sites - margin))
+    unsure = spread.where(F.col("sites") <= min_sites + margin).select("key")
+    counted = (lines.select("key", "site").distinct().join(unsure, "key")
                .groupBy("key").agg(F.count("site").alias("exact")))
-    return (spread.join(counted, "key", "left")
-            .where(F.coalesce("exact", "sites") >= min_sites).select("key", "first"))
+    # written, so that Spark can split later joins where one line is very common
+    return checkpointed(spread.join(counted, "key", "left")
+                        .where(F.coalesce("exact", "sites") >= min_sites).select("key", "first"))
 
 
 def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
