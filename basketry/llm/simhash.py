@@ -162,8 +162,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linked = first.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = linked.groupBy("root").agg(F.min("first").alias("smallest"))
     linked = linked.join(smallest, "root").select("fingerprint", "smallest")
-    component = first.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+    # written first, so that Spark can split the join where one fingerprint is very common
+    component = checkpointed(first.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("smallest", "first").alias("component_id")))
     return prints.join(component, "fingerprint").select(
         F.col("own id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
