@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.texts import bounded, id_and_text, map_texts
+from basketry.session import checkpointed
 
 LONGEST = 3
 CODE_BITS = 22
 UNKNOWN = "und"
+#: Drawn ids are sent to every task up to this number, so that the texts stay where they are.
+MOST_BROADCAST = 100_000
 _LETTER = np.fromiter((chr(c).isalpha() for c in range(0x30000)), bool, 0x30000)
 
 
@@ -93,8 +96,11 @@ def train_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col:
     keys = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("string").alias("label"),
                            F.col(text_col).isNotNull().alias("filled")).where("filled").dropna()
     draw = Window.partitionBy("label").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    drawn = keys.withColumn("place", F.row_number().over(draw)).where(F.col("place") <= per_language)
-    texts = id_and_text(labelled, id_col, text_col).dropna().join(drawn.select("id", "label", "place"), "id")
+    drawn = checkpointed(keys.withColumn("place", F.row_number().over(draw))
+                         .where(F.col("place") <= per_language).select("id", "label", "place"))
+    if drawn.count() <= MOST_BROADCAST:
+        drawn = F.broadcast(drawn)
+    texts = id_and_text(labelled, id_col, text_col).dropna().join(drawn, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
