@@ -24,7 +24,9 @@ def _row_numbers(counted: DataFrame, rows: DataFrame, group: list[str], order: l
 
 
 def _fraction() -> Column:
-    return (F.col("rank") + 0.5) / F.col("total")
+    """Rank over source size; each source starts elsewhere, so that equal sizes don't move in step."""
+    start = F.pmod(F.xxhash64("none", "source"), F.lit(1000)) / 1000
+    return (F.col("rank") + start) / F.col("total")
 
 
 def interleaved_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
