@@ -9,14 +9,17 @@ driver-side results are bounded by the number of clusters and features.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.clustering import GaussianMixture
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.household import HH
+from basketry.operators.kmeans import (FIT_PARTITIONS, Fit, feature_products, fit_table, labels_of, run_fits,
+                                       silhouettes)
 from basketry.operators.profiles import adjusted_rand_index
 
 SEED = 42
@@ -87,139 +90,27 @@ def _dot(x: F.Column, values) -> F.Column:
                        lambda acc, v: acc + v)
 
 
-def _sq_dist(names: list[str], center) -> F.Column:
-    prods = F.zip_with(_xarr(names), _lit_arr(center), lambda a, b: (a - b) * (a - b))
-    return F.aggregate(prods, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def _nearest(names: list[str], centers: np.ndarray) -> F.Column:
-    """Index of the nearest center (first on ties), as an expression."""
-    dists = F.array(*[F.struct(_sq_dist(names, c).alias("d"), F.lit(j).alias("j"))
-                      for j, c in enumerate(centers)])
-    return F.array_min(dists)["j"]
-
-
-def _centers(labelled: DataFrame, names: list[str], k: int) -> tuple[np.ndarray, np.ndarray]:
-    rows = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"),
-                                         *[F.avg(n).alias(n) for n in names]).collect()
-    centers = np.full((k, len(names)), np.nan)
-    counts = np.zeros(k, dtype=np.int64)
-    for r in rows:
-        centers[r["label"]] = [r[n] for n in names]
-        counts[r["label"]] = r["n"]
-    return centers, counts
-
-
-ROWS_PER_FIT_PARTITION = 200_000
-
-
-def _compact(vec: DataFrame) -> DataFrame:
-    """Fewer, fuller partitions for iterative fits.
-
-    Every Lloyd iteration is a Spark job with one task per partition; for a
-    household table that is small relative to the cluster, per-task overhead
-    dominates, so the vectors are packed into about one partition per
-    ``ROWS_PER_FIT_PARTITION`` rows (never more than the table had).
-    """
-    n = vec.count()
-    parts = max(1, min(vec.rdd.getNumPartitions(), -(-n // ROWS_PER_FIT_PARTITION)))
-    return vec.coalesce(parts)
-
-
-def _fit_once(vec: DataFrame, k: int, seed: int, max_iter: int):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features",
-                   predictionCol="label").fit(vec)
-    return model.summary.trainingCost, seed, model
-
-
-def _refine(z: DataFrame, names: list[str], k: int, centers: np.ndarray,
-            max_rounds: int = 50) -> tuple[DataFrame, np.ndarray]:
-    """Lloyd rounds until every household sits with its own cluster's mean.
-
-    A fitted model may stop before its labels and means agree exactly, or leave
-    a cluster empty; an empty cluster is re-seeded at the household farthest
-    from its center.  Labels are cached between rounds.
-    """
-    labelled = z.withColumn("label", _nearest(names, centers)).cache()
-    last_empty = None
-    for _ in range(max_rounds):
-        means, counts = _centers(labelled, names, k)
-        empty = np.where(counts == 0)[0]
-        if len(empty) and last_empty is not None and len(empty) >= last_empty:
-            # Re-seeding no longer fills clusters: fewer distinct points than k.
-            empty = np.array([], dtype=int)
-        last_empty = len(empty)
-        if len(empty):
-            far = (labelled.withColumn("d", _sq_dist_to_label(names, means)).where(F.col("d") > 0)
-                   .orderBy(F.col("d").desc(), F.col(HH)).limit(len(empty)).collect())
-            if not far:
-                empty = np.array([], dtype=int)
-            for j, r in zip(empty, far):
-                means[j] = [r[n] for n in names]
-        new = z.withColumn("label", _nearest(names, np.nan_to_num(means, nan=1e300))).cache()
-        changed = (new.join(labelled.select(HH, F.col("label").alias("old")), HH)
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labelled.unpersist()
-        labelled = new
-        if changed == 0 and not len(empty):
-            return labelled, means
-    means, _ = _centers(labelled, names, k)
-    return labelled, means
-
-
-def _sq_dist_to_label(names: list[str], centers: np.ndarray) -> F.Column:
-    expr = None
-    for j, c in enumerate(centers):
-        if np.isnan(c).any():
-            continue
-        expr = (F.when(F.col("label") == j, _sq_dist(names, c)) if expr is None
-                else expr.when(F.col("label") == j, _sq_dist(names, c)))
-    return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
-
-
-def _canonical(labelled: DataFrame, k: int) -> DataFrame:
-    """Renumber clusters 0..k-1 by their smallest household_key (stable ids)."""
-    order = labelled.groupBy("label").agg(F.min(HH).alias("first")).collect()
-    ranks = {r["label"]: i for i, r in enumerate(sorted(order, key=lambda r: r["first"]))}
-    mapping = F.create_map(*[x for lbl, i in ranks.items() for x in (F.lit(lbl), F.lit(i))])
-    return labelled.withColumn("segment_id", mapping[F.col("label")].cast("int"))
-
-
+@dataclass
 class KMeansResult:
-    """Labels ``(household_key, segment_id)`` of the best start, its inertia
-    (sum of squared distances to the own segment mean) and the means."""
+    """Labels ``(household_key, segment_id)`` of the best start and its inertia,
+    the sum of squared distances to the own segment's mean."""
 
-    def __init__(self, labels: DataFrame, inertia: float, centers: np.ndarray, k: int, seed: int):
-        self.labels = labels
-        self.inertia = inertia
-        self.centers = centers
-        self.k = k
-        self.seed = seed
+    labels: DataFrame
+    inertia: float
+    fit: Fit
 
 
 def kmeans_fit(z: DataFrame, names: list[str], k: int, seed: int = SEED,
-               starts: int = KMEANS_STARTS, max_iter: int = 100) -> KMeansResult:
-    """Best of ``starts`` seeded k-means fits (seeds seed, seed+1, ...) by inertia.
+               starts: int = KMEANS_STARTS) -> KMeansResult | None:
+    """Best of ``starts`` seeded k-means fits by inertia; None without households.
 
-    The starts run as concurrent ``pyspark.ml`` fits (k-means|| initialisation)
-    over one cached, compacted vector table.  The kept fit is refined until
-    every household sits with its own cluster's mean and no cluster is empty,
-    then clusters are numbered by their smallest household key.
+    Every household ends with its nearest segment mean, and segments are numbered
+    by their smallest household key.
     """
-    seeds = [seed + i for i in range(starts)]
-    vec = _compact(_vectors(z, names)).cache()
-    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, starts)) as pool:
-        fits = list(pool.map(lambda s: _fit_once(vec, k, s, max_iter), seeds))
-    _, best_seed, model = min(fits, key=lambda t: (t[0], t[1]))
-    centers = np.array([list(c) for c in model.clusterCenters()])
-    if centers.shape[0] < k:
-        centers = np.vstack([centers, np.full((k - centers.shape[0], len(names)), 1e300)])
-    vec.unpersist()
-    labelled, means = _refine(z.select(HH, *names), names, k, centers)
-    labelled = _canonical(labelled, k)
-    inertia = labelled.agg(F.sum(_sq_dist_to_label(names, means))).first()[0] or 0.0
-    labels = labelled.select(HH, "segment_id", *names, "label")
-    return KMeansResult(labels, float(inertia), means, k, best_seed)
+    table = fit_table(z, names)
+    for fit in run_fits(table, [(k, None)], seed, starts):
+        return KMeansResult(labels_of(table, {"segment_id": fit}).drop("samples"), fit.inertia, fit)
+    return None
 
 
 # --------------------------------------------------------------------------- silhouettes
@@ -330,28 +221,46 @@ def silhouette_euclidean_sample(z: DataFrame, names: list[str], labels: DataFram
 
 # --------------------------------------------------------------------------- sweep, mixture
 
+@dataclass
+class KSweep:
+    """k-means fits over several k, and of resamples with the selected k.
+
+    ``rows`` has (k, n_households, inertia, silhouette, selected); the largest
+    silhouette selects k, the smallest k on ties.
+    """
+
+    table: DataFrame
+    rows: list[tuple]
+    best: Fit | None
+
+    @property
+    def selected_k(self) -> int | None:
+        return self.best.k if self.best else None
+
+    @property
+    def labels(self) -> DataFrame:
+        """(household_key, segment_id) of the selected fit."""
+        if self.best is None:
+            return self.table.select(HH, F.lit(None).cast("int").alias("segment_id"))
+        return labels_of(self.table, {"segment_id": self.best}).drop("samples")
+
+
 def kmeans_k_sweep(z: DataFrame, names: list[str], k_values=K_RANGE, seed: int = SEED,
-                   starts: int = KMEANS_STARTS):
-    """Fit k-means for each k; return (rows, fits) where rows are
-    (k, n_households, inertia, silhouette) and the selected k has the largest
-    silhouette (smallest k on ties)."""
-    z = z.cache()
-    n = z.count()
-    rows, fits = [], {}
-    for k in k_values:
-        fit = kmeans_fit(z, names, k, seed, starts)
-        sil = silhouette_squared(z, names, fit.labels).first()["silhouette"]
-        fits[k] = fit
-        rows.append((k, n, fit.inertia, float(sil) if sil is not None else None))
-    best = max(rows, key=lambda r: (r[3] if r[3] is not None else float("-inf"), -r[0]))[0]
-    return [(k, n_, inertia, sil, k == best) for k, n_, inertia, sil in rows], fits, best
+                   starts: int = KMEANS_STARTS, samples: list[DataFrame] = ()) -> KSweep:
+    """Fit k-means for each k, all at once; ``samples`` are kept for :func:`bootstrap_stability`."""
+    table = fit_table(z, names, samples)
+    fits = run_fits(table, [(k, None) for k in k_values], seed, starts)
+    scores = silhouettes(table, fits)
+    best = max(zip(scores, fits), key=lambda x: (x[0], -x[1].k), default=(None, None))[1]
+    return KSweep(table, [(f.k, int(f.counts.sum()), f.inertia, s, f is best)
+                          for f, s in zip(fits, scores)], best)
 
 
 def gmm_labels(z: DataFrame, names: list[str], k: int, seed: int = SEED,
                starts: int = GMM_STARTS) -> tuple[DataFrame, float]:
     """Labels of the best of ``starts`` seeded Gaussian-mixture fits (highest
     log-likelihood) and that log-likelihood."""
-    vec = _compact(_vectors(z, names)).cache()
+    vec = _vectors(z, names).repartition(FIT_PARTITIONS, HH).sortWithinPartitions(HH).cache()
 
     def fit(s):
         model = GaussianMixture(k=k, seed=s, featuresCol="features", predictionCol="label",
@@ -368,58 +277,50 @@ def gmm_labels(z: DataFrame, names: list[str], k: int, seed: int = SEED,
 # --------------------------------------------------------------------------- resampling
 
 def bootstrap_sample(population: DataFrame, seed: int = SEED,
-                     fraction: float = BOOTSTRAP_FRACTION, eps: float = 1e-4,
-                     accuracy: int = 1_000_000) -> DataFrame:
+                     fraction: float = BOOTSTRAP_FRACTION) -> DataFrame:
     """Exactly floor(fraction * n) distinct households, repeatable per seed.
 
-    Each household gets a seeded 64-bit hash; the sample is the households with
-    the smallest hashes (ties by key).  The cut is found without a global
-    sort: approximate quantiles (rank error n / accuracy, well inside the
-    bracket of +/- eps) bracket it, everything below the bracket is taken, and
-    only the band inside it (about 2 eps n households) is ordered.
+    The households first by a seeded hash of their key form the sample.  Counts
+    of 1,024 hash ranges tell in which range it ends, and only that one is sorted.
     """
-    pop = population.select(HH).distinct().withColumn("h", F.xxhash64(F.col(HH), F.lit(seed))).cache()
-    n = pop.count()
-    m = int(np.floor(fraction * n))
-    if m <= 0:
-        return pop.select(HH).where(F.lit(False))
-    if m >= n:
-        return pop.select(HH)
-    lo_q, hi_q = max(0.0, fraction - eps), min(1.0, fraction + eps)
-    while True:
-        lo, hi = pop.agg(F.percentile_approx("h", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)).first()[0]
-        counts = pop.agg(F.count(F.when(F.col("h") < lo, 1)).alias("below"),
-                         F.count(F.when(F.col("h") <= hi, 1)).alias("upto")).first()
-        if counts["below"] <= m <= counts["upto"] or (lo_q == 0.0 and hi_q == 1.0):
+    drawn = population.select(HH).distinct().withColumn("h", F.xxhash64(F.col(HH), F.lit(seed)))
+    drawn = drawn.withColumn("range", F.shiftright("h", 54))
+    counts = sorted(map(tuple, drawn.groupBy("range").count().collect()))
+    left = int(np.floor(fraction * sum(n for _, n in counts)))
+    last = None
+    for last, n in counts:
+        if n > left:
             break
-        lo_q, hi_q = max(0.0, lo_q - 4 * eps), min(1.0, hi_q + 4 * eps)
-        eps *= 4
-    take = m - counts["below"]
-    below = pop.where(F.col("h") < lo).select(HH)
-    band = (pop.where((F.col("h") >= lo) & (F.col("h") <= hi))
-            .orderBy("h", HH).limit(take).select(HH))
-    return below.unionByName(band)
-
-
-def bootstrap_stability(z: DataFrame, names: list[str], full_labels: DataFrame, k: int,
-                        runs: int = BOOTSTRAP_RUNS, fraction: float = BOOTSTRAP_FRACTION,
-                        seed: int = SEED, starts: int = KMEANS_STARTS) -> list[tuple]:
-    """Refit k-means on ``runs`` samples and compare with the full labels.
-
-    ``z`` must already be standardised with the full-data moments, so a sample
-    is simply a subset of its rows.  Returns (run, n_sampled, ari) tuples.
+        left -= n
+    else:
+        return drawn.select(HH)
+    return drawn.where(F.col("range") < last).select(HH).unionByName(
+        drawn.where(F.col("range") == last).orderBy("h", HH).limit(left).select(HH))
+
+
+def bootstrap_samples(z: DataFrame, runs: int = BOOTSTRAP_RUNS, seed: int = SEED,
+                      fraction: float = BOOTSTRAP_FRACTION) -> list[DataFrame]:
+    """One resample of the households per run, each with a seed of its own."""
+    return [bootstrap_sample(z.select(HH), seed=seed + run, fraction=fraction) for run in range(runs)]
+
+
+def bootstrap_stability(sweep: KSweep, runs: int = BOOTSTRAP_RUNS, seed: int = SEED,
+                        starts: int = KMEANS_STARTS) -> list[tuple]:
+    """Refit the selected k on each resample of ``sweep`` and compare with its segments.
+
+    Returns (run, n_sampled, ari) tuples.  The resamples keep the full data's
+    standardisation.
     """
+    if sweep.best is None:
+        return []
+    fits = run_fits(sweep.table, [(sweep.best.k, run) for run in range(runs)], seed, starts)
+    both = labels_of(sweep.table, {"whole": sweep.best} | {f"run_{f.sample}": f for f in fits}).cache()
     out = []
-    for run in range(runs):
-        sample = bootstrap_sample(z.select(HH), seed=seed + run, fraction=fraction)
-        zs = z.join(sample, HH, "left_semi").cache()
-        n_s = zs.count()
-        fit = kmeans_fit(zs, names, k, seed, starts)
-        both = fit.labels.select(HH, F.col("segment_id").alias("a")).join(
-            full_labels.select(HH, F.col("segment_id").alias("b")), HH)
-        ari = adjusted_rand_index(both, "a", "b").first()["ari"]
-        out.append((run, n_s, float(ari)))
-        zs.unpersist()
+    for fit in fits:
+        inside = both.where(F.shiftright("samples", fit.sample).bitwiseAND(F.lit(1)) == 1)
+        ari = adjusted_rand_index(inside, "whole", f"run_{fit.sample}").first()["ari"]
+        out.append((fit.sample, int(fit.counts.sum()), float(ari)))
+    both.unpersist()
     return out
 
 
@@ -428,21 +329,11 @@ def bootstrap_stability(z: DataFrame, names: list[str], full_labels: DataFrame,
 def pca_coordinates(z: DataFrame, names: list[str], n_components: int = 2) -> DataFrame:
     """Coordinates on the leading principal components of the z-vectors.
 
-    ``pyspark.ml.feature.PCA`` computes the covariance matrix in one
-    distributed pass and its eigenvectors on the driver (d x d, d = feature
-    count).  Each component is signed so that its largest-magnitude entry is
-    positive; projection is a fold over the feature array.
+    Tasks add up products of features; the driver gets the eigenvectors of their
+    d x d total (d = feature count).  Each component is signed so that its
+    largest-magnitude entry is positive; projection is a fold over the features.
     """
-    from pyspark.ml.feature import PCA
-
-    vec = _vectors(z, names)
-    model = PCA(k=n_components, inputCol="features", outputCol="pcs").fit(vec)
-    pcs = model.pc.toArray()
+    leading = np.linalg.eigh(feature_products(z, names))[1][:, ::-1][:, :n_components]
+    signs = np.sign(leading[np.abs(leading).argmax(axis=0), np.arange(leading.shape[1])])
     x = _xarr(names)
-    cols = []
-    for c in range(pcs.shape[1]):
-        v = pcs[:, c]
-        if v[np.argmax(np.abs(v))] < 0:
-            v = -v
-        cols.append(_dot(x, v).alias(f"pca_{c + 1}"))
-    return z.select(HH, *cols)
+    return z.select(HH, *[_dot(x, v).alias(f"pca_{c + 1}") for c, v in enumerate((leading * signs).T)])

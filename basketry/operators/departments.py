@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import department_column
 from basketry.operators.household import HH, households
+from basketry.session import checkpointed
 
 TOP_DEPARTMENTS = 8
 
@@ -26,11 +27,14 @@ def top_departments(enriched: DataFrame, n: int = TOP_DEPARTMENTS) -> DataFrame:
     are tiny (one row per department), so the final ordering is a top-n on
     already aggregated rows.
     """
-    totals = enriched.groupBy("department").agg(F.sum("SALES_VALUE").alias("global_spend"))
-    top = totals.orderBy(F.col("global_spend").desc_nulls_last(), F.col("department")).limit(n)
-    order = Window.orderBy(F.col("global_spend").desc_nulls_last(), F.col("department"))
-    return top.select(F.row_number().over(order).cast("int").alias("dept_rank"),
-                      "department", F.col("global_spend").cast("double").alias("global_spend"))
+    return _top(enriched.groupBy("department").agg(F.sum("SALES_VALUE").alias("global_spend")), n)
+
+
+def _top(totals: DataFrame, n: int) -> DataFrame:
+    order = F.col("global_spend").desc_nulls_last(), F.col("department")
+    return totals.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("dept_rank"),
+        "department", F.col("global_spend").cast("double").alias("global_spend"))
 
 
 def department_column_names(product: DataFrame) -> DataFrame:
@@ -48,20 +52,20 @@ def department_column_names(product: DataFrame) -> DataFrame:
     return named.select("department", "column_name", (F.col("department") == first).alias("is_first"))
 
 
-def department_share(enriched: DataFrame, top: DataFrame | None = None) -> DataFrame:
+def department_share(enriched: DataFrame) -> DataFrame:
     """Each household's spend share in the top departments, one row per household
     and department column; 0 where the household has no such spend.
 
     share = household spend in the department / household spend over all
     departments (NULL when that total is 0).  Departments whose names map to
     one column: the first in binary order with a non-NULL share wins.  The top
-    list holds at most eight rows and is broadcast.
+    list holds at most eight rows and is broadcast.  The transactions are read once:
+    their spend per household and department is written and all else follows from it.
     """
-    if top is None:
-        top = top_departments(enriched)
+    dept = checkpointed(household_department_spend(enriched))
+    top = _top(dept.groupBy("department").agg(F.sum("dept_spend").alias("global_spend")), TOP_DEPARTMENTS)
     top_cols = F.broadcast(top.select("department",
                                       department_column(F.col("department")).alias("column_name")))
-    dept = household_department_spend(enriched)
     totals = dept.groupBy(HH).agg(F.sum("dept_spend").alias("hh_total"))
     shares = (dept.join(top_cols, "department")
               .join(totals, HH)
@@ -72,7 +76,7 @@ def department_share(enriched: DataFrame, top: DataFrame | None = None) -> DataF
                                 F.struct("department", "share"))).alias("first"))
               .select(HH, "column_name", F.col("first.share").alias("share")))
     names = sorted({r["column_name"] for r in top_cols.select("column_name").distinct().collect()})
-    grid = households(enriched).withColumn(
+    grid = households(dept).withColumn(
         "column_name", F.explode(F.array(*[F.lit(n) for n in names]) if names
                                  else F.array().cast("array<string>")))
     return (grid.join(picked, [HH, "column_name"], "left")
@@ -86,9 +90,9 @@ def segment_department_mix(enriched: DataFrame, segments: DataFrame) -> DataFram
     share_index > 1 means the segment over-buys the department.  Shares and
     the index are NULL when their denominator is 0.
     """
-    seg_dept = (enriched.join(segments.select(HH, "segment_id"), HH)
+    seg_dept = (household_department_spend(enriched).join(segments.select(HH, "segment_id"), HH)
                 .groupBy("segment_id", "department")
-                .agg(F.sum("SALES_VALUE").alias("segment_spend")))
+                .agg(F.sum("dept_spend").alias("segment_spend")))
     seg_total = Window.partitionBy("segment_id")
     dept_total = seg_dept.groupBy("department").agg(F.sum("segment_spend").alias("dept_spend"))
     all_spend = Window.partitionBy()

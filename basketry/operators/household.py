@@ -204,8 +204,9 @@ def late_transaction_audit(txn: DataFrame, day_one: str = "2024-01-01",
     A row's delay is ``ingested_at`` minus the start (UTC midnight) of its DAY,
     in fractional days; it is late beyond ``late_after_days``.
     """
-    day_start = F.timestamp_add("DAY", F.col("DAY") - 1, F.to_timestamp(F.lit(day_one)))
-    delay = (F.unix_micros(F.col("ingested_at")) - F.unix_micros(day_start)) / F.lit(86_400_000_000.0)
+    day = F.lit(86_400_000_000)
+    day_start = (F.unix_date(F.to_date(F.lit(day_one))) + F.col("DAY") - 1) * day
+    delay = (F.unix_micros(F.col("ingested_at")) - day_start) / day
     return (txn.select("WEEK_NO", delay.alias("delay"))
             .groupBy("WEEK_NO").agg(
                 F.count(F.lit(1)).alias("n_rows"),

@@ -123,11 +123,10 @@ def campaign_window_spend(txn: DataFrame, campaign_table: DataFrame,
 
     The interval join is done as an equi-join on the day: transactions are
     first reduced to one row per (household, DAY), and each campaign window is
-    expanded to its days (a dimension of at most campaigns x days rows, which
-    is broadcast).  Overlapping windows each count the same purchase.
+    expanded to its days (at most campaigns x days rows).  Overlapping windows each count the same purchase.
     """
     daily = txn.groupBy(HH, "DAY").agg(F.sum("SALES_VALUE").alias("day_spend"))
-    spend = (daily.join(F.broadcast(campaign_days(campaign_desc)), "DAY")
+    spend = (daily.join(campaign_days(campaign_desc), "DAY")
              .groupBy(HH, "campaign").agg(F.sum("day_spend").alias("spend")))
     ids = campaign_ids(campaign_desc)
     panel = households(txn).withColumn(

@@ -50,7 +50,7 @@ def household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full household feature table (one row per household)."""
     txn = read_table(spark, data_dir, "transaction_data")
     product = read_table(spark, data_dir, "product")
-    enriched = hh.enrich_transactions(txn, product).cache()
+    enriched = hh.enrich_transactions(txn, product)
     behaviour = behaviour_table(txn, read_table(spark, data_dir, "campaign_table"),
                                 read_table(spark, data_dir, "coupon_redempt"),
                                 read_table(spark, data_dir, "causal_data"))

@@ -17,6 +17,9 @@ from basketry.operators import departments as dep
 from basketry.operators import household as hh
 from basketry.operators import personalize as per
 from basketry.operators import retrieval as ret
+from basketry.operators.profiles import adjusted_rand_index
+from basketry.plans import outputs
+from basketry.session import checkpointed, shared_dir
 from basketry.sources.checks import check_sources, source_schema_check
 from basketry.sources.tables import read_table
 
@@ -55,9 +58,11 @@ def basket_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def household_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw household table (validated sources first), ordered by household."""
+    """The raw household table of validated sources, written in household order and read back."""
     check_sources(spark, data_dir, count_rows=False)
-    return hh.household_etl(_txn(spark, data_dir))
+    folder = f"{shared_dir(spark)}/household/{outputs.new_run_id()}"
+    outputs.write_committed(hh.household_etl(_txn(spark, data_dir)).orderBy(HH), folder, "household_features_raw")
+    return outputs.read_committed(spark, folder, "household_features_raw")
 
 
 def household_rfm_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def top_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household spend shares in the top departments, long form."""
-    return dep.department_share(_enriched(spark, data_dir).cache())
+    return dep.department_share(_enriched(spark, data_dir))
 
 
 def department_column_names_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,11 +112,6 @@ def demographic_onehot_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _t(spark, data_dir, "hh_demographic"))
 
 
-def demographic_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One demographic record per surveyed household."""
-    return demo.demographic_records(_t(spark, data_dir, "hh_demographic"))
-
-
 def feature_summary_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview statistics of the six basic household measures."""
     return hh.feature_summary_stats(hh.household_etl(_txn(spark, data_dir)), hh.ETL_MEASURES)
@@ -150,8 +150,8 @@ def campaign_reach_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- clustering on basic measures
 
 def basic_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six basic household measures, cached for repeated model fits."""
-    return hh.household_etl(_txn(spark, data_dir)).cache()
+    """The six basic household measures, written once for repeated model fits."""
+    return checkpointed(hh.household_etl(_txn(spark, data_dir)))
 
 
 def feature_standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,18 +160,18 @@ def feature_standardize_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _basic_z(spark, data_dir):
-    return cl.standardize(basic_measures(spark, data_dir), hh.ETL_MEASURES).cache()
+    return cl.standardize(basic_measures(spark, data_dir), hh.ETL_MEASURES)
 
 
 def kmeans_fit_job(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """k-means segments (best of ten seeded starts) on the standardised measures."""
     fit = cl.kmeans_fit(_basic_z(spark, data_dir), hh.ETL_MEASURES, k)
-    return fit.labels.select(HH, "segment_id")
+    return fit.labels if fit else spark.createDataFrame([], f"{HH} bigint, segment_id int")
 
 
 def kmeans_k_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and squared-Euclidean silhouette for k = 4..8, chosen k marked."""
-    rows, _, _ = cl.kmeans_k_sweep(_basic_z(spark, data_dir), hh.ETL_MEASURES)
+    rows = cl.kmeans_k_sweep(_basic_z(spark, data_dir), hh.ETL_MEASURES).rows
     return spark.createDataFrame(
         [(k, n, inertia, sil, "squared_euclidean", sel) for k, n, inertia, sil, sel in rows],
         "k int, n_households bigint, inertia double, silhouette double, distance string, selected boolean")
@@ -185,8 +185,7 @@ def bootstrap_sample_job(spark: SparkSession, data_dir: str, seed: int = cl.SEED
 def bootstrap_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of k-means refits on ten 80 % samples with the full fit."""
     z = _basic_z(spark, data_dir)
-    _, fits, best = cl.kmeans_k_sweep(z, hh.ETL_MEASURES)
-    runs = cl.bootstrap_stability(z, hh.ETL_MEASURES, fits[best].labels, best)
+    runs = cl.bootstrap_stability(cl.kmeans_k_sweep(z, hh.ETL_MEASURES, samples=cl.bootstrap_samples(z)))
     mean = sum(r[2] for r in runs) / len(runs) if runs else None
     rows = [(r, n, a) for r, n, a in runs] + [(None, None, mean)]
     return spark.createDataFrame(rows, "run int, n_sampled bigint, ari double")
@@ -195,11 +194,10 @@ def bootstrap_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gmm_cross_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of a Gaussian mixture (best of five starts) with the chosen k-means fit."""
     z = _basic_z(spark, data_dir)
-    _, fits, best = cl.kmeans_k_sweep(z, hh.ETL_MEASURES)
+    sweep = cl.kmeans_k_sweep(z, hh.ETL_MEASURES)
+    best = sweep.selected_k
     labels, ll = cl.gmm_labels(z, hh.ETL_MEASURES, best)
-    both = labels.join(fits[best].labels.select(HH, "segment_id"), HH)
-    ari = per_row = None
-    from basketry.operators.profiles import adjusted_rand_index
+    both = labels.join(sweep.labels, HH)
     per_row = adjusted_rand_index(both, "segment_id", "gmm_label").first()
     ari = per_row["ari"]
     return spark.createDataFrame([(best, per_row["n_households"], ll, ari)],
@@ -288,10 +286,6 @@ def nearest_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ret.nearest_cards(_questions(spark, data_dir), _answers(spark, data_dir))
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["basic_measures"]
-_ = F
-
-
 def analyst_answer_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each logged question, attach its record kind or its nearest cards
     as search context, and keep the first answer that passes the number check."""

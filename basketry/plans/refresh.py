@@ -7,6 +7,7 @@ finished, and no job deletes anything it did not make in the same run.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,15 +21,18 @@ from basketry.operators import profiles as pr
 from basketry.plans import features as feat
 from basketry.plans import outputs
 from basketry.plans import segmentation as seg
-from basketry.session import shared_dir
+from basketry.session import checkpointed, shared_dir
 from basketry.sources.checks import check_sources
 from basketry.sources.tables import SOURCE_TABLES, conform, read_table
 
 HH = hh.HH
 
 
-def _slug(path: str) -> str:
-    return re.sub(r"[^A-Za-z0-9]+", "_", path).strip("_")[-80:] or "data"
+def output_name(data_dir: str) -> str:
+    """A folder name of its own for the outputs of each data folder."""
+    whole = data_dir.rstrip("/")
+    last = re.sub(r"[^A-Za-z0-9.-]+", "_", whole.rpartition("/")[2])
+    return f"{last}-{hashlib.sha256(whole.encode()).hexdigest()[:32]}"
 
 
 # --------------------------------------------------------------------------- ingest
@@ -48,7 +52,7 @@ def source_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
 
 def source_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed copies of the sources below the session's shared folder."""
-    return source_ingest(spark, data_dir, f"{shared_dir(spark)}/typed/{_slug(data_dir)}")
+    return source_ingest(spark, data_dir, f"{shared_dir(spark)}/typed/{output_name(data_dir)}")
 
 
 # --------------------------------------------------------------------------- full refresh
@@ -88,9 +92,9 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, force: bool =
     stage(["household_features"], lambda: {"household_features": feat.household_features(spark, data_dir)})
 
     def segmentation():
-        features = read("household_features").cache()
+        features = read("household_features")
         run = seg.segment_households(features)
-        segments = run.segments.cache()
+        segments = checkpointed(run.segments)
         return {"household_segments": segments,
                 "segment_profiles": seg.segment_profiles(features, segments, seg.run_metadata(run))}
     stage(["household_segments", "segment_profiles"], segmentation)
@@ -140,7 +144,7 @@ def write_card_files(cards_df: DataFrame, out_dir: str) -> None:
 
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full chain with outputs below the session's shared folder."""
-    return full_refresh(spark, data_dir, f"{shared_dir(spark)}/refresh/{_slug(data_dir)}")
+    return full_refresh(spark, data_dir, f"{shared_dir(spark)}/refresh/{output_name(data_dir)}")
 
 
 # --------------------------------------------------------------------------- upserts
@@ -160,9 +164,11 @@ def upsert_household_aggregates(current: DataFrame, all_rows: DataFrame, new_row
 
 
 def household_feature_upsert(spark: SparkSession, data_dir: str, out_dir: str,
-                             cut: str = "2025-07-01 00:00:00") -> DataFrame:
+                             cut: str = "2025-07-01 00:00:00Z") -> DataFrame:
     """Build the household table from rows ingested before ``cut``, then merge
-    the rows ingested from ``cut`` on as an upsert; returns the final table."""
+    the rows ingested from ``cut`` on as an upsert; returns the final table.
+
+    ``cut`` names its time zone, so the session's doesn't matter."""
     txn = read_table(spark, data_dir, "transaction_data")
     t = F.to_timestamp(F.lit(cut))
     first = txn.where(F.col("ingested_at") < t)
@@ -197,4 +203,4 @@ def household_demographic_merge(spark: SparkSession, data_dir: str, dim_dir: str
 
 def household_demographic_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return household_demographic_merge(spark, data_dir,
-                                       f"{shared_dir(spark)}/dimension/{_slug(data_dir)}")
+                                       f"{shared_dir(spark)}/dimension/{output_name(data_dir)}")

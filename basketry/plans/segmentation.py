@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from basketry.operators import clustering as cl
 from basketry.operators import profiles as pr
 from basketry.operators.household import HH
+from basketry.plans.features import household_features
+from basketry.session import checkpointed
 
 
 @dataclass
@@ -45,18 +47,17 @@ def segment_households(features: DataFrame, k_values=cl.K_RANGE, seed: int = cl.
                        gmm_check: bool = True, bootstrap_runs: int = cl.BOOTSTRAP_RUNS) -> SegmentationRun:
     """Run the whole segmentation on a household feature table."""
     names = feature_columns(features)
-    z = cl.standardize(features, names).cache()
-    rows, fits, best = cl.kmeans_k_sweep(z, names, k_values, seed)
-    labels = fits[best].labels.select(HH, "segment_id")
+    z = checkpointed(cl.standardize(features, names))
+    sweep = cl.kmeans_k_sweep(z, names, k_values, seed, samples=cl.bootstrap_samples(z, bootstrap_runs, seed))
+    labels = sweep.labels
     gmm_ari = None
     if gmm_check:
-        gmm, _ = cl.gmm_labels(z, names, best, seed)
+        gmm, _ = cl.gmm_labels(z, names, sweep.selected_k, seed)
         gmm_ari = pr.adjusted_rand_index(gmm.join(labels, HH), "segment_id", "gmm_label").first()["ari"]
-    boot = cl.bootstrap_stability(z, names, labels, best, runs=bootstrap_runs, seed=seed) \
-        if bootstrap_runs else []
+    boot = cl.bootstrap_stability(sweep, bootstrap_runs, seed)
     coords = cl.pca_coordinates(z, names)
     segments = labels.join(coords, HH).select(HH, "segment_id", "pca_1", "pca_2")
-    return SegmentationRun(segments, names, best, rows, gmm_ari, boot)
+    return SegmentationRun(segments, names, sweep.selected_k, sweep.rows, gmm_ari, boot)
 
 
 def run_metadata(run: SegmentationRun) -> dict:
@@ -74,7 +75,7 @@ def segment_profiles(features: DataFrame, segments: DataFrame, metadata: dict |
     """One row per segment: id, rule-based name, size, share, low-confidence
     flag, map of feature means, narrative, and the run metadata."""
     names = feature_columns(features)
-    profile = pr.segment_feature_profile(features, segments, names).cache()
+    profile = checkpointed(pr.segment_feature_profile(features, segments, names))
     sizes = pr.segment_sizes(segments, min_size)
     naming = pr.segment_naming(profile).select("segment_id", "name")
     narrative = pr.segment_narrative(profile, sizes, naming)
@@ -104,23 +105,20 @@ def segment_names(profiles: DataFrame) -> DataFrame:
 
 def household_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments (with PCA coordinates) of the full household feature table."""
-    from basketry.plans.features import household_features
-    features = household_features(spark, data_dir).cache()
+    features = checkpointed(household_features(spark, data_dir))
     return segment_households(features).segments
 
 
 def segment_profiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of the segments of the full household feature table."""
-    from basketry.plans.features import household_features
-    features = household_features(spark, data_dir).cache()
+    features = checkpointed(household_features(spark, data_dir))
     run = segment_households(features)
     return segment_profiles(features, run.segments, run_metadata(run))
 
 
 def segment_naming_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based names of the segments, with the feature levels they read."""
-    from basketry.plans.features import household_features
-    features = household_features(spark, data_dir).cache()
+    features = checkpointed(household_features(spark, data_dir))
     run = segment_households(features, gmm_check=False, bootstrap_runs=0)
     profile = pr.segment_feature_profile(features, run.segments, run.feature_names)
     return pr.segment_naming(profile)

@@ -6,7 +6,6 @@ from basketry.sources.tables import (
     SOURCE_SCHEMAS,
     SOURCE_TABLES,
     SourceSchemaError,
-    load_sources,
     read_table,
     table_path,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "SOURCE_SCHEMAS",
     "SOURCE_TABLES",
     "SourceSchemaError",
-    "load_sources",
     "read_table",
     "table_path",
 ]

@@ -114,8 +114,3 @@ def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a raw CSV delivery of a source with its declared schema and a header."""
     return (spark.read.option("header", True).option("mode", "FAILFAST")
             .schema(declared_schema(name)).csv(path))
-
-
-def load_sources(spark: SparkSession, data_dir: str,
-                 names: tuple[str, ...] | list[str] = SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
