@@ -91,14 +91,18 @@ def _with_names(df: DataFrame, names: DataFrame | None) -> DataFrame:
     return named.withColumn("segment_name", F.coalesce(F.col("_name"), segment_name(F.col(SEG)))).drop("_name")
 
 
+def _rounded_ratio(name: str) -> F.Column:
+    """A ratio to 4 decimals; the first step mends halves that binary fractions miss."""
+    return F.round(F.round(name, 12), 4).alias(name)
+
+
 def recommendation_report(recs: DataFrame) -> DataFrame:
     """Nested report: one row per segment with its ranked products, rates and
     lift rounded to 4 decimals."""
     item = F.struct(
         F.col("product_rank").alias("rank"), F.col("product_id"), F.col("department"),
-        F.col("brand"), F.col("commodity_desc"), F.round("lift", 4).alias("lift"),
-        F.round("segment_purchase_rate", 4).alias("segment_purchase_rate"),
-        F.round("population_purchase_rate", 4).alias("population_purchase_rate"),
+        F.col("brand"), F.col("commodity_desc"), _rounded_ratio("lift"),
+        _rounded_ratio("segment_purchase_rate"), _rounded_ratio("population_purchase_rate"),
         F.col("segment_buyers"), F.col("segment_size"))
     return (recs.groupBy(SEG, "segment_name")
             .agg(F.array_sort(F.collect_list(item)).alias("recommendations"))

@@ -26,7 +26,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, False)
     try:
@@ -67,7 +67,7 @@ def write_committed(df: DataFrame, base: str, name: str, run_id: str | None = No
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.parquet(path)
     rows = spark.read.parquet(path).count()
-    _write_text(spark, f"{base}/{name}/_committed/{run}", str(rows))
+    write_text(spark, f"{base}/{name}/_committed/{run}", str(rows))
     return path, rows
 
 

@@ -135,13 +135,6 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, force: bool =
                                  "table_name string, rows bigint, skipped boolean")
 
 
-def write_card_files(cards_df: DataFrame, out_dir: str) -> None:
-    """Write one Markdown file per segment card (text output, one file per segment)."""
-    (cards_df.select(F.concat(F.lit("segment_"), F.col("segment_id").cast("string")).alias("file"),
-                     "content")
-     .repartition("file").write.partitionBy("file").text(out_dir))
-
-
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full chain with outputs below the session's shared folder."""
     return full_refresh(spark, data_dir, f"{shared_dir(spark)}/refresh/{output_name(data_dir)}")
