@@ -90,6 +90,16 @@ def household_etl(txn: DataFrame) -> DataFrame:
     )
 
 
+def household_measures(txn: DataFrame) -> DataFrame:
+    """All that the feature table needs of each household's own lines, in one aggregation."""
+    return txn.groupBy(HH).agg(
+        F.sum("SALES_VALUE").alias("total_spend"), F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(F.struct("BASKET_ID")).alias("n_baskets"), F.count_distinct("DAY").alias("n_trips"),
+        F.count_distinct("PRODUCT_ID").alias("n_unique_products"),
+        F.min("WEEK_NO").alias("first_week"), F.max("WEEK_NO").alias("last_week"),
+        F.coalesce(F.sum(F.col("RETAIL_DISC") + F.col("COUPON_DISC")), F.lit(0.0)).alias("total_discount"))
+
+
 def ratio_or_zero(num, den) -> F.Column:
     """num / den in double precision when den > 0, else 0."""
     return F.when(den > 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
@@ -167,7 +177,7 @@ def mailer_hit(col: F.Column) -> F.Column:
     return F.when(col.isNotNull() & ~s.isin("0", ""), F.lit(1)).otherwise(F.lit(0))
 
 
-def promo_exposure(txn: DataFrame, causal: DataFrame) -> DataFrame:
+def promo_exposure(txn: DataFrame, causal: DataFrame, population: DataFrame | None = None) -> DataFrame:
     """Share of a household's promotion-matched lines with a display or mailer.
 
     Each transaction row is matched with every promotion row of the same
@@ -175,6 +185,7 @@ def promo_exposure(txn: DataFrame, causal: DataFrame) -> DataFrame:
     the pairs, both sides are first reduced to one row per key (line counts on
     one side; record and hit counts on the other), so a popular product cannot
     blow the join up: pairs = lines x records, hits = lines x hit records.
+    ``population`` holds the households to report, by default those of ``txn``.
     """
     keys = ["PRODUCT_ID", "STORE_ID", "WEEK_NO"]
     promo = causal.groupBy(*keys).agg(
@@ -188,7 +199,7 @@ def promo_exposure(txn: DataFrame, causal: DataFrame) -> DataFrame:
                    F.sum(F.col("lines") * F.col("records")).alias("n_matched"),
                    F.sum(F.col("lines") * F.col("display_records")).alias("display_hits"),
                    F.sum(F.col("lines") * F.col("mailer_records")).alias("mailer_hits")))
-    out = households(txn).join(matched, HH, "left")
+    out = households(txn if population is None else population).join(matched, HH, "left")
     n = F.coalesce(F.col("n_matched"), F.lit(0))
     return out.select(
         HH, n.cast("long").alias("n_matched"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.operators import demographics as demo
 from basketry.operators import departments as dep
 from basketry.operators import household as hh
+from basketry.session import checkpointed
 from basketry.sources.tables import read_table
 
 HH = hh.HH
@@ -26,14 +27,25 @@ BEHAVIOUR_COLUMNS = ["recency", "frequency", "monetary", "price_sensitivity",
 
 def behaviour_table(txn: DataFrame, campaign_table: DataFrame, coupon_redempt: DataFrame,
                     causal: DataFrame) -> DataFrame:
-    """Basic measures plus RFM, price sensitivity, campaign response and exposure."""
-    etl = hh.household_etl(txn)
-    rfm = hh.household_rfm(txn).select(HH, "recency", "frequency", "monetary")
-    price = hh.price_sensitivity(txn).select(HH, "price_sensitivity")
-    resp = hh.campaign_coupon_response(txn, campaign_table, coupon_redempt)
-    promo = hh.promo_exposure(txn, causal).select(HH, "display_exposure_rate", "mailer_exposure_rate")
-    return (etl.join(rfm, HH).join(price, HH).join(resp, HH).join(promo, HH)
-            .select(HH, *hh.ETL_MEASURES, *BEHAVIOUR_COLUMNS))
+    """Basic measures plus RFM, price sensitivity, campaign response and exposure.
+
+    The transactions are read twice: once for each household's own measures and
+    once to match lines with promotions.
+    """
+    own = checkpointed(hh.household_measures(txn))
+    latest = own.agg(F.max("last_week")).first()[0]
+    spend = F.coalesce(F.col("total_spend"), F.lit(0.0)).cast("double")
+    tenure = F.col("last_week") - F.col("first_week") + 1
+    measures = own.select(
+        HH, F.col("total_spend").cast("double").alias("total_spend"), "n_baskets", "n_trips",
+        (F.col("n_lines") / F.col("n_baskets")).alias("avg_basket_size"), "n_unique_products",
+        tenure.cast("int").alias("tenure_weeks"), (F.lit(latest) - F.col("last_week")).cast("int").alias("recency"),
+        hh.ratio_or_zero(F.col("n_trips"), tenure).alias("frequency"),
+        hh.ratio_or_zero(spend, F.col("n_trips")).alias("monetary"),
+        hh.ratio_or_zero(F.abs("total_discount"), spend).alias("price_sensitivity"))
+    response = hh.campaign_coupon_response(own, campaign_table, coupon_redempt)
+    promo = hh.promo_exposure(txn, causal, own).select(HH, "display_exposure_rate", "mailer_exposure_rate")
+    return measures.join(response, HH).join(promo, HH).select(HH, *hh.ETL_MEASURES, *BEHAVIOUR_COLUMNS)
 
 
 def department_columns(enriched: DataFrame) -> DataFrame:
@@ -51,11 +63,11 @@ def household_features(spark: SparkSession, data_dir: str) -> DataFrame:
     txn = read_table(spark, data_dir, "transaction_data")
     product = read_table(spark, data_dir, "product")
     enriched = hh.enrich_transactions(txn, product)
-    behaviour = behaviour_table(txn, read_table(spark, data_dir, "campaign_table"),
-                                read_table(spark, data_dir, "coupon_redempt"),
-                                read_table(spark, data_dir, "causal_data"))
+    behaviour = checkpointed(behaviour_table(txn, read_table(spark, data_dir, "campaign_table"),
+                                             read_table(spark, data_dir, "coupon_redempt"),
+                                             read_table(spark, data_dir, "causal_data")))
     depts = department_columns(enriched)
-    demos = demo.demographic_wide(hh.households(txn), read_table(spark, data_dir, "hh_demographic"))
+    demos = demo.demographic_wide(behaviour.select(HH), read_table(spark, data_dir, "hh_demographic"))
     out = behaviour.join(depts, HH, "left").join(demos, HH, "left")
     numeric = [c for c in out.columns if c != HH]
     return out.fillna(0, numeric)
