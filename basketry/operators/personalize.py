@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.household import HH, distinct_products, households
+from basketry.session import checkpointed
 
 SEG = "segment_id"
 MIN_SEGMENT_BUYERS = 10
@@ -84,6 +85,38 @@ def product_recommendations(txn: DataFrame, product: DataFrame, segments: DataFr
         "segment_size")
 
 
+def household_product_targets(txn: DataFrame, product: DataFrame, segments: DataFrame,
+                              top_n: int = TOP_PRODUCTS) -> DataFrame:
+    """Per household, the ``top_n`` products its segment over-buys most that it never bought.
+
+    Every segment has one list of its passing products, best first.  A household's
+    own purchases cut that list into gaps; the first ``top_n`` places inside the
+    gaps are its targets.  So work follows what households bought, not households
+    times products.  Within a segment, lift orders as segment buyers / all buyers
+    does, a quotient of two counts, so rounding never decides a tie.
+    """
+    order = Window.partitionBy(SEG).orderBy((F.col("segment_buyers") / F.col("population_buyers")).desc(),
+                                            F.col("segment_buyers").desc(), "product_id")
+    ranked = checkpointed(product_lift(txn, segments).where("passes")
+                          .select(SEG, "product_id", "lift", F.row_number().over(order).alias("place")))
+    members = segments.select(HH, SEG)
+    bought = (txn.select(HH, F.col("PRODUCT_ID").alias("product_id")).distinct().join(members, HH)
+              .join(ranked, [SEG, "product_id"]).select(HH, SEG, "place"))
+    ends = members.join(ranked.groupBy(SEG).agg((F.max("place") + 1).alias("place")), SEG).select(HH, SEG, "place")
+    by_place = Window.partitionBy(HH).orderBy("place")
+    gaps = (bought.unionByName(ends)
+            .withColumn("start", F.lag("place", 1, 0).over(by_place))
+            .withColumn("earlier", F.col("start") - F.row_number().over(by_place) + 1)
+            .withColumn("stop", F.least(F.col("place") - 1, F.col("start") + F.lit(top_n) - F.col("earlier")))
+            .where(F.col("stop") > F.col("start")))
+    targets = gaps.select(HH, SEG, (F.col("earlier") - F.col("start")).alias("shift"),
+                          F.explode(F.sequence(F.col("start") + 1, F.col("stop"))).alias("place"))
+    attrs = distinct_products(product).withColumnRenamed("PRODUCT_ID", "product_id")
+    return (targets.join(ranked, [SEG, "place"]).join(attrs, "product_id", "left")
+            .select(HH, SEG, (F.col("place") + F.col("shift")).cast("int").alias("target_rank"), "product_id",
+                    F.col("product_department").alias("department"), "commodity_desc", "lift"))
+
+
 def _with_names(df: DataFrame, names: DataFrame | None) -> DataFrame:
     if names is None:
         return df.withColumn("segment_name", segment_name(F.col(SEG)))

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import answers as ans
+from basketry.operators import baskets
 from basketry.operators import clustering as cl
+from basketry.operators import coupons
 from basketry.operators import demographics as demo
 from basketry.operators import departments as dep
 from basketry.operators import household as hh
@@ -132,8 +134,19 @@ def approx_weekly_active_households_job(spark: SparkSession, data_dir: str) -> D
     return hh.approx_weekly_active_households(_txn(spark, data_dir))
 
 
+def basket_product_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most over-proportionally bought together with each product."""
+    return baskets.basket_product_affinity(_txn(spark, data_dir))
+
+
 # --------------------------------------------------------------------------- campaigns
 
+def coupon_campaign_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redemptions and product sales before and during the campaign, per coupon."""
+    return coupons.coupon_campaign_sales(*(_t(spark, data_dir, name) for name in (
+        "coupon", "coupon_redempt", "campaign_desc", "transaction_data")))
+
+
 def campaign_window_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Household x campaign panel with exposure and in-window spend."""
     return per.campaign_window_spend(_txn(spark, data_dir), _t(spark, data_dir, "campaign_table"),

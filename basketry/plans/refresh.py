@@ -23,6 +23,7 @@ from basketry.plans import outputs
 from basketry.plans import segmentation as seg
 from basketry.session import checkpointed, shared_dir
 from basketry.sources.checks import check_sources
+from basketry.sources.deliveries import ORIGINAL, read_delivery
 from basketry.sources.tables import SOURCE_TABLES, conform, read_table
 
 HH = hh.HH
@@ -55,6 +56,29 @@ def source_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return source_ingest(spark, data_dir, f"{shared_dir(spark)}/typed/{output_name(data_dir)}")
 
 
+def load_deliveries(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the eight sources from CSV into typed tables and report what each column holds.
+
+    Rows with a value that doesn't fit its type go whole, with their original text,
+    to ``<out_dir>/<table>_rejected``; all others go to ``<out_dir>/<table>``.  Returns
+    one row per table and column: rows loaded and rejected, NULLs and distinct
+    values.  Every file is checked before the first table is written.
+    """
+    deliveries = {name: read_delivery(spark, csv_dir, name) for name in SOURCE_TABLES}
+    report = []
+    for name, rows in deliveries.items():
+        fits = F.col(ORIGINAL).isNull()
+        path, n_loaded = outputs.write_committed(rows.where(fits).drop(ORIGINAL), out_dir, name)
+        # All columns are kept: Spark only checks the values of columns that it is asked for.
+        _, n_rejected = outputs.write_committed(rows.where(~fits), out_dir, f"{name}_rejected")
+        loaded = spark.read.parquet(path)
+        filled = loaded.agg(*[F.count(c).alias(c) for c in loaded.columns]).first()
+        distinct = loaded.agg(*[F.count_distinct(c).alias(c) for c in loaded.columns]).first()
+        report += [(name, c, n_loaded, n_rejected, n_loaded - filled[c], distinct[c]) for c in loaded.columns]
+    return spark.createDataFrame(report, "table_name string, column_name string, rows_loaded bigint, "
+                                         "rows_rejected bigint, n_null bigint, n_distinct bigint")
+
+
 # --------------------------------------------------------------------------- full refresh
 
 STAGE_TABLES = ["household_features_raw", "household_features", "household_segments",

@@ -1,9 +1,8 @@
 """The retail source tables: declared types, required columns and readers.
 
 Every source is one table below a data folder, ``<folder>/<name>.parquet``
-(a file or a folder of part files).  Raw deliveries may also come as CSV with a
-header; :func:`read_csv_source` reads those with the declared types, never with
-inferred ones.
+(a file or a folder of part files).  Raw CSV deliveries are read by
+:mod:`basketry.sources.deliveries`.
 """
 
 from __future__ import annotations
@@ -108,9 +107,3 @@ def conform(df: DataFrame, name: str) -> DataFrame:
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
-
-
-def read_csv_source(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw CSV delivery of a source with its declared schema and a header."""
-    return (spark.read.option("header", True).option("mode", "FAILFAST")
-            .schema(declared_schema(name)).csv(path))
