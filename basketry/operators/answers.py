@@ -185,13 +185,18 @@ def repeated_question_reuse(questions: DataFrame) -> DataFrame:
                       (src != F.col("question_id")).alias("is_repeat"))
 
 
+def prompt_text(context: F.Column, question: F.Column) -> F.Column:
+    """The prompt that asks ``question`` about ``context``."""
+    return F.concat(F.lit("Context:\n"), context, F.lit("\n\nQuestion: "), question,
+                    F.lit("\n\nAnswer using only the context above."))
+
+
 def prompt_context_build(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """The exact prompt each logged attempt was generated from."""
     a = distinct_attempts(answers).select("question_id", "attempt", "context")
     q = questions.select("question_id", "question")
-    prompt = F.concat(F.lit("Context:\n"), F.col("context"), F.lit("\n\nQuestion: "), F.col("question"),
-                      F.lit("\n\nAnswer using only the context above."))
-    return a.join(q, "question_id").select("question_id", "attempt", prompt.alias("prompt"))
+    return a.join(q, "question_id").select(
+        "question_id", "attempt", prompt_text(F.col("context"), F.col("question")).alias("prompt"))
 
 
 def conversation_history_block(questions: DataFrame, final_answers: DataFrame,

@@ -2,9 +2,8 @@
 
 Cards are the pieces of the contexts the assistant was given.  A text's terms
 are its maximal runs of ASCII letters and digits after lower-casing; weights
-are tf x ln((N + 1) / (df + 1)), L2-normalised per text.  Scoring joins
-question and card vectors on the term (an inverted index), so only pairs that
-share a term are ever formed.
+are tf x ln((N + 1) / (df + 1)), L2-normalised per text.  Texts get short ids
+first, and only those are shuffled; the texts are attached to the result.
 """
 
 from __future__ import annotations
@@ -14,73 +13,79 @@ from pyspark.sql import functions as F
 
 from basketry.functions.text import normalize_text
 from basketry.operators.answers import CONTEXT_SEPARATOR
+from basketry.session import checkpointed
 
 TERM_PATTERN = "[a-z0-9]+"
 TOP_CARDS = 3
 
 
+def numbered(texts: DataFrame, text_col: str) -> DataFrame:
+    """The distinct non-empty texts with an ``id`` each, ascending in binary text order.
+
+    They are written once, so that every later use sees the same ids.
+    """
+    kept = texts.select(text_col).where(F.col(text_col) != "").distinct()
+    return checkpointed(kept.orderBy(text_col).withColumn("id", F.monotonically_increasing_id()))
+
+
 def context_cards(answers: DataFrame) -> DataFrame:
-    """The distinct non-empty card texts found in answer contexts."""
+    """The distinct card texts found in answer contexts, numbered."""
     pieces = F.split(F.col("context"), CONTEXT_SEPARATOR.replace("-", "\\-"), -1)
-    return (answers.where(F.col("context").isNotNull())
-            .select(F.explode(pieces).alias("card"))
-            .where(F.col("card") != "").distinct())
+    return numbered(answers.select("context").distinct().select(F.explode(pieces).alias("card")), "card")
 
 
 def term_counts(texts: DataFrame, text_col: str) -> DataFrame:
-    """(text, term, tf) for every term occurring in a text."""
+    """(id, term, tf) for every term occurring in a numbered text."""
     terms = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(TERM_PATTERN), 0)
-    return (texts.select(text_col, F.explode(terms).alias("term"))
-            .groupBy(text_col, "term").agg(F.count(F.lit(1)).alias("tf")))
+    return (texts.select("id", F.explode(terms).alias("term"))
+            .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
-def _normalise(weighted: DataFrame, key: str) -> DataFrame:
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(key)))
-    return weighted.withColumn("weight", F.when(norm > 0, F.col("w") / norm).otherwise(F.lit(0.0))).drop("w")
+def _weights(counts: DataFrame, idf: DataFrame) -> DataFrame:
+    """(id, term, weight): counts times idf, of unit length per id or all 0."""
+    weighted = counts.join(idf, "term").withColumn("w", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("id")))
+    return weighted.select("id", "term", F.when(norm > 0, F.col("w") / norm).otherwise(F.lit(0.0)).alias("weight"))
 
 
 def card_vectors(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(card, term, weight) rows and the (term, idf) table of a card corpus."""
+    """(id, term, weight) rows and the (term, idf) table of numbered cards."""
     n_cards = cards.count()
     tf = term_counts(cards, "card")
     idf = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).select(
         "term", F.log((F.lit(n_cards) + 1.0) / (F.col("df") + 1.0)).alias("idf"))
-    weighted = tf.join(idf, "term").select("card", "term", (F.col("tf") * F.col("idf")).alias("w"))
-    return _normalise(weighted, "card").select("card", "term", "weight"), idf
+    return _weights(tf, idf), idf
 
 
 def card_text_vectors(answers: DataFrame) -> DataFrame:
     """Weighted term vector of every card seen in logged contexts."""
-    vectors, _ = card_vectors(context_cards(answers))
-    return vectors
+    cards = context_cards(answers)
+    return card_vectors(cards)[0].join(cards, "id").select("card", "term", "weight")
 
 
 def nearest_cards(questions: DataFrame, answers: DataFrame, k: int = TOP_CARDS) -> DataFrame:
     """For each distinct normalised question, the ``k`` most similar cards.
 
-    Ties (including all cards that share no term with the question, which
-    score 0) go to the card first in binary text order; the ``k`` smallest
-    card texts are therefore added as zero-score candidates for every
-    question, so a question always gets ``k`` cards when the corpus has them.
+    Questions meet cards through terms with a weight on both sides; a term that
+    every card holds has none, so a shared card template links nothing.  Ties go to
+    the card first in binary text order.  Cards without a common term score 0,
+    so the ``k`` first cards are candidates of every question.
     """
-    cards = context_cards(answers).cache()
+    cards = context_cards(answers)
     vectors, idf = card_vectors(cards)
-    qs = (questions.select(normalize_text(F.col("question")).alias("question"))
-          .where(F.col("question").isNotNull() & (F.col("question") != "")).distinct())
-    q_vec = _normalise(term_counts(qs, "question").join(idf, "term")
-                       .select("question", "term", (F.col("tf") * F.col("idf")).alias("w")), "question")
-    scored = (q_vec.join(vectors.withColumnRenamed("weight", "cw"), "term")
-              .groupBy("question", "card").agg(F.sum(F.col("weight") * F.col("cw")).alias("score")))
-    first_cards = [r["card"] for r in cards.orderBy("card").limit(k).collect()]
-    fillers = qs.select("question", F.explode(F.array(*[F.lit(c) for c in first_cards])
-                                              if first_cards else F.array().cast("array<string>")).alias("card"),
-                        F.lit(0.0).alias("score"))
-    candidates = (scored.unionByName(fillers)
-                  .groupBy("question", "card").agg(F.max("score").alias("score")))
-    order = Window.partitionBy("question").orderBy(F.round("score", 12).desc(), F.col("card"))
-    ranked = candidates.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("question", F.col("rank").cast("int").alias("rank"), "card", "score",
-                         (F.lit(1.0) - F.col("score")).alias("distance"))
+    asked = numbered(questions.select(normalize_text(F.col("question")).alias("question")), "question")
+    weighted = F.col("weight") > 0
+    sought = _weights(term_counts(asked, "question"), idf).where(weighted)
+    offered = vectors.where(weighted).toDF("card_id", "term", "card_weight")
+    scored = (sought.join(offered, "term").groupBy("id", "card_id")
+              .agg(F.sum(F.col("weight") * F.col("card_weight")).alias("score")))
+    first = [row["id"] for row in cards.orderBy("id").limit(k).collect()]
+    fillers = asked.select("id", F.explode(F.lit(first).cast("array<bigint>")).alias("card_id"), F.lit(0.0).alias("score"))
+    order = Window.partitionBy("id").orderBy(F.round("score", 12).desc(), "card_id")
+    ranked = (scored.unionByName(fillers).groupBy("id", "card_id").agg(F.max("score").alias("score"))
+              .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    return (ranked.join(asked, "id").join(cards.toDF("card", "card_id"), "card_id")
+            .select("question", "rank", "card", "score", (F.lit(1.0) - F.col("score")).alias("distance")))
 
 
 def score_to_distance(score: F.Column) -> F.Column:

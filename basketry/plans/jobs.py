@@ -297,26 +297,3 @@ def card_text_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most similar cards per distinct question."""
     return ret.nearest_cards(_questions(spark, data_dir), _answers(spark, data_dir))
-
-
-def analyst_answer_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each logged question, attach its record kind or its nearest cards
-    as search context, and keep the first answer that passes the number check."""
-    qs = _questions(spark, data_dir)
-    routed = ans.question_routing(qs)
-    kinds = qs.select("question_id", ans.card_kind(F.col("question")).alias("card_kind"))
-    near = ret.nearest_cards(qs, _answers(spark, data_dir))
-    search_ctx = (near.groupBy("question").agg(F.array_sort(F.collect_list(F.struct("rank", "card"))).alias("cs"))
-                  .select("question", F.array_join(F.transform("cs", lambda x: x["card"]),
-                                                   ans.CONTEXT_SEPARATOR).alias("search_context")))
-    final = ans.final_answer_select(qs, _answers(spark, data_dir))
-    from basketry.functions.text import normalize_text
-    base = (qs.select("question_id", normalize_text(F.col("question")).alias("normalized"))
-            .join(routed, "question_id").join(kinds, "question_id")
-            .join(search_ctx, F.col("normalized") == F.col("question"), "left").drop("question")
-            .join(final, "question_id", "left"))
-    return base.select(
-        "question_id", "route", "needs_model", "segment_id",
-        F.when(F.col("route") == "lookup", F.col("card_kind")).alias("card_kind"),
-        F.when(F.col("route") == "search", F.col("search_context")).alias("search_context"),
-        "n_attempts", "final_answer", "refused")
