@@ -45,17 +45,19 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def committed_runs(spark: SparkSession, base: str, name: str) -> list[str]:
+    """The committed writes of a table, oldest first."""
+    fs, p = _fs(spark, f"{base}/{name}/_committed")
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def latest_committed(spark: SparkSession, base: str, name: str) -> tuple[str, int] | None:
     """(data path, rows) of the newest committed write of a table, if any."""
-    fs, p = _fs(spark, f"{base}/{name}/_committed")
-    if not fs.exists(p):
-        return None
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(p))
+    runs = committed_runs(spark, base, name)
     if not runs:
         return None
-    run = runs[-1]
-    rows = int(_read_text(spark, f"{base}/{name}/_committed/{run}").strip() or 0)
-    return f"{base}/{name}/{run}", rows
+    rows = int(_read_text(spark, f"{base}/{name}/_committed/{runs[-1]}").strip() or 0)
+    return f"{base}/{name}/{runs[-1]}", rows
 
 
 def write_committed(df: DataFrame, base: str, name: str, run_id: str | None = None,
@@ -74,3 +76,9 @@ def write_committed(df: DataFrame, base: str, name: str, run_id: str | None = No
 def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     found = latest_committed(spark, base, name)
     return spark.read.parquet(found[0]) if found else None
+
+
+def read_all_committed(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The rows of all committed writes of a table that is written in parts."""
+    runs = committed_runs(spark, base, name)
+    return spark.read.parquet(*[f"{base}/{name}/{run}" for run in runs]) if runs else None

@@ -2,16 +2,17 @@
 
 Sources are folders that receive Parquet files over time.  Every job keeps its
 progress in a checkpoint folder, so it can be stopped at any moment and
-started again without losing or doubling rows.  Aggregates use Spark's state
-store without a watermark: rows that arrive late, however late, still update
-their household or week.  Aggregated results are written per micro-batch as a
-committed snapshot (see :mod:`basketry.plans.outputs`); a re-run of a batch
-that was already committed is skipped, which makes the sink idempotent.
+started again without losing or doubling rows.  An aggregate is kept as parts: each
+micro-batch is reduced to sums, counts and maxima that can be merged, and
+committed once (see :mod:`basketry.plans.outputs`).  Its table merges the parts
+committed so far, so all its columns are from the same moment, a late row updates
+its household or week however late it is, and a batch costs what it holds.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,12 @@ def check_stream_schema(spark: SparkSession, source: str) -> None:
         raise SourceSchemaError("transaction stream lacks columns: " + ", ".join(missing))
 
 
-def _snapshot_sink(base: str, name: str):
-    """foreachBatch writer: one committed snapshot per micro-batch, once."""
+def _parts_sink(base: str, name: str, reduced: Callable[[DataFrame], DataFrame]):
+    """foreachBatch writer: the reduced micro-batch as one committed part, once."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        prefix = f"run-{epoch_id:020d}-"
-        fs, p = outputs._fs(spark, f"{base}/{name}/_committed")
-        if fs.exists(p) and any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p)):
-            return
-        outputs.write_committed(batch, base, name, run_id=f"{epoch_id:020d}-{uuid.uuid4().hex[:12]}")
+        epoch = f"{epoch_id:020d}-"
+        if not any(run.startswith(f"run-{epoch}") for run in outputs.committed_runs(batch.sparkSession, base, name)):
+            outputs.write_committed(reduced(batch), base, name, run_id=f"{epoch}{uuid.uuid4().hex[:12]}")
     return write
 
 
@@ -72,64 +70,52 @@ def ingest_transactions(spark: SparkSession, source: str, target: str, checkpoin
          .option("path", target).outputMode("append"))
 
 
+def _aggregate_stream(spark: SparkSession, source: str, out: str, name: str, checkpoint: str,
+                      files_per_batch: int | None, reduced: Callable[[DataFrame], DataFrame]) -> None:
+    check_stream_schema(spark, source)
+    _run(transaction_stream(spark, source, files_per_batch).writeStream
+         .option("checkpointLocation", checkpoint).foreachBatch(_parts_sink(out, name, reduced)))
+
+
 def household_spend_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                            files_per_batch: int | None = None) -> None:
-    """Keep spend, lines, baskets, last day and last arrival per household.
-
-    Two stateful queries share the source: running totals per household, and
-    distinct baskets per household (deduplicated in state, then counted).
-    """
-    check_stream_schema(spark, source)
-    stream = transaction_stream(spark, source, files_per_batch)
-    totals = stream.groupBy(HH).agg(F.sum("SALES_VALUE").alias("total_spend"),
-                                    F.count(F.lit(1)).alias("n_lines"),
-                                    F.max("DAY").alias("last_day"),
-                                    F.max("ingested_at").alias("last_ingested_at"))
-    baskets = stream.dropDuplicates([HH, "BASKET_ID"]).groupBy(HH).agg(F.count(F.lit(1)).alias("n_baskets"))
-    _run(totals.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/totals")
-         .foreachBatch(_snapshot_sink(out, "household_totals")))
-    _run(baskets.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/baskets")
-         .foreachBatch(_snapshot_sink(out, "household_baskets")))
+    """Keep spend, lines, baskets, last day and last arrival per household, in parts per basket."""
+    def reduced(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(HH, "BASKET_ID").agg(
+            F.sum("SALES_VALUE").alias("spend"), F.count(F.lit(1)).alias("lines"),
+            F.max("DAY").alias("last_day"), F.max("ingested_at").alias("last_ingested_at"))
+    _aggregate_stream(spark, source, out, "household_baskets", checkpoint, files_per_batch, reduced)
 
 
 def household_spend_table(spark: SparkSession, out: str) -> DataFrame:
-    totals = outputs.read_committed(spark, out, "household_totals")
-    baskets = outputs.read_committed(spark, out, "household_baskets")
-    return totals.join(baskets, HH, "left").select(
-        HH, "total_spend", F.col("n_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.col("n_baskets"), F.lit(0)).cast("long").alias("n_baskets"),
-        F.col("last_day").cast("int").alias("last_day"), "last_ingested_at")
+    """One row per household, of all rows that have arrived."""
+    return outputs.read_all_committed(spark, out, "household_baskets").groupBy(HH).agg(
+        F.sum("spend").alias("total_spend"), F.sum("lines").alias("n_lines"),
+        F.count_distinct("BASKET_ID").alias("n_baskets"), F.max("last_day").alias("last_day"),
+        F.max("last_ingested_at").alias("last_ingested_at"))
 
 
 def weekly_department_stream(spark: SparkSession, source: str, product: DataFrame, out: str,
                              checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep spend, lines and distinct households per week and department.
 
-    Rows are enriched by a stream-static join with the product dimension
-    (one row per product); a late row updates its own week.
+    Lines are added up per product before they meet the product table.
     """
-    check_stream_schema(spark, source)
-    prods = distinct_products(product)
-    stream = (transaction_stream(spark, source, files_per_batch)
-              .join(prods, "PRODUCT_ID", "left")
-              .withColumn("department", F.coalesce(F.col("product_department"), F.lit("UNKNOWN"))))
-    keys = ["WEEK_NO", "department"]
-    totals = stream.groupBy(*keys).agg(F.sum("SALES_VALUE").alias("spend"), F.count(F.lit(1)).alias("n_lines"))
-    households = stream.dropDuplicates([*keys, HH]).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_households"))
-    _run(totals.writeStream.outputMode("complete").option("checkpointLocation", f"{checkpoint}/totals")
-         .foreachBatch(_snapshot_sink(out, "week_department_totals")))
-    _run(households.writeStream.outputMode("complete")
-         .option("checkpointLocation", f"{checkpoint}/households")
-         .foreachBatch(_snapshot_sink(out, "week_department_households")))
+    products = distinct_products(product)
+    sums = F.sum("spend").alias("spend"), F.sum("lines").alias("lines")
+
+    def reduced(batch: DataFrame) -> DataFrame:
+        lines = batch.groupBy("WEEK_NO", "PRODUCT_ID", HH).agg(F.sum("SALES_VALUE").alias("spend"),
+                                                               F.count(F.lit(1)).alias("lines"))
+        department = F.coalesce(F.col("product_department"), F.lit("UNKNOWN")).alias("department")
+        return lines.join(products, "PRODUCT_ID", "left").groupBy("WEEK_NO", department, HH).agg(*sums)
+    _aggregate_stream(spark, source, out, "week_departments", checkpoint, files_per_batch, reduced)
 
 
 def weekly_department_table(spark: SparkSession, out: str) -> DataFrame:
-    totals = outputs.read_committed(spark, out, "week_department_totals")
-    hhs = outputs.read_committed(spark, out, "week_department_households")
-    return totals.join(hhs, ["WEEK_NO", "department"], "left").select(
-        F.col("WEEK_NO").cast("int").alias("WEEK_NO"), "department", "spend",
-        F.col("n_lines").cast("long").alias("n_lines"),
-        F.coalesce(F.col("n_households"), F.lit(0)).cast("long").alias("n_households"))
+    """One row per week and department, of all rows that have arrived."""
+    return outputs.read_all_committed(spark, out, "week_departments").groupBy("WEEK_NO", "department").agg(
+        F.sum("spend").alias("spend"), F.sum("lines").alias("n_lines"), F.count_distinct(HH).alias("n_households"))
 
 
 ANSWER_SCHEMA = ("question_id BIGINT, attempt INT, answered_at TIMESTAMP, context STRING, "
