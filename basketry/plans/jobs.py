@@ -8,7 +8,6 @@ decide whether to show, count or write it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketry.operators import answers as ans
 from basketry.operators import baskets
