@@ -10,7 +10,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -44,39 +44,40 @@ def document_frequencies(docs: DataFrame, vocabulary: set[str]) -> tuple[int, di
     return found.pop("", 0), found
 
 
-def randomised_svd(passages: DataFrame, terms: int, rank: int, rounds: int = 1, seed: int = 42) -> np.ndarray:
-    """Orthonormal directions (terms x rank) of the largest singular values of ``passages``.
-
-    ``passages`` has one sparse row each, ``at`` (term numbers) and ``weight``.  Every
-    round multiplies them, and their transpose, with the current directions:
-    tasks return sums over their passages, which Spark adds up by term.
-    """
-    basis = np.random.default_rng(seed).standard_normal((terms, rank))
-    context = passages.sparkSession.sparkContext
+def randomised_svd(passages: np.ndarray, rank: int, rounds: int = 1, seed: int = 42) -> np.ndarray:
+    """Orthonormal directions (terms x rank) of the largest singular values of ``passages`` (rows x terms)."""
+    basis = np.random.default_rng(seed).standard_normal((passages.shape[1], rank))
     for _ in range(rounds + 1):
-        basis = np.linalg.qr(basis)[0]
-        shared = context.broadcast(basis)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((terms, rank))
-            for batch in batches:
-                for at, weight in zip(batch.column("at").to_pylist(), batch.column("weight").to_pylist(), strict=True):
-                    total[at] += np.outer(weight, np.asarray(weight) @ shared.value[at])
-            filled = np.flatnonzero(total.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(list(total[filled]), pa.list_(pa.float64()))],
-                                             ["term", "part"])
-
-        sums = (passages.mapInArrow(run, "term bigint, part array<double>").groupBy("term")
-                .agg(F.collect_list("part").alias("parts"))
-                .select("term", F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0],
-                                            lambda total, part: F.transform(
-                                                total, lambda x, i: x + part[i])).alias("total")))
-        basis = np.zeros((terms, rank))
-        for term, total in sums.toLocalIterator():
-            basis[term] = total
+        basis = passages.T @ (passages @ np.linalg.qr(basis)[0])
     return np.linalg.svd(basis, full_matrices=False)[0]
 
 
+def latent_products(passages: DataFrame) -> DataFrame:
+    """What a word of a text adds to its product with each passage of a latent space.
+
+    ``passages`` has one sparse row each: ``space``, ``passage``, ``at`` (term numbers) and
+    ``weight``.  Returns ``products`` per space and ``term``, in the order of the passages.
+    A space has as many directions as passages, so none of them is lost, and
+    is small enough for one task.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("passage")
+        lists = [table.column(c).combine_chunks() for c in ("at", "weight")]
+        terms, column = np.unique(lists[0].flatten().to_numpy(), return_inverse=True)
+        rows = np.zeros((len(table), len(terms)))
+        rows[np.repeat(np.arange(len(table)), lists[0].value_lengths().to_numpy()), column] = lists[1].flatten()
+        directions = randomised_svd(rows, min(rows.shape))
+        latent = rows @ directions
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        products = (directions @ latent.T).astype(np.float32)
+        ends = pa.array(np.arange(0, products.size + 1, len(table)), pa.int32())
+        return pa.table({"space": pa.array(np.full(len(terms), table.column("space")[0].as_py()), pa.int32()),
+                         "term": pa.array(terms, pa.int32()),
+                         "products": pa.ListArray.from_arrays(ends, pa.array(products.ravel()))})
+
+    return passages.groupBy("space").applyInArrow(run, "space int, term int, products array<float>")
+
+
 @dataclass
 class Item:
     """A benchmark item: its id, words, and the words of its last sentence."""
@@ -91,6 +92,20 @@ class Item:
         return cls(item_id, [w for s in sentences for w in s], sentences[-1] if len(sentences) > 1 else [])
 
 
+@dataclass
+class Space:
+    """Passages that share a latent space, from number ``first`` on.
+
+    ``products`` has a row for each term of theirs and one of zeros; ``row`` tells
+    that of any term, and ``reach`` the largest product of it.
+    """
+
+    first: int
+    row: np.ndarray
+    products: np.ndarray
+    reach: np.ndarray
+
+
 def common_subsequence(masks: dict[str, int], size: int, words: list[str]) -> int:
     """Length of the longest common subsequence of ``words`` and the item ``masks`` was made of."""
     full = (1 << size) - 1
@@ -119,7 +134,7 @@ class PassageSearch:
             self.masks.append(masks)
         self.passages = [(k, at) for k, item in enumerate(items)
                          for at in range(0, max(1, len(item.words) - window // 2), window // 2)]
-        self.products = self.reach = np.zeros(0)
+        self.spaces: list[Space] = []
 
     def weights(self, words: list[str]) -> tuple[list[int], list[float]]:
         """Sparse TF-IDF row of a passage, of length 1."""
@@ -128,19 +143,22 @@ class PassageSearch:
         weight = np.array([counts[t] for t in at]) * self.idf[at]
         return at, (weight / np.linalg.norm(weight)).tolist()
 
-    def rows(self) -> list[tuple[list[int], list[float]]]:
-        return [self.weights(self.items[k].words[at:at + self.window]) for k, at in self.passages]
-
-    def place(self, directions: np.ndarray) -> None:
-        """Put the items' passages into the latent space of ``directions``.
-
-        What a word of a text adds to its product with each passage is then one
-        row of ``products``, and the largest of these its ``reach``.
-        """
-        latent = np.array([np.asarray(w) @ directions[at] for at, w in self.rows()])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        self.products = (self.idf[:, None] * directions @ latent.T).astype(np.float32)
-        self.reach = np.append(self.products.max(axis=1).clip(0), 0.0)
+    def place(self, spark: SparkSession, rank: int) -> None:
+        """Put the items' passages into latent spaces of at most ``rank`` passages each."""
+        rows = [(n // rank, n, *self.weights(self.items[k].words[at:at + self.window]))
+                for n, (k, at) in enumerate(self.passages)]
+        found = latent_products(spark.createDataFrame(
+            rows, "space int, passage int, at array<int>, weight array<double>")).toArrow().sort_by("space")
+        spaces = found.column("space").to_numpy()
+        for space in range(rows[-1][0] + 1):
+            start, end = np.searchsorted(spaces, [space, space + 1])
+            part = found.slice(start, end - start)
+            terms = part.column("term").to_numpy()
+            products = part.column("products").combine_chunks().flatten().to_numpy().reshape(len(terms), -1)
+            products = np.vstack([products * self.idf[terms, None], np.zeros(products.shape[1])]).astype(np.float32)
+            row = np.full(len(self.idf) + 1, len(terms), np.int32)
+            row[terms] = np.arange(len(terms))
+            self.spaces.append(Space(space * rank, row, products, products.max(axis=1).clip(0)[row].astype(float)))
 
     def candidates(self, words: list[str]) -> dict[tuple[int, int], float]:
         """(item, window start) with its cosine, for windows of the text near an item's passage.
@@ -154,21 +172,22 @@ class PassageSearch:
         idf = np.append(self.idf, self.unknown)[terms]
         starts = np.arange(0, max(1, len(words) - self.window + step), step)
         ends = np.minimum(starts + self.window, len(words))
-        reach, squares = (sums[ends] - sums[starts] for sums in
-                          (np.cumsum(np.r_[0.0, self.reach[terms]]), np.cumsum(np.r_[0.0, idf * idf])))
+        sums = np.cumsum(np.r_[0.0, idf * idf])
+        wanted = self.near * np.sqrt(sums[ends] - sums[starts])
         found: dict[tuple[int, int], float] = {}
-        for at in np.flatnonzero(reach >= self.near * np.sqrt(squares) * (1 - 1e-6)):
-            start, end = int(starts[at]), int(ends[at])
-            inside = terms[start:end]
-            product = self.products[inside[inside >= 0]].sum(axis=0)
-            if product.max() < self.near * np.sqrt(squares[at]):
-                continue
-            counts = Counter(words[start:end])
-            length = np.sqrt(sum((n * self.idf[self.term[w]] if w in self.term else n * self.unknown) ** 2
-                                 for w, n in counts.items()))
-            for passage in np.flatnonzero(product >= self.near * length):
-                key = self.passages[passage][0], start
-                found[key] = max(found.get(key, 0.0), float(product[passage] / length))
+        for space in self.spaces:
+            sums = np.cumsum(np.r_[0.0, space.reach[terms]])
+            for at in np.flatnonzero(sums[ends] - sums[starts] >= wanted * (1 - 1e-6)):
+                start, end = int(starts[at]), int(ends[at])
+                product = space.products[space.row[terms[start:end]]].sum(axis=0)
+                if product.max() < wanted[at]:
+                    continue
+                counts = Counter(words[start:end])
+                length = np.sqrt(sum((n * self.idf[self.term[w]] if w in self.term else n * self.unknown) ** 2
+                                     for w, n in counts.items()))
+                for passage in np.flatnonzero(product >= self.near * length):
+                    key = self.passages[space.first + passage][0], start
+                    found[key] = max(found.get(key, 0.0), float(product[passage] / length))
         return found
 
     def matches(self, text: str | None) -> list[tuple[object, float, float, bool]]:
@@ -193,15 +212,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Pairs of a document and a benchmark item that its text copies or rephrases.
 
     Passages of ``window`` words get TF-IDF weights with the document frequencies
-    of all ``docs`` and are placed in the space of the ``rank`` largest singular
-    directions of the benchmark's passages.  Where a document's passage has a cosine
+    of all ``docs``.  Those of the benchmark are placed in latent spaces of at most ``rank``
+    passages each, so that every passage keeps its full cosine, whatever the size
+    of the benchmark.  Where a document's passage has a cosine
     of ``near`` or more with one of an item, the longest common subsequence of the
     item and the text around it decides: the item counts as found if ``copied``
     of its words stand there in order, or ``rephrased`` of them and all words of its
     last sentence, the answer.
 
     Returns the two ids, ``cosine``, ``item_share`` and ``answer_found``.  The benchmark is
-    compared in blocks of ``block_items``, each against all documents.  Null or empty
+    compared in blocks of ``block_items``, each in one pass over all documents.  Null or empty
     texts on either side match nothing; a repeated row gives repeated pairs.
     """
     rows = id_and_text(docs, id_col, text_col)
@@ -231,8 +251,7 @@ def _matches(rows: DataFrame, items: list[Item], fields: str, window: int, rank:
     total, seen = document_frequencies(rows, {w for item in items for w in item.words})
     idf = {w: float(np.log((1 + total) / (1 + seen.get(w, 0))) + 0.1) for item in items for w in item.words}
     search = PassageSearch(items, idf, window, near, copied, rephrased)
-    passages = spark.createDataFrame(search.rows(), "at array<int>, weight array<double>")
-    search.place(randomised_svd(passages, len(idf), min(rank, len(idf), len(search.passages))))
+    search.place(spark, rank)
     shared = spark.sparkContext.broadcast(search)
     item_type = to_arrow_type(StructType.fromDDL(fields)["item"].dataType)
 

@@ -179,6 +179,30 @@ def test_copied_and_rephrased_items_are_found(spark):
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(3, 5), (11, 8)}
 
 
+def test_large_benchmarks_keep_their_full_cosines(spark):
+    rng = random.Random(10)
+    vocabulary = ["".join(rng.choice("bcdfgklmnprstv") + rng.choice("aeiou") for _ in range(3)) for _ in range(3000)]
+    items = [decontaminate.Item.of(k, " ".join(rng.choices(vocabulary, k=48))) for k in range(2000)]
+    idf = {w: rng.uniform(1, 5) for item in items for w in item.words}
+    search = decontaminate.PassageSearch(items, idf, 32, 0.35, 0.75, 0.5)
+    search.place(spark, 256)
+    full = np.zeros((len(search.passages), len(idf)))
+    for row, (k, at) in zip(full, search.passages, strict=True):
+        where, weight = search.weights(items[k].words[at:at + 32])
+        row[where] = weight
+    for k in range(0, 2000, 40):
+        words = rng.choices(sorted(idf), k=50) + items[k].words + rng.choices(sorted(idf), k=50)
+        expected = {}
+        for start in range(0, len(words) - 24, 8):
+            where, weight = search.weights(words[start:start + 32])
+            cosines = full[:, where] @ weight
+            for n in np.flatnonzero(cosines >= 0.35):
+                key = search.passages[n][0], start
+                expected[key] = max(expected.get(key, 0), cosines[n])
+        assert search.candidates(words) == pytest.approx(expected, abs=1e-4)
+        assert [m[0] for m in search.matches(" ".join(words))] == [k]
+
+
 def test_common_subsequence():
     item = "a b c d b".split()
     masks = {w: sum(1 << k for k, x in enumerate(item) if x == w) for w in item}
