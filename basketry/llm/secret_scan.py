@@ -27,8 +27,16 @@ NAME_PARTS = ("passw", "secret", "token", "api")
 
 URL_RUN = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 BASE64_WORD = 16
+#: A line break, also one written as an escape, with the marks of quoted or commented lines.
+BREAK = re.compile(r"[ \t]*+(?:[\r\n]|\\[rn])++[ \t>#*]*+")
+#: Base64 over any number of lines, one of the first two with 16 characters.
+BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{1,15}}+{BREAK.pattern})?+[A-Za-z0-9+/_-]{{16,}}+"
+                    rf"(?:{BREAK.pattern}[A-Za-z0-9+/_-]++)*+={{0,2}}")
+URL_SAFE = str.maketrans("-_", "+/")
+#: How gzip, bzip2, xz and zlib streams begin in base64.
+PACKED = re.compile(r"H4sI|Qlpo|/Td6WFoA|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+PACKED_HEAD = 4096
 
 _HEX_MAP = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _BASE64_MAP = bytes(98 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_-") else 32 for b in range(256))
@@ -56,7 +64,7 @@ class Layer:
     @classmethod
     def inside(cls, text: str, start: int, end: int) -> Layer:
         """A decoded layer whose characters can't be told apart in the original."""
-        return cls(text, np.full(len(text), start), np.full(len(text), end))
+        return cls(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
 
     def span(self, start: int, end: int) -> tuple[int, int]:
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
@@ -102,83 +110,117 @@ def _unicode_decoded(layer: Layer) -> Iterator[Layer]:
         yield layer.replaced(parts)
 
 
-def _base64_tokens(layer: Layer) -> Iterator[tuple[bytes, int, int]]:
+def _base64_bytes(token: str) -> bytes:
+    token = token[:len(token) - (len(token) % 4 == 1)]
+    return binascii.a2b_base64(token + "=" * (-len(token) % 4))
+
+
+def _base64_decoded(layer: Layer, max_bytes: int) -> Iterator[tuple[bytes | None, np.ndarray, np.ndarray]]:
+    """(content, starts, ends) of each base64 token; content is None where it unpacks to more than ``max_bytes``.
+
+    Where a token begins can't be told if a path, a word or a header line stands before it,
+    so it is read from each of its first four characters, and compressed
+    content from wherever it begins.  Every line is read by itself too, as it may
+    be a token of its own.  Content is placed at the lines it came from.
+    """
     if b"b" * BASE64_WORD not in layer.text.encode("utf-8", "replace").translate(_BASE64_MAP):
         return
     for m in BASE64.finditer(layer.text):
-        token = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(token) % 4 != 1:
-            yield binascii.a2b_base64(token + "=" * (-len(token) % 4)), *layer.span(*m.span())
-
-
-def _unpacked(data: bytes, limit: int) -> tuple[bytes | None, bool]:
-    """(content, too large) of a compressed layer; content is None if it isn't one."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 1 and (data[0] * 256 + data[1]) % 31 == 0:
-        opener = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        opener = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        opener = lzma.LZMADecompressor()
-    else:
-        return None, False
-    try:
-        content = opener.decompress(data, limit + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return None, False
-    return (None, True) if len(content) > limit else (content, False)
-
-
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c.isspace() for c in text) else None
+        edges = [m.start(), *(edge for b in BREAK.finditer(layer.text, *m.span()) for edge in b.span()), m.end()]
+        spans = np.array([layer.span(a, b) for a, b in zip(edges[::2], edges[1::2], strict=True)])
+        lines = [layer.text[a:b].rstrip("=").translate(URL_SAFE) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+        token = "".join(lines)
+        stops = np.cumsum([len(line) for line in lines])
+
+        def places(chars, column: int, stops=stops, spans=spans) -> np.ndarray:
+            return spans[np.searchsorted(stops, chars, side="right"), column]
+
+        for skip in range(4):
+            data = _base64_bytes(token[skip:])
+            first = np.arange(len(data)) * 4 // 3 + skip
+            yield data, places(first, 0), places(first + 1, 1)
+        for line, (start, end) in zip(lines, spans, strict=True):
+            if len(lines) > 1 and len(line) >= BASE64_WORD:
+                data = _base64_bytes(line)
+                yield data, np.broadcast_to(start, len(data)), np.broadcast_to(end, len(data))
+        for found in PACKED.finditer(token):
+            at = found.start()
+            if _unpacked(_base64_bytes(token[at:at + PACKED_HEAD]), max_bytes)[1]:
+                content, used = _unpacked(_base64_bytes(token[at:]), max_bytes)
+                if used:
+                    size = 1 if content is None else len(content)
+                    yield (content, np.broadcast_to(places(at, 0), size),
+                           np.broadcast_to(places(at + (used - 1) * 4 // 3 + 1, 1), size))
+
+
+def _opener(head: bytes):
+    if head[:2] == b"\x1f\x8b" or head[:1] == b"\x78" and len(head) > 1 and (head[0] * 256 + head[1]) % 31 == 0:
+        return zlib.decompressobj(47)
+    if head[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if head[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _unpacked(data: bytes, limit: int) -> tuple[bytes | None, int]:
+    """(content, bytes used) of the compressed streams that ``data`` begins with.
+
+    No bytes are used if there are none; content is None if it is larger than ``limit``.
+    """
+    content, used = b"", 0
+    while opener := _opener(data[used:used + 6]):
+        try:
+            content += opener.decompress(data[used:], limit + 1 - len(content))
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            break
+        if len(content) > limit:
+            return None, len(data)
+        used = len(data) - len(opener.unused_data)
+    return content, used
 
 
 def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int]]:
     """Findings in the encoded layers of ``text``, with spans of ``text`` itself.
 
     A worklist of layers runs until nothing new turns up.  Text layers have
-    their URL and Unicode escapes replaced in place; each base64 token opens a
-    layer of bytes, which is decompressed or read as text in turn.  A layer
-    with the same content from the same place is taken once, so content that
-    decodes to itself ends.  Content beyond ``max_layer_bytes`` isn't unpacked:
-    its token is reported as ``opaque``.
+    their URL and Unicode escapes replaced in place; each base64 token, on one line or
+    several, opens further layers, which are decompressed where they can be.  Credentials are
+    ASCII, so Latin-1 shows them.  A layer with the same content from the same place is taken once, so
+    content that decodes to itself ends.  Content beyond ``max_layer_bytes`` isn't
+    unpacked: its token is reported as ``opaque``.
+
+    A credential that runs over a line break within base64 may be listed twice, as a
+    whole and as the part on one line, since that line could be a token by itself.
     """
     if not ("%" in text and URL_RUN.search(text) or ("\\" in text or "&#" in text) and ESCAPE.search(text)
             or b"b" * BASE64_WORD in text.encode("utf-8", "replace").translate(_BASE64_MAP)):
         return set()
     found: set[tuple[str, int, int]] = set()
     places = np.arange(len(text))
-    work: list = [Layer(text, places, places + 1)]
+    work = [Layer(text, places, places + 1)]
     seen = {work[0].key()}
 
-    def add(item, key) -> None:
-        if key not in seen:
+    def add(layer: Layer) -> None:
+        if layer.text and (key := layer.key()) not in seen:
             seen.add(key)
-            work.append(item)
+            work.append(layer)
 
     while work:
-        item = work.pop()
-        if isinstance(item, Layer):
-            if item.text is not text:
-                found |= {(kind, *item.span(a, b)) for kind, a, b in plain_findings(item.text)}
-            for decoder in (_url_decoded, _unicode_decoded):
-                for layer in decoder(item):
-                    add(layer, layer.key())
-            for token in _base64_tokens(item):
-                add(token, token)
-        else:
-            data, start, end = item
-            content, too_large = _unpacked(data, max_layer_bytes)
-            if too_large:
-                found.add(("opaque", start, end))
-            elif content is not None:
-                add((content, start, end), (content, start, end))
-            elif (inner := _readable(data)) is not None:
-                layer = Layer.inside(inner, start, end)
-                add(layer, layer.key())
+        layer = work.pop()
+        if layer.text is not text:
+            found |= {(kind, *layer.span(a, b)) for kind, a, b in plain_findings(layer.text)}
+        for decoder in (_url_decoded, _unicode_decoded):
+            for inner in decoder(layer):
+                add(inner)
+        for content, starts, ends in _base64_decoded(layer, max_layer_bytes):
+            while content:
+                add(Layer(content.decode("latin-1"), starts, ends))
+                content, used = _unpacked(content, max_layer_bytes)
+                if not used:
+                    break
+                size = 1 if content is None else len(content)
+                starts, ends = np.broadcast_to(starts.min(), size), np.broadcast_to(ends.max(), size)
+            if content is None:
+                found.add(("opaque", int(starts[0]), int(ends[0])))
     return found
 
 

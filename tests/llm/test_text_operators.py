@@ -74,6 +74,26 @@ def test_encoded_secret_maps_to_its_place(encoded):
     assert ("assign", 6, 6 + len(encoded)) in found
 
 
+LINES = "".join(f"line {k} of a made-up log, {k * 7919 % 1000}\n" for k in range(13)) + SECRET
+
+
+@pytest.mark.parametrize("encoded", [
+    base64.encodebytes(b"x" * 50 + SECRET.encode()).decode(), base64.encodebytes(gzip.compress(LINES.encode())).decode(),
+    base64.encodebytes(gzip.compress(LINES.encode())).decode().replace("\n", "\\n"),
+    "-----BEGIN DATA-----\n" + base64.encodebytes(b"x" * 50 + SECRET.encode()).decode(),
+    *("example/" + "r" * k + "/" + base64.b64encode(data).decode() for k in range(4)
+      for data in (SECRET.encode(), gzip.compress(SECRET.encode())))])
+def test_secret_in_wrapped_prefixed_or_binary_base64(encoded):
+    found = secret_scan.decoded_findings(f"see {encoded} fin", 10**6)
+    assert any(kind == "assign" and 4 <= start < end <= 4 + len(encoded) for kind, start, end in found)
+
+
+def test_tokens_on_lines_of_their_own_keep_their_places():
+    lines = [base64.b64encode(f"password=hunter2made{k}up".encode()).decode() for k in range(10, 13)]
+    found = secret_scan.decoded_findings("\n".join(lines), 10**6)
+    assert {("assign", k * (len(lines[0]) + 1), k * (len(lines[0]) + 1) + len(lines[0])) for k in range(3)} <= found
+
+
 def test_plain_secrets_and_limits():
     assert secret_scan.plain_findings("token: abc, API_KEY='abcdef' AKIA" + "A1" * 8 + " " + "0f" * 12) == [
         ("assign", 12, 27), ("access", 29, 49), ("hex", 50, 74)]
