@@ -37,6 +37,8 @@ URL_SAFE = str.maketrans("-_", "+/")
 #: How gzip, bzip2, xz and zlib streams begin in base64.
 PACKED = re.compile(r"H4sI|Qlpo|/Td6WFoA|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 PACKED_HEAD = 4096
+#: ASCII characters in UTF-16 of either byte order; no credential is shorter.
+UTF16 = re.compile(r"(?:[\t\n\r -~]\0){11,}[\t\n\r -~]?")
 
 _HEX_MAP = bytes(104 if chr(b) in "0123456789abcdef" else 32 for b in range(256))
 _BASE64_MAP = bytes(98 if b < 128 and (chr(b).isalnum() or chr(b) in "+/_-") else 32 for b in range(256))
@@ -110,6 +112,13 @@ def _unicode_decoded(layer: Layer) -> Iterator[Layer]:
         yield layer.replaced(parts)
 
 
+def _utf16_decoded(layer: Layer) -> Iterator[Layer]:
+    if "\0" in layer.text:
+        for m in UTF16.finditer(layer.text):
+            every = slice(m.start(), m.end(), 2)
+            yield Layer(layer.text[every], layer.starts[every], layer.ends[every])
+
+
 def _base64_bytes(token: str) -> bytes:
     token = token[:len(token) - (len(token) % 4 == 1)]
     return binascii.a2b_base64(token + "=" * (-len(token) % 4))
@@ -184,14 +193,15 @@ def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int
     A worklist of layers runs until nothing new turns up.  Text layers have
     their URL and Unicode escapes replaced in place; each base64 token, on one line or
     several, opens further layers, which are decompressed where they can be.  Credentials are
-    ASCII, so Latin-1 shows them.  A layer with the same content from the same place is taken once, so
+    ASCII, so Latin-1 shows them in any bytes but UTF-16, which is a layer of its
+    own.  A layer with the same content from the same place is taken once, so
     content that decodes to itself ends.  Content beyond ``max_layer_bytes`` isn't
     unpacked: its token is reported as ``opaque``.
 
     A credential that runs over a line break within base64 may be listed twice, as a
     whole and as the part on one line, since that line could be a token by itself.
     """
-    if not ("%" in text and URL_RUN.search(text) or ("\\" in text or "&#" in text) and ESCAPE.search(text)
+    if not ("\0" in text or "%" in text and URL_RUN.search(text) or ("\\" in text or "&#" in text) and ESCAPE.search(text)
             or b"b" * BASE64_WORD in text.encode("utf-8", "replace").translate(_BASE64_MAP)):
         return set()
     found: set[tuple[str, int, int]] = set()
@@ -208,7 +218,7 @@ def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int
         layer = work.pop()
         if layer.text is not text:
             found |= {(kind, *layer.span(a, b)) for kind, a, b in plain_findings(layer.text)}
-        for decoder in (_url_decoded, _unicode_decoded):
+        for decoder in (_url_decoded, _unicode_decoded, _utf16_decoded):
             for inner in decoder(layer):
                 add(inner)
         for content, starts, ends in _base64_decoded(layer, max_layer_bytes):

@@ -82,7 +82,10 @@ LINES = "".join(f"line {k} of a made-up log, {k * 7919 % 1000}\n" for k in range
     base64.encodebytes(gzip.compress(LINES.encode())).decode().replace("\n", "\\n"),
     "-----BEGIN DATA-----\n" + base64.encodebytes(b"x" * 50 + SECRET.encode()).decode(),
     *("example/" + "r" * k + "/" + base64.b64encode(data).decode() for k in range(4)
-      for data in (SECRET.encode(), gzip.compress(SECRET.encode())))])
+      for data in (SECRET.encode(), gzip.compress(SECRET.encode()))),
+    *(base64.b64encode(data).decode() for data in (
+        SECRET.encode("utf-8-sig"), SECRET.encode("utf-16"), SECRET.encode("utf-16-be"), b"\xff\0\x01" + SECRET.encode(),
+        f"\x1b[31m{SECRET}\x1b[0m".encode(), gzip.compress(b"first") + gzip.compress(SECRET.encode())))])
 def test_secret_in_wrapped_prefixed_or_binary_base64(encoded):
     found = secret_scan.decoded_findings(f"see {encoded} fin", 10**6)
     assert any(kind == "assign" and 4 <= start < end <= 4 + len(encoded) for kind, start, end in found)
