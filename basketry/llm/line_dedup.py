@@ -13,8 +13,9 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line, F.lit(" \t\r"))))
 
 
-def _long_enough(line: Column, min_chars: int) -> Column:
-    return F.length(F.btrim(line, F.lit(" \t\r"))) >= min_chars
+def _counts(line: Column, min_chars: int) -> Column:
+    """Whether the line has a word or ``min_chars`` characters; a lone bracket is part of a text's form."""
+    return (F.length(F.btrim(line, F.lit(" \t\r"))) >= min_chars) | line.rlike(r"[\p{L}\p{N}]")
 
 
 def boilerplate_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_sites: int = 10,
@@ -27,7 +28,7 @@ def boilerplate_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str
     """
     lines = (docs.select(F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"),
                          F.explode(F.split(text_col, "\n")).alias("line"))
-             .where(_long_enough(F.col("line"), min_chars))
+             .where(_counts(F.col("line"), min_chars))
              .select("id", "site", line_key(F.col("line")).alias("key")))
     margin = 3 * 1.04 / 2 ** (sketch_bits / 2) * min_sites + 0.5
     spread = checkpointed(lines.groupBy("key").agg(
@@ -45,9 +46,10 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         site_col: str = "source", min_sites: int = 10, min_chars: int = 20) -> DataFrame:
     """``docs`` with boilerplate lines taken out of the text, and ``removed_lines``, their number.
 
-    A line of ``min_chars`` characters or more is boilerplate if ``min_sites``
-    different sites carry it, whatever its case and outer blanks.  The document with the
-    smallest id keeps it, so no line is lost from the corpus.
+    A line is boilerplate if ``min_sites`` different sites carry it, whatever its length,
+    case and outer blanks.  Only lines without a word and under ``min_chars`` characters, such as
+    a lone bracket, always stay.  The document with the smallest id keeps the line, so no
+    line is lost from the corpus.
 
     All rows and columns stay, and texts without such lines are unchanged.
     Rows with a null id or text stay as they are; a null site counts as none.  Rows
@@ -55,12 +57,12 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = boilerplate_lines(docs, id_col, text_col, site_col, min_sites, min_chars)
     carried = (docs.select(F.col(id_col).alias("own id"), F.explode(F.split(text_col, "\n")).alias("line"))
-               .where(_long_enough(F.col("line"), min_chars))
+               .where(_counts(F.col("line"), min_chars))
                .select("own id", line_key(F.col("line")).alias("key")))
     drop = (carried.join(found, "key").where(F.col("own id") != F.col("first"))
             .groupBy("own id").agg(F.collect_set("key").alias("drop keys")))
     lines = F.split(text_col, "\n")
-    left = F.filter(lines, lambda line: ~(_long_enough(line, min_chars)
+    left = F.filter(lines, lambda line: ~(_counts(line, min_chars)
                                           & F.array_contains("drop keys", line_key(line))))
     joined = docs.join(drop, docs[id_col] == drop["own id"], "left")
     changed = joined.withColumn("left lines", F.when(F.col("drop keys").isNotNull(), left))

@@ -177,6 +177,13 @@ def test_boilerplate_goes_by_number_of_sites(spark):
     assert found[1]["text"] == f"own words of text number 1\n{narrow}" and found[1]["removed_lines"] == 1
 
 
+def test_short_boilerplate_goes_but_lone_brackets_stay(spark):
+    rows = [(k, f"own words of text number {k}\nRead more\n}}", f"site{k}") for k in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    found = {r["doc_id"]: r["text"] for r in line_dedup.without_boilerplate(docs).collect()}
+    assert found == {k: text if k == 0 else f"own words of text number {k}\n}}" for k, text, _ in rows}
+
+
 def test_passages_stay_where_they_occur_first(spark):
     rng = random.Random(6)
     passage = ". ".join(prose(rng, 12).replace(".", "") for _ in range(6))
