@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (bpe, decontaminate, language, line_dedup, passage_dedup, repetition, secret_scan,
-                          sharding, simhash, url_filter)
+from basketry.llm import (bpe, chunk_dedup, decontaminate, language, line_dedup, passage_dedup, repetition,
+                          secret_scan, sharding, simhash, url_filter)
 
 #: Which hosts and paths are settled by hand.
 URL_RULES = [
@@ -83,3 +83,8 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the group of near-duplicates it belongs to."""
     return simhash.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def text_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which of those with the same text stays."""
+    return chunk_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
