@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import fixed_number, plain_number
-from basketry.operators.household import HH
-from basketry.operators.profiles import CARD_FEATURES, long_features
+from basketry.operators.profiles import CARD_FEATURES, segment_means, segment_sizes
 
 SEG = "segment_id"
 CARD_PRODUCTS = 5
@@ -24,10 +23,8 @@ def card_feature_bullets(features: DataFrame, segments: DataFrame,
     """Per segment, '- **<feature>**: <mean>' lines for the key card features
     present in ``features`` (card order), means to 4 decimals."""
     present = [f for f in (names or CARD_FEATURES) if f in features.columns]
-    long = long_features(features, present)
-    means = (long.join(segments.select(HH, SEG), HH)
-             .groupBy(SEG, "pos", "feature").agg(F.avg("value").alias("mean")))
-    line = F.format_string("- **%s**: %s", F.col("feature"), fixed_number(F.col("mean"), 4))
+    means = segment_means(features, segments, present)
+    line = F.format_string("- **%s**: %s", F.col("feature"), fixed_number(F.col("segment_mean"), 4))
     return (means.groupBy(SEG).agg(F.array_sort(F.collect_list(F.struct("pos", line.alias("l")))).alias("ls"))
             .select(F.col(SEG).cast("int").alias(SEG),
                     F.array_join(F.transform("ls", lambda x: x["l"]), "\n").alias("bullets")))
@@ -91,3 +88,12 @@ def segment_cards(sizes: DataFrame, narratives: DataFrame, bullets: DataFrame,
         F.lit("\n\n## Top Recommended Products\n"), F.coalesce(F.col("rec"), F.lit(NO_RECOMMENDATIONS)),
         F.lit("\n\n## Promo Performance\n"), F.coalesce(F.col("upl"), F.lit(NO_UPLIFT)), F.lit("\n"))
     return df.select(F.col(SEG).cast("int").alias(SEG), name.alias("segment_name"), content.alias("content"))
+
+
+def cards_of(features: DataFrame, segments: DataFrame, narratives: DataFrame, recommendations: DataFrame,
+             uplift: DataFrame) -> DataFrame:
+    """The segment cards from tables that are there already: household features and segments, one
+    name and narrative per segment, its recommendations and its uplift."""
+    sizes = segment_sizes(segments)
+    return segment_cards(sizes, narratives, card_feature_bullets(features, segments),
+                         card_recommendation_lines(recommendations, sizes), card_uplift_lines(uplift, sizes))

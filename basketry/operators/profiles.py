@@ -8,7 +8,10 @@ the order in which features are reported.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.text import fixed_number, grouped_int
@@ -18,9 +21,6 @@ SEG = "segment_id"
 MIN_SEGMENT_SIZE = 30
 LEVEL_THRESHOLD = 0.5
 
-# Features the naming rules read, and the default name when no rule fires.
-DEFAULT_SEGMENT_NAME = "Balanced Mainstream Shoppers"
-
 # Ten key features shown on a segment card, in card order.
 CARD_FEATURES = ["monetary", "frequency", "recency", "price_sensitivity", "promo_responsiveness",
                  "display_exposure_rate", "mailer_exposure_rate", "avg_basket_size",
@@ -40,12 +40,26 @@ def segment_sizes(segments: DataFrame, min_size: int = MIN_SEGMENT_SIZE) -> Data
                         (F.col("size") < F.lit(min_size)).alias("low_confidence"))
 
 
-def long_features(features: DataFrame, names: list[str]) -> DataFrame:
-    """Household features as rows ``(household_key, pos, feature, value)``."""
-    rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.lit(n).alias("feature"),
-                              F.col(n).cast("double").alias("value"))
-                     for i, n in enumerate(names)])
-    return features.select(HH, F.inline(rows))
+def segment_means(features: DataFrame, segments: DataFrame, names: list[str]) -> DataFrame:
+    """Mean of each feature per segment: ``segment_id``, ``pos``, ``feature``, ``segment_mean``.
+
+    Columns are averaged first; only the means become rows.
+    """
+    means = features.select(HH, *names).join(segments.select(HH, SEG), HH).groupBy(SEG).agg(
+        *[F.avg(F.col(n).cast("double")).alias(n) for n in names])
+    return means.select(SEG, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.lit(n).alias("feature"), F.col(n).alias("segment_mean"))
+        for i, n in enumerate(names)])))
+
+
+def population_measures(features: DataFrame, names: list[str]) -> DataFrame:
+    """Mean, sample deviation and count of each feature over all households, one row per feature."""
+    def measured(x: Column) -> Column:
+        return F.struct(F.avg(x).alias("population_mean"), F.stddev_samp(x).alias("sd"), F.count(x).alias("n"))
+
+    found = features.agg(*[measured(F.col(n).cast("double")).alias(n) for n in names])
+    rows = F.array(*[F.struct(F.lit(i).alias("pos"), F.col(n).alias("m")) for i, n in enumerate(names)])
+    return found.select(F.inline(rows)).select("pos", "m.*")
 
 
 def segment_feature_profile(features: DataFrame, segments: DataFrame, names: list[str],
@@ -56,15 +70,10 @@ def segment_feature_profile(features: DataFrame, segments: DataFrame, names: lis
     level is 'high' when delta / spread >= threshold, 'low' when
     <= -threshold, otherwise (or with a single household) 'typical'.
     """
-    long = long_features(features, names)
-    seg = (long.join(segments.select(HH, SEG), HH)
-           .groupBy(SEG, "pos", "feature").agg(F.avg("value").alias("segment_mean")))
-    pop = long.groupBy("pos").agg(F.avg("value").alias("population_mean"),
-                                  F.stddev_samp("value").alias("sd"),
-                                  F.count("value").alias("n"))
     spread = (F.when(F.col("n") < 2, F.lit(None).cast("double"))
               .when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")))
-    out = seg.join(F.broadcast(pop), "pos").select(
+    means = segment_means(features, segments, names)
+    out = means.join(F.broadcast(population_measures(features, names)), "pos").select(
         F.col(SEG).cast("int").alias(SEG), "pos", "feature", "segment_mean", "population_mean",
         (F.col("segment_mean") - F.col("population_mean")).alias("delta"), spread.alias("spread"))
     z = F.col("delta") / F.col("spread")
@@ -74,41 +83,33 @@ def segment_feature_profile(features: DataFrame, segments: DataFrame, names: lis
     return out.withColumn("level", level)
 
 
-def name_rules(level) -> F.Column:
-    """The ten ordered naming rules over feature levels; ``level(f)`` gives the
-    level column of feature ``f`` (NULL when the feature is absent)."""
-    def is_(f: str, lv: str) -> F.Column:
-        return F.coalesce(level(f) == F.lit(lv), F.lit(False))
-    return (F.when(is_("monetary", "high") & is_("price_sensitivity", "low"), "Premium Loyal Shoppers")
-            .when(is_("price_sensitivity", "high") & is_("frequency", "high"), "Budget-Conscious Bulk Buyers")
-            .when(is_("promo_responsiveness", "high") & is_("price_sensitivity", "high"), "Promo-Driven Deal Hunters")
-            .when(is_("promo_responsiveness", "high"), "Campaign-Responsive Shoppers")
-            .when(is_("frequency", "high") & is_("avg_basket_size", "high"), "High-Volume Stock-Up Shoppers")
-            .when(is_("monetary", "high") & is_("frequency", "high"), "High-Value Frequent Shoppers")
-            .when(is_("recency", "low") & is_("frequency", "high"), "Active Routine Shoppers")
-            .when(is_("monetary", "low") & is_("frequency", "low"), "Occasional Value Seekers")
-            .when(is_("avg_basket_size", "high"), "Large-Basket Shoppers")
-            .when(is_("price_sensitivity", "high"), "Discount-Sensitive Shoppers")
-            .otherwise(DEFAULT_SEGMENT_NAME))
-
-
-NAMING_FEATURES = ["monetary", "price_sensitivity", "frequency", "promo_responsiveness",
-                   "avg_basket_size", "recency"]
+#: Segment names with the feature levels that each asks for; the first that fits counts.
+SEGMENT_NAMES = [
+    ("Drifting away", {"recency": "high", "frequency": "low"}),
+    ("Coupon-minded big spenders", {"monetary": "high", "promo_responsiveness": "high"}),
+    ("Full-trolley spenders", {"monetary": "high", "avg_basket_size": "high"}),
+    ("Daily top-up shoppers", {"frequency": "high", "avg_basket_size": "low"}),
+    ("Occasional big shops", {"frequency": "low", "avg_basket_size": "high"}),
+    ("Tight budgets", {"monetary": "low", "price_sensitivity": "high"}),
+    ("Full-price buyers", {"price_sensitivity": "low", "promo_responsiveness": "low"}),
+    ("Small but steady", {"monetary": "low", "recency": "low"}),
+    ("Coupon collectors", {"promo_responsiveness": "high"}),
+    ("High spenders", {"monetary": "high"}),
+]
+MAINSTREAM = "Mainstream households"
+NAMING_FEATURES = sorted({feature for _, levels in SEGMENT_NAMES for feature in levels})
 
 
 def segment_naming(profile: DataFrame) -> DataFrame:
-    """Name each segment by the ordered rules over its feature levels.
+    """Name each segment by the first entry of ``SEGMENT_NAMES`` that its feature levels fit.
 
-    Features absent from the profile simply never satisfy a rule.
+    A feature that the profile doesn't have fits nothing.  Returns the name and the levels it rests on.
     """
-    levels = (profile.where(F.col("feature").isin(NAMING_FEATURES))
-              .groupBy(SEG).agg(F.map_from_entries(F.collect_list(
-                  F.struct("feature", "level"))).alias("levels")))
-    all_segments = profile.select(SEG).distinct()
-    named = all_segments.join(levels, SEG, "left")
-    return named.select(SEG, name_rules(lambda f: F.col("levels").getItem(f)).alias("name"),
-                        F.coalesce(F.col("levels"), F.create_map().cast("map<string,string>"))
-                        .alias("levels"))
+    level = F.when(F.col("feature").isin(NAMING_FEATURES), F.struct("feature", "level"))
+    named = profile.groupBy(SEG).agg(F.map_from_entries(F.collect_list(level)).alias("levels"))
+    fitting = [F.when(reduce(and_, [F.col("levels")[f] == v for f, v in levels.items()]), name)
+               for name, levels in SEGMENT_NAMES]
+    return named.select(SEG, F.coalesce(*fitting, F.lit(MAINSTREAM)).alias("name"), "levels")
 
 
 def segment_narrative(profile: DataFrame, sizes: DataFrame, names: DataFrame | None = None,
@@ -167,14 +168,10 @@ def radar_values(features: DataFrame, segments: DataFrame,
                  names: list[str] = RADAR_FEATURES) -> DataFrame:
     """Per segment and feature, segment and population means scaled by
     greatest(segment, population, 1e-9) for a radar chart."""
-    long = long_features(features, names)
-    seg = (long.join(segments.select(HH, SEG), HH)
-           .groupBy(SEG, "pos", "feature").agg(F.avg("value").alias("seg")))
-    pop = long.groupBy("pos").agg(F.avg("value").alias("pop"))
-    m = F.greatest(F.col("seg"), F.col("pop"), F.lit(1e-9))
-    return seg.join(F.broadcast(pop), "pos").select(
-        F.col(SEG).cast("int").alias(SEG), "feature", (F.col("seg") / m).alias("seg_scaled"),
-        (F.col("pop") / m).alias("pop_scaled"))
+    m = F.greatest("segment_mean", "population_mean", F.lit(1e-9))
+    return segment_means(features, segments, names).join(F.broadcast(population_measures(features, names)), "pos").select(
+        F.col(SEG).cast("int").alias(SEG), "feature", (F.col("segment_mean") / m).alias("seg_scaled"),
+        (F.col("population_mean") / m).alias("pop_scaled"))
 
 
 def scatter_feed(coords: DataFrame, segments: DataFrame, names: DataFrame | None = None) -> DataFrame:

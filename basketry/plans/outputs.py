@@ -5,6 +5,9 @@ commit marker ``_committed/run-<id>`` holding the row count, written after
 Spark's own job commit.  Readers take the newest committed run, so a write
 stopped half-way is never seen, and nothing is deleted: an older run stays
 until the owner of the folder expires it.
+
+Tables that belong together are written in one run: a folder ``<base>/run-<id>``
+of such tables, seen by readers once ``<base>/_committed/run-<id>`` exists.
 """
 
 from __future__ import annotations
@@ -45,10 +48,14 @@ def _read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def committed_runs(spark: SparkSession, base: str, name: str) -> list[str]:
     """The committed writes of a table, oldest first."""
-    fs, p = _fs(spark, f"{base}/{name}/_committed")
-    return sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    return _names(spark, f"{base}/{name}/_committed")
 
 
 def latest_committed(spark: SparkSession, base: str, name: str) -> tuple[str, int] | None:
@@ -82,3 +89,28 @@ def read_all_committed(spark: SparkSession, base: str, name: str) -> DataFrame |
     """The rows of all committed writes of a table that is written in parts."""
     runs = committed_runs(spark, base, name)
     return spark.read.parquet(*[f"{base}/{name}/{run}" for run in runs]) if runs else None
+
+
+def open_run(spark: SparkSession, base: str, fresh: bool = False) -> tuple[str, bool]:
+    """The folder of the newest run below ``base`` and whether it is committed.
+
+    A new run is started where there is none, or if ``fresh``; a run that was stopped
+    is returned as it is, for its missing tables to be added.
+    """
+    runs = [] if fresh else [name for name in _names(spark, base) if name.startswith("run-")]
+    run = runs[-1] if runs else f"run-{new_run_id()}"
+    fs, p = _fs(spark, f"{base}/{run}")
+    fs.mkdirs(p)
+    return f"{base}/{run}", run in _names(spark, f"{base}/_committed")
+
+
+def commit_run(spark: SparkSession, run: str) -> None:
+    """Show the tables of a run to readers, all at once."""
+    base, _, name = run.rpartition("/")
+    write_text(spark, f"{base}/_committed/{name}", "")
+
+
+def read_latest_run(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """A table of the newest committed run, or None before the first."""
+    runs = _names(spark, f"{base}/_committed")
+    return read_committed(spark, f"{base}/{runs[-1]}", name) if runs else None

@@ -1,14 +1,14 @@
 """Jobs that write tables: source ingest, the full refresh chain, upserts.
 
 Every table is written through :mod:`basketry.plans.outputs`, so a table is
-visible only once complete, a stopped run resumes at the stage it had not
-finished, and no job deletes anything it did not make in the same run.
+visible only once complete, and no job deletes anything it did not make in the same run.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ from basketry.operators import cards
 from basketry.operators import demographics as demo
 from basketry.operators import household as hh
 from basketry.operators import personalize as per
-from basketry.operators import profiles as pr
 from basketry.plans import features as feat
 from basketry.plans import outputs
 from basketry.plans import segmentation as seg
@@ -81,81 +80,65 @@ def load_deliveries(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- full refresh
 
-STAGE_TABLES = ["household_features_raw", "household_features", "household_segments",
-                "segment_profiles", "segment_recommendations", "uplift_report", "segment_cards"]
-
-
 def full_refresh(spark: SparkSession, data_dir: str, out_dir: str, force: bool = False) -> DataFrame:
-    """Run the batch chain from sources to cards, one committed table per output.
-
-    Stages run in order and read their inputs from the committed outputs of
-    earlier stages.  A stage whose outputs are all committed is skipped unless
-    ``force``; so rerunning writes nothing and returns the same counts, and a
-    stopped run redoes only the unfinished stage and those after it.
+    """Run the batch chain from sources to cards, one table per output.
+
+    All tables of a run become visible together, when the last is written; read them with
+    :func:`basketry.plans.outputs.read_latest_run`.  Stages run in order and read what
+    earlier stages of the same run have written.  A run that was stopped is finished by the next call,
+    which redoes only the stage that was under way and those after it.  A finished run is
+    reused as it is, unless ``force`` asks for a new one.  Two refreshes of one folder
+    must not run at the same time.
     """
     check_sources(spark, data_dir, count_rows=False)
+    run, finished = outputs.open_run(spark, out_dir, fresh=force)
     report: dict[str, tuple[int, bool]] = {}
 
-    def stage(tables: list[str], build) -> None:
-        found = {t: outputs.latest_committed(spark, out_dir, t) for t in tables}
-        if not force and all(found.values()):
-            for t in tables:
-                report[t] = (found[t][1], True)
-            return
-        frames = build()
+    def stage(build: Callable[[], dict[str, DataFrame]], *tables: str) -> None:
+        found = {t: outputs.latest_committed(spark, run, t) for t in tables}
+        frames = {} if all(found.values()) else build()
         for t in tables:
-            _, rows = outputs.write_committed(frames[t], out_dir, t)
-            report[t] = (rows, False)
+            report[t] = (outputs.write_committed(frames[t], run, t)[1], False) if frames else (found[t][1], True)
 
-    def read(t: str) -> DataFrame:
-        return outputs.read_committed(spark, out_dir, t)
+    def source(name: str) -> DataFrame:
+        return read_table(spark, data_dir, name)
 
-    txn = read_table(spark, data_dir, "transaction_data")
-    stage(["household_features_raw"],
-          lambda: {"household_features_raw": hh.household_etl(txn).orderBy(HH)})
-    stage(["household_features"], lambda: {"household_features": feat.household_features(spark, data_dir)})
+    def read(t: str) -> DataFrame:
+        return outputs.read_committed(spark, run, t)
 
-    def segmentation():
+    def segmentation() -> dict[str, DataFrame]:
         features = read("household_features")
-        run = seg.segment_households(features)
-        segments = checkpointed(run.segments)
+        found = seg.segment_households(features)
+        segments = checkpointed(found.segments)
         return {"household_segments": segments,
-                "segment_profiles": seg.segment_profiles(features, segments, seg.run_metadata(run))}
-    stage(["household_segments", "segment_profiles"], segmentation)
-
-    def names() -> DataFrame:
-        return seg.segment_names(read("segment_profiles"))
-
-    def recommendations():
-        recs = per.product_recommendations(txn, read_table(spark, data_dir, "product"),
-                                           read("household_segments"), names())
-        return {"segment_recommendations": per.recommendation_report(recs)}
-    stage(["segment_recommendations"], recommendations)
-
-    def uplift():
-        spend = per.campaign_window_spend(txn, read_table(spark, data_dir, "campaign_table"),
-                                          read_table(spark, data_dir, "campaign_desc"))
-        return {"uplift_report": per.uplift_report(per.campaign_uplift(spend, read("household_segments")),
-                                                   names())}
-    stage(["uplift_report"], uplift)
-
-    def card_stage():
+                "segment_profiles": seg.segment_profiles(features, segments, seg.run_metadata(found))}
+
+    def recommendations() -> dict[str, DataFrame]:
+        return {"segment_recommendations": per.product_recommendations(
+            source("transaction_data"), source("product"), read("household_segments"),
+            seg.segment_names(read("segment_profiles")))}
+
+    def uplift() -> dict[str, DataFrame]:
+        spend = per.campaign_window_spend(source("transaction_data"), source("campaign_table"), source("campaign_desc"))
+        return {"campaign_uplift": per.campaign_uplift(spend, read("household_segments"))}
+
+    def card_texts() -> dict[str, DataFrame]:
         segments = read("household_segments")
-        features = read("household_features")
-        profiles = read("segment_profiles")
-        sizes = pr.segment_sizes(segments)
-        narratives = profiles.select(F.col("id").alias("segment_id"), F.col("name").alias("segment_name"),
-                                     "narrative")
-        recs = per.product_recommendations(txn, read_table(spark, data_dir, "product"), segments, names())
-        spend = per.campaign_window_spend(txn, read_table(spark, data_dir, "campaign_table"),
-                                          read_table(spark, data_dir, "campaign_desc"))
-        up = per.campaign_uplift(spend, segments)
-        return {"segment_cards": cards.segment_cards(
-            sizes, narratives, cards.card_feature_bullets(features, segments),
-            cards.card_recommendation_lines(recs, sizes), cards.card_uplift_lines(up, sizes))}
-    stage(["segment_cards"], card_stage)
-
-    return spark.createDataFrame([(t, report[t][0], report[t][1]) for t in STAGE_TABLES],
+        narratives = read("segment_profiles").select(F.col("id").alias("segment_id"),
+                                                     F.col("name").alias("segment_name"), "narrative")
+        return {"segment_cards": cards.cards_of(read("household_features"), segments, narratives,
+                                                read("segment_recommendations"), read("campaign_uplift"))}
+
+    stage(lambda: {"household_features_raw": hh.household_etl(source("transaction_data")).orderBy(HH)},
+          "household_features_raw")
+    stage(lambda: {"household_features": feat.household_features(spark, data_dir)}, "household_features")
+    stage(segmentation, "household_segments", "segment_profiles")
+    stage(recommendations, "segment_recommendations")
+    stage(uplift, "campaign_uplift")
+    stage(card_texts, "segment_cards")
+    if not finished:
+        outputs.commit_run(spark, run)
+    return spark.createDataFrame([(t, *found) for t, found in report.items()],
                                  "table_name string, rows bigint, skipped boolean")
 
 
