@@ -1,25 +1,21 @@
 """Standardisation, k-means, Gaussian mixtures, silhouettes, resampling and PCA.
 
-Feature tables are ``(household_key, <numeric columns>)``.  Model fits use
-``pyspark.ml`` on a cached vector column; everything measured about a labelling
-(inertia, silhouette, agreement) is computed with DataFrame aggregations whose
-driver-side results are bounded by the number of clusters and features.
+Feature tables are ``(household_key, <numeric columns>)``.  What the driver gets
+is bounded by the number of clusters and features.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import GaussianMixture
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.household import HH
-from basketry.operators.kmeans import (FIT_PARTITIONS, Fit, feature_products, fit_table, labels_of, run_fits,
+from basketry.operators.kmeans import (Fit, FitTable, feature_products, fit_table, labels_of, run_fits,
                                        silhouettes)
+from basketry.operators.mixture import fit_mixture, mixture_labels
 from basketry.operators.profiles import adjusted_rand_index
 
 SEED = 42
@@ -28,7 +24,6 @@ GMM_STARTS = 5
 K_RANGE = (4, 5, 6, 7, 8)
 BOOTSTRAP_RUNS = 10
 BOOTSTRAP_FRACTION = 0.8
-MAX_PARALLEL_FITS = 8
 
 
 # --------------------------------------------------------------------------- scaling
@@ -71,10 +66,6 @@ def standardized_long(features: DataFrame, names: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- k-means
 
-def _vectors(z: DataFrame, names: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=names, outputCol="features").transform(z).select(HH, *names, "features")
-
-
 def _xarr(names: list[str]) -> F.Column:
     return F.array(*[F.col(n).cast("double") for n in names])
 
@@ -229,7 +220,7 @@ class KSweep:
     silhouette selects k, the smallest k on ties.
     """
 
-    table: DataFrame
+    table: FitTable
     rows: list[tuple]
     best: Fit | None
 
@@ -241,7 +232,7 @@ class KSweep:
     def labels(self) -> DataFrame:
         """(household_key, segment_id) of the selected fit."""
         if self.best is None:
-            return self.table.select(HH, F.lit(None).cast("int").alias("segment_id"))
+            return self.table.rows.select(HH, F.lit(None).cast("int").alias("segment_id"))
         return labels_of(self.table, {"segment_id": self.best}).drop("samples")
 
 
@@ -256,22 +247,10 @@ def kmeans_k_sweep(z: DataFrame, names: list[str], k_values=K_RANGE, seed: int =
                           for f, s in zip(fits, scores)], best)
 
 
-def gmm_labels(z: DataFrame, names: list[str], k: int, seed: int = SEED,
-               starts: int = GMM_STARTS) -> tuple[DataFrame, float]:
-    """Labels of the best of ``starts`` seeded Gaussian-mixture fits (highest
-    log-likelihood) and that log-likelihood."""
-    vec = _vectors(z, names).repartition(FIT_PARTITIONS, HH).sortWithinPartitions(HH).cache()
-
-    def fit(s):
-        model = GaussianMixture(k=k, seed=s, featuresCol="features", predictionCol="label",
-                                probabilityCol="prob").fit(vec)
-        return model.summary.logLikelihood, s, model
-
-    with ThreadPoolExecutor(max_workers=min(MAX_PARALLEL_FITS, starts)) as pool:
-        fits = list(pool.map(fit, [seed + i for i in range(starts)]))
-    ll, _, model = max(fits, key=lambda t: (t[0], -t[1]))
-    labels = model.transform(vec).select(HH, F.col("label").cast("int").alias("gmm_label"))
-    return labels, float(ll)
+def gmm_labels(table: FitTable, k: int, seed: int = SEED, starts: int = GMM_STARTS) -> tuple[DataFrame, float] | None:
+    """Labels ``gmm_label`` of the best of ``starts`` seeded Gaussian mixtures and its log-likelihood."""
+    fit = fit_mixture(table, k, seed, starts)
+    return (mixture_labels(table, fit, "gmm_label"), fit.log_likelihood) if fit else None
 
 
 # --------------------------------------------------------------------------- resampling

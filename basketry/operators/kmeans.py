@@ -1,30 +1,43 @@
 """Many k-means fits at once over one table of household vectors.
 
-Every round is one Spark job for all fits that haven't settled: tasks return
-counts and sums per cluster, and only the means are kept on the driver.  Rows
-are dealt to a fixed number of partitions by household key and sorted there,
-and sums are added in partition order, so equal input gives equal segments.
+Fits settle on a bounded sample first.  Then every round is one Spark job for all fits
+that still move: tasks stream their rows and return counts and sums per cluster, and
+only the means are kept on the driver.  Partial sums are rounded to a common step, so
+adding them is exact and equal input gives equal segments in whatever order tasks end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.household import HH
 from basketry.session import checkpointed
 
-FIT_PARTITIONS = 16
+TASK_ROWS = 20_000
 START_ROWS = 5000
 MOST_ROUNDS = 1000
-STATS = ("fit int, part int, counts array<bigint>, sums array<double>, squares array<double>, "
-         "first array<bigint>, inertia double, far double, far_x array<double>")
+#: Up to so many tasks return their sums to the driver; those of more are added up by Spark first.
+DIRECT_TASKS = 64
+
+
+@dataclass(frozen=True)
+class FitTable:
+    """Written household vectors: (household_key, x, samples).
+
+    Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is what partial
+    sums are rounded to.  Bit r of ``samples`` is set if a row is in the r-th resample.
+    """
+
+    rows: DataFrame
+    n: int
+    tasks: int
+    step: float
 
 
 @dataclass
@@ -35,26 +48,16 @@ class Fit:
     start: int
     sample: int | None
     centers: np.ndarray
-    counts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    counts: np.ndarray = field(default_factory=lambda: np.zeros(0))
     squares: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    first: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     inertia: float = float("inf")
+    numbers: np.ndarray | None = None
 
-    @property
-    def numbers(self) -> np.ndarray:
-        """Segment number of each cluster: by smallest household key, empty clusters last."""
-        order = np.lexsort((np.arange(self.k), self.first, self.counts == 0))
-        numbers = np.empty(self.k, np.int32)
-        numbers[order] = np.arange(self.k)
-        return numbers
 
+def fit_table(z: DataFrame, names: list[str], samples: list[DataFrame] = (), task_rows: int = TASK_ROWS) -> FitTable:
+    """The standardised features, laid out for the fits.
 
-def fit_table(z: DataFrame, names: list[str], samples: list[DataFrame] = (),
-              partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """(household_key, x, samples) of the standardised features, laid out for the fits and written.
-
-    ``samples`` of a row has bit r set if it is in the r-th of the given resamples.  Features
-    are rounded to nine places, below which the order of earlier sums would show.
+    Features are rounded to nine places, below which the order of earlier sums would show.
     """
     rows = z.select(HH, F.array(*[F.round(F.col(n).cast("double"), 9) for n in names]).alias("x"))
     bits = None
@@ -65,21 +68,73 @@ def fit_table(z: DataFrame, names: list[str], samples: list[DataFrame] = (),
         rows = rows.withColumn("samples", F.lit(0).cast("long"))
     else:
         rows = rows.join(bits.groupBy(HH).agg(F.bit_or("bit").alias("samples")), HH, "left").fillna(0, "samples")
-    return checkpointed(rows.repartition(partitions, HH).sortWithinPartitions(HH))
+    square = F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)
+    n, squares = rows.agg(F.count("*"), F.coalesce(F.sum(square), F.lit(0.0))).first()
+    tasks = -(-n // task_rows) or 1
+    # sums of features, products and distances stay well below this, where doubles hold all multiples of the step
+    most = 32 * (n + squares) + 1
+    return FitTable(checkpointed(rows.repartition(tasks, HH).sortWithinPartitions(HH)), n, tasks,
+                    2.0 ** (np.ceil(np.log2(most)) - 52))
 
 
-def _vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, features and resample bits of a batch."""
     x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
     return batch.column(HH).to_numpy(), x, batch.column("samples").to_numpy()
 
 
+def summed(table: FitTable,
+           measure: Callable[[np.ndarray, np.ndarray], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    """The sums over all rows of what ``measure(x, samples)`` returns per number, added up exactly."""
+    schema, step = "number int, total array<double>", table.step
+
+    def as_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()),
+             pa.array([np.rint(t / step) * step for t in totals.values()], pa.list_(pa.float64()))],
+            ["number", "total"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            if batch.num_rows:
+                _, x, samples = vectors(batch)
+                for number, values in measure(x, samples).items():
+                    totals[number] = totals.get(number, 0) + values
+        yield as_batch(totals)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, values in zip(batch.column("number").to_pylist(), batch.column("total"), strict=True):
+                totals[number] = totals.get(number, 0) + values.values.to_numpy()
+        yield as_batch(totals)
+
+    parts = table.rows.mapInArrow(run, schema)
+    if table.tasks > DIRECT_TASKS:
+        parts = parts.repartition("number").mapInArrow(add, schema)
+    found: dict[int, np.ndarray] = {}
+    for number, total in parts.collect():
+        found[number] = found.get(number, 0) + np.array(total)
+    return found
+
+
 def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances of all rows to all centers."""
     return np.maximum((x * x).sum(axis=1)[:, None] - 2 * x @ centers.T + (centers * centers).sum(axis=1), 0)
 
 
-def _starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """k rows of the sample, each drawn with a chance that grows with its distance to those before."""
+def drawn_rows(table: FitTable, seed: int, most: int = START_ROWS) -> np.ndarray:
+    """Up to ``most`` households' vectors, those first by a hash of their key."""
+    drawn = table.rows.orderBy(F.xxhash64(F.lit(seed), HH), HH).limit(most).select("x").toPandas()["x"]
+    return np.array(drawn.to_list(), float)
+
+
+def starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Means of k clusters that have settled on the sample.
+
+    They start from rows of it, each drawn with a chance that grows with its distance to those before.
+    """
     rng = np.random.default_rng(seed)
     chosen = [int(rng.integers(len(sample)))]
     nearest = _distances(sample, sample[chosen])[:, 0]
@@ -87,79 +142,87 @@ def _starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
         total = nearest.sum()
         chosen.append(int(rng.choice(len(sample), p=nearest / total)) if total > 0 else chosen[-1])
         nearest = np.minimum(nearest, _distances(sample, sample[chosen[-1:]])[:, 0])
-    return sample[chosen]
+    centers = sample[chosen]
+    for _ in range(MOST_ROUNDS):
+        distances = _distances(sample, centers)
+        inside = (distances.argmin(axis=1) == np.arange(k)[:, None]).astype(float)
+        counts = inside.sum(axis=1)
+        means = _means(counts, inside @ sample, centers)
+        empty = np.flatnonzero(counts == 0)
+        farthest = np.argsort(-distances.min(axis=1), kind="stable")[:len(empty)]
+        farthest = farthest[distances.min(axis=1)[farthest] > 1e-12]
+        means[empty[:len(farthest)]] = sample[farthest]
+        if np.array_equal(means, centers):
+            break
+        centers = means
+    return centers
+
+
+def _means(counts: np.ndarray, sums: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; an empty one stays where it was."""
+    return np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], before)
+
 
+def _measure(fits: list[Fit]) -> Callable[[np.ndarray, np.ndarray], dict[int, np.ndarray]]:
+    """Counts, sums and squared lengths of each cluster and the inertia, in one array per fit."""
+    known = [(f.sample, f.centers) for f in fits]
 
-def _round(table: DataFrame, fits: list[Fit]) -> list[list]:
-    """Cluster statistics of each fit, one entry per partition that has rows of it, in order."""
-    shared = table.sparkSession.sparkContext.broadcast([(f.sample, f.centers) for f in fits])
+    def measure(x: np.ndarray, samples: np.ndarray) -> dict[int, np.ndarray]:
+        found = {}
+        for number, (sample, centers) in enumerate(known):
+            rows = x if sample is None else x[samples >> sample & 1 == 1]
+            distances = _distances(rows, centers)
+            inside = (distances.argmin(axis=1) == np.arange(len(centers))[:, None]).astype(float)
+            found[number] = np.concatenate([inside.sum(axis=1), (inside @ rows).ravel(),
+                                            inside @ (rows * rows).sum(axis=1), [distances.min(axis=1).sum()]])
+        return found
 
+    return measure
+
+
+def _farthest(table: FitTable, fit: Fit, most: int) -> np.ndarray:
+    """The ``most`` rows of a fit that lie farthest from their nearest mean."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [_vectors(b) for b in batches if b.num_rows]
-        rows = []
-        for number, (sample, centers) in enumerate(shared.value) if parts else ():
-            k = len(centers)
-            counts, sums, squares = np.zeros(k, np.int64), np.zeros(centers.shape), np.zeros(k)
-            first, inertia, far, far_x = np.full(k, np.iinfo(np.int64).max), 0.0, -1.0, centers[0]
-            for keys, x, samples in parts:
-                if sample is not None:
-                    inside = samples >> sample & 1 == 1
-                    keys, x = keys[inside], x[inside]
-                if not len(x):
-                    continue
-                distances = _distances(x, centers)
-                label = distances.argmin(axis=1)
-                own = distances[np.arange(len(x)), label]
-                counts += np.bincount(label, minlength=k)
-                sums += (label == np.arange(k)[:, None]).astype(float) @ x
-                squares += np.bincount(label, weights=(x * x).sum(axis=1), minlength=k)
-                np.minimum.at(first, label, keys)
-                inertia += own.sum()
-                if own.max() > far:
-                    far, far_x = own.max(), x[own.argmax()]
-            rows.append((number, TaskContext.get().partitionId(), counts, sums.ravel(), squares, first,
-                         inertia, far, far_x))
-        if rows:
-            names = [f.split()[0] for f in STATS.split(", ")]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.float64()), pa.list_(pa.float64()),
-                     pa.list_(pa.int64()), pa.float64(), pa.float64(), pa.list_(pa.float64())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(c), t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
-
-    found: list[list] = [[] for _ in fits]
-    for row in sorted(table.mapInArrow(run, STATS).collect(), key=lambda r: (r["fit"], r["part"])):
-        found[row["fit"]].append(row)
-    return found
+        for batch in batches:
+            keys, x, samples = vectors(batch)
+            away = _distances(x, fit.centers).min(axis=1) if len(x) else np.zeros(0)
+            wanted = away > 1e-12
+            if fit.sample is not None:
+                wanted &= samples >> fit.sample & 1 == 1
+            rows = np.flatnonzero(wanted)
+            rows = rows[np.lexsort((keys[rows], -away[rows]))[:most]]
+            yield pa.RecordBatch.from_arrays([pa.array(keys[rows], pa.int64()), pa.array(away[rows], pa.float64()),
+                                              pa.array(list(x[rows]), pa.list_(pa.float64()))], ["key", "away", "x"])
 
+    found = table.rows.mapInArrow(run, "key bigint, away double, x array<double>")
+    return np.array([r["x"] for r in found.orderBy(F.desc("away"), "key").limit(most).collect()])
 
-def run_fits(table: DataFrame, wanted: list[tuple[int, int | None]], seed: int, starts: int) -> list[Fit]:
+
+def run_fits(table: FitTable, wanted: list[tuple[int, int | None]], seed: int, starts: int) -> list[Fit]:
     """The best of ``starts`` fits for each (k, resample) of ``wanted``, by inertia, then by start.
 
-    Starting centers are drawn from at most ``START_ROWS`` households, those first by
-    a hash of their key.  A fit has settled when every household is with its nearest mean
-    and no cluster is empty while households differ from their mean; an empty cluster
-    moves to the household farthest from its own mean.
+    A fit has settled when every household is with its nearest mean and no cluster is
+    empty while households differ from their mean; an empty cluster moves to the
+    household farthest from its own mean.  Clusters are numbered by their smallest household key.
     """
-    drawn = table.orderBy(F.xxhash64(F.lit(seed), HH), HH).limit(START_ROWS).select("x").toPandas()["x"]
-    if not len(drawn):
+    if not table.n:
         return []
-    rows = np.array(drawn.to_list(), float)
-    fits = [Fit(k, start, sample, _starting_centers(rows, k, seed + start))
-            for k, sample in wanted for start in range(starts)]
+    drawn = drawn_rows(table, seed)
+    begun = {(k, start): starting_centers(drawn, k, seed + start)
+             for k in {k for k, _ in wanted} for start in range(starts)}
+    fits = [Fit(k, start, sample, begun[k, start]) for k, sample in wanted for start in range(starts)]
     open_ = fits
     for _ in range(MOST_ROUNDS):
-        moving = []
-        for fit, parts in zip(open_, _round(table, open_), strict=True):
-            fit.counts = sum(np.array(p["counts"]) for p in parts)
-            fit.squares = sum(np.array(p["squares"]) for p in parts)
-            fit.first = np.min([p["first"] for p in parts], axis=0)
-            fit.inertia = float(sum(p["inertia"] for p in parts))
-            sums = sum(np.array(p["sums"]) for p in parts).reshape(fit.centers.shape)
-            filled = fit.counts > 0
-            means = np.where(filled[:, None], sums / np.maximum(fit.counts, 1)[:, None], fit.centers)
-            far = sorted((p for p in parts if p["far"] > 1e-12), key=lambda p: -p["far"])
-            for cluster, part in zip(np.flatnonzero(~filled), far):
-                means[cluster] = part["far_x"]
+        moving, totals = [], summed(table, _measure(open_))
+        for number, fit in enumerate(open_):
+            d = fit.centers.shape[1]
+            fit.counts, sums, fit.squares, inertia = np.split(totals[number], np.cumsum([fit.k, fit.k * d, fit.k]))
+            fit.inertia = float(inertia[0])
+            means = _means(fit.counts, sums.reshape(fit.k, d), fit.centers)
+            empty = np.flatnonzero(fit.counts == 0)
+            far = _farthest(table, fit, len(empty)) if len(empty) else []
+            for cluster, row in zip(empty, far):
+                means[cluster] = row
             if not np.array_equal(means, fit.centers):
                 fit.centers = means
                 moving.append(fit)
@@ -168,7 +231,31 @@ def run_fits(table: DataFrame, wanted: list[tuple[int, int | None]], seed: int,
             break
     else:
         raise RuntimeError(f"{len(open_)} k-means fits still move after {MOST_ROUNDS} rounds")
-    return [min((f for f in fits if (f.k, f.sample) == w), key=lambda f: (f.inertia, f.start)) for w in wanted]
+    best = [min((f for f in fits if (f.k, f.sample) == w), key=lambda f: (float(f"{f.inertia:.9e}"), f.start))
+            for w in wanted]
+    _number(table, best)
+    return best
+
+
+def _number(table: FitTable, fits: list[Fit]) -> None:
+    """Number the clusters of each fit by their smallest household key, empty ones last."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, x, samples = vectors(batch)
+            rows = []
+            for number, fit in enumerate(fits) if len(x) else ():
+                label = _distances(x, fit.centers).argmin(axis=1)
+                inside = np.ones(len(x), bool) if fit.sample is None else samples >> fit.sample & 1 == 1
+                rows += [(number, c, int(keys[inside & (label == c)].min())) for c in np.unique(label[inside])]
+            columns = list(zip(*rows, strict=True)) or [[], [], []]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["fit", "cluster", "key"])
+
+    first = table.rows.mapInArrow(run, "fit bigint, cluster bigint, key bigint")
+    found = {(fit, cluster): key for fit, cluster, key in first.groupBy("fit", "cluster").agg(F.min("key")).collect()}
+    for number, fit in enumerate(fits):
+        order = sorted(range(fit.k), key=lambda c: ((number, c) not in found, found.get((number, c), 0), c))
+        fit.numbers = np.empty(fit.k, np.int32)
+        fit.numbers[order] = np.arange(fit.k)
 
 
 def feature_products(z: DataFrame, names: list[str]) -> np.ndarray:
@@ -184,52 +271,45 @@ def feature_products(z: DataFrame, names: list[str]) -> np.ndarray:
     return sum((np.array(r["total"]) for r in rows), np.zeros(len(names) ** 2)).reshape(len(names), -1)
 
 
-def labels_of(table: DataFrame, fits: dict[str, Fit]) -> DataFrame:
+def labels_of(table: FitTable, fits: dict[str, Fit]) -> DataFrame:
     """Per household the segment number each fit gives it, in columns named by ``fits``."""
-    shared = table.sparkSession.sparkContext.broadcast([(f.centers, f.numbers) for f in fits.values()])
+    known = [(f.centers, f.numbers) for f in fits.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, x, _ = _vectors(batch)
+            _, x, _ = vectors(batch)
             labels = [pa.array(numbers[_distances(x, centers).argmin(axis=1)] if len(x) else [], pa.int32())
-                      for centers, numbers in shared.value]
+                      for centers, numbers in known]
             yield pa.RecordBatch.from_arrays([batch.column(HH), batch.column("samples"), *labels],
                                              [HH, "samples", *fits])
 
     kinds = ", ".join(f"{name} int" for name in fits)
-    return table.mapInArrow(run, f"{HH} {table.schema[HH].dataType.simpleString()}, samples bigint, {kinds}")
+    return table.rows.mapInArrow(run, f"{HH} {table.rows.schema[HH].dataType.simpleString()}, samples bigint, {kinds}")
 
 
-def silhouettes(table: DataFrame, fits: list[Fit]) -> list[float | None]:
+def silhouettes(table: FitTable, fits: list[Fit]) -> list[float]:
     """Mean silhouette of each fit with squared Euclidean distance, exactly.
 
     The mean squared distance from a household to a cluster follows from the cluster's
     size, mean and mean squared length.  A household alone in its cluster scores 0.
     """
-    shared = table.sparkSession.sparkContext.broadcast([(f.centers, f.counts, f.squares) for f in fits])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, x, _ = _vectors(batch)
-            sums = []
-            for centers, counts, squares in shared.value if len(x) else ():
-                label = _distances(x, centers).argmin(axis=1)
-                used = counts > 0
-                spread = squares / np.maximum(counts, 1) - (centers * centers).sum(axis=1)
-                mean = np.where(used, _distances(x, centers) + spread, np.inf)
-                row = np.arange(len(x))
-                n = counts[label]
-                own = mean[row, label] * n / np.maximum(n - 1, 1)
-                mean[row, label] = np.inf
-                other = mean.min(axis=1)
-                largest = np.maximum(own, other)
-                counted = (n > 1) & np.isfinite(other) & (largest > 0)
-                sums.append(float(np.where(counted, (other - own) / np.where(counted, largest, 1), 0).sum()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(sums)), pa.int32()), pa.array(sums, pa.float64()),
-                 pa.array([len(x)] * len(sums), pa.int64())], ["fit", "total", "n"])
-
-    rows = table.mapInArrow(run, "fit int, total double, n bigint").groupBy("fit").agg(
-        F.sum("total") / F.sum("n")).collect()
-    found = dict(map(tuple, rows))
-    return [found.get(k) for k in range(len(fits))]
+    known = [(f.centers, f.counts, f.squares) for f in fits]
+
+    def measure(x: np.ndarray, _: np.ndarray) -> dict[int, np.ndarray]:
+        found = {}
+        for number, (centers, counts, squares) in enumerate(known):
+            distances = _distances(x, centers)
+            label, row = distances.argmin(axis=1), np.arange(len(x))
+            spread = squares / np.maximum(counts, 1) - (centers * centers).sum(axis=1)
+            mean = np.where(counts > 0, distances + spread, np.inf)
+            n = counts[label]
+            own = mean[row, label] * n / np.maximum(n - 1, 1)
+            mean[row, label] = np.inf
+            other = mean.min(axis=1)
+            largest = np.maximum(own, other)
+            counted = (n > 1) & np.isfinite(other) & (largest > 0)
+            found[number] = np.where(counted, (other - own) / np.where(counted, largest, 1), 0).sum(keepdims=True)
+        return found
+
+    totals = summed(table, measure)
+    return [float(totals[number][0]) / table.n for number in range(len(fits))]

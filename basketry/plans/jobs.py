@@ -205,15 +205,13 @@ def bootstrap_stability_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmm_cross_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of a Gaussian mixture (best of five starts) with the chosen k-means fit."""
-    z = _basic_z(spark, data_dir)
-    sweep = cl.kmeans_k_sweep(z, hh.ETL_MEASURES)
-    best = sweep.selected_k
-    labels, ll = cl.gmm_labels(z, hh.ETL_MEASURES, best)
-    both = labels.join(sweep.labels, HH)
-    per_row = adjusted_rand_index(both, "segment_id", "gmm_label").first()
-    ari = per_row["ari"]
-    return spark.createDataFrame([(best, per_row["n_households"], ll, ari)],
-                                 "k int, n_households bigint, log_likelihood double, ari_vs_kmeans double")
+    sweep = cl.kmeans_k_sweep(_basic_z(spark, data_dir), hh.ETL_MEASURES)
+    rows = []
+    if sweep.best:
+        labels, likelihood = cl.gmm_labels(sweep.table, sweep.best.k)
+        n, ari = adjusted_rand_index(labels.join(sweep.labels, HH), "segment_id", "gmm_label").first()
+        rows = [(sweep.best.k, n, likelihood, ari)]
+    return spark.createDataFrame(rows, "k int, n_households bigint, log_likelihood double, ari_vs_kmeans double")
 
 
 def pca_coordinates_job(spark: SparkSession, data_dir: str) -> DataFrame:

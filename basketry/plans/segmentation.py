@@ -51,8 +51,8 @@ def segment_households(features: DataFrame, k_values=cl.K_RANGE, seed: int = cl.
     sweep = cl.kmeans_k_sweep(z, names, k_values, seed, samples=cl.bootstrap_samples(z, bootstrap_runs, seed))
     labels = sweep.labels
     gmm_ari = None
-    if gmm_check:
-        gmm, _ = cl.gmm_labels(z, names, sweep.selected_k, seed)
+    if gmm_check and sweep.best:
+        gmm, _ = cl.gmm_labels(sweep.table, sweep.best.k, seed)
         gmm_ari = pr.adjusted_rand_index(gmm.join(labels, HH), "segment_id", "gmm_label").first()["ari"]
     boot = cl.bootstrap_stability(sweep, bootstrap_runs, seed)
     coords = cl.pca_coordinates(z, names)

@@ -9,6 +9,7 @@ import pytest
 
 from basketry.operators import clustering as cl
 from basketry.operators import household as hh
+from basketry.operators import kmeans as km
 from basketry.plans import jobs, refresh
 
 
@@ -47,6 +48,39 @@ def test_fewer_distinct_households_than_segments(spark):
     assert cl.kmeans_fit(same.limit(0), ["a"], 4) is None
 
 
+@pytest.mark.parametrize("task_rows", [4, 50])
+def test_many_small_tasks_give_the_same_fits(features, task_rows):
+    names = ["a", "b", "c"]
+    tables = [km.fit_table(features, names, cl.bootstrap_samples(features, 2)),
+              km.fit_table(features.repartition(5), names, cl.bootstrap_samples(features, 2), task_rows)]
+    wanted = [(3, None), (5, None), (5, 1)]
+    one, other = ([(f.start, f.centers.tolist(), f.numbers.tolist()) for f in km.run_fits(t, wanted, 42, 4)]
+                  for t in tables)
+    assert [f[2] for f in one] == [f[2] for f in other]
+    assert all(np.allclose(a[1], b[1], atol=1e-12) for a, b in zip(one, other))
+
+
+def test_fits_go_on_after_the_sample(features, monkeypatch):
+    monkeypatch.setattr(km, "drawn_rows", lambda table, seed: np.array([[0.0, 0, 0], [0.1, 0, 0], [9, 9, 9]]))
+    fit, = km.run_fits(km.fit_table(features, ["a", "b", "c"]), [(3, None)], 1, 2)
+    x = features.toPandas().set_index("household_key")
+    label = ((x.to_numpy()[:, None] - fit.centers) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(fit.centers, [x[label == c].mean() for c in range(3)])
+    assert fit.inertia == pytest.approx(((x.to_numpy() - fit.centers[label]) ** 2).sum())
+
+
+def test_mixture_finds_the_groups_and_repeats_itself(features):
+    names = ["a", "b", "c"]
+    runs = []
+    for rows in (features, features.orderBy("c").repartition(6)):
+        labels, likelihood = cl.gmm_labels(km.fit_table(rows, names), 3, starts=3)
+        runs.append((labels.toPandas().set_index("household_key")["gmm_label"].sort_index(), likelihood))
+    assert runs[0][0].equals(runs[1][0]) and runs[0][1] == runs[1][1]
+    found = runs[0][0]
+    assert all(found[found.index % 3 == g].value_counts(normalize=True).iloc[0] > 0.95 for g in range(3))
+    assert cl.gmm_labels(km.fit_table(features.limit(0), names), 3) is None
+
+
 def test_similar_folders_have_outputs_of_their_own():
     paths = ["/data/shop-a", "/data/shop_a", "/data/shop/a", "/other/shop-a", "x" * 90 + "/d", "y" * 90 + "/d"]
     assert len({refresh.output_name(p) for p in paths}) == len(paths)
