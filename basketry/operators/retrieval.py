@@ -17,6 +17,8 @@ from basketry.session import checkpointed
 
 TERM_PATTERN = "[a-z0-9]+"
 TOP_CARDS = 3
+#: Sums of weights may differ by less when they are added in another order.
+ROUNDING = 1e-9
 
 
 def numbered(texts: DataFrame, text_col: str) -> DataFrame:
@@ -63,26 +65,55 @@ def card_text_vectors(answers: DataFrame) -> DataFrame:
     return card_vectors(cards)[0].join(cards, "id").select("card", "term", "weight")
 
 
+def promising_terms(sought: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """Which terms of a question can lead to its ``k`` best cards.
+
+    A term adds at most its weight times its largest weight in a card, and ``k`` cards reach at
+    least what one term adds to the ``k``-th of its cards.  Terms that together stay below that are
+    not ``leading``: a card that shares only those can't be among the best.
+
+    Returns (id, term, weight) with ``leading``, ``floor`` (the score that ``k`` cards reach) and
+    ``rest`` (what the terms that don't lead add at most).
+    """
+    best = Window.partitionBy("term").orderBy(F.desc("card_weight"))
+    limits = (offered.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k)
+              .groupBy("term").agg(F.max("card_weight").alias("most"),
+                                   F.max(F.when(F.col("place") == k, F.col("card_weight"))).alias("kth")))
+    whole = Window.partitionBy("id")
+    upward = whole.orderBy("bound", "term").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bounded = (sought.join(limits, "term").withColumn("bound", F.col("weight") * F.col("most"))
+               .withColumn("floor", F.coalesce(F.max(F.col("weight") * F.col("kth")).over(whole), F.lit(0.0)))
+               .withColumn("below", F.sum("bound").over(upward))
+               .withColumn("leading", F.col("below") >= F.col("floor") - ROUNDING))
+    rest = F.coalesce(F.max(F.when(~F.col("leading"), F.col("below"))).over(whole), F.lit(0.0))
+    return bounded.select("id", "term", "weight", "leading", "floor", rest.alias("rest"))
+
+
 def nearest_cards(questions: DataFrame, answers: DataFrame, k: int = TOP_CARDS) -> DataFrame:
     """For each distinct normalised question, the ``k`` most similar cards.
 
-    Questions meet cards through terms with a weight on both sides; a term that
-    every card holds has none, so a shared card template links nothing.  Ties go to
+    Only cards that share a leading term with a question are looked at (see
+    :func:`promising_terms`), and only those that can still reach its ``k`` best are scored in full.  Ties go to
     the card first in binary text order.  Cards without a common term score 0,
     so the ``k`` first cards are candidates of every question.
     """
     cards = context_cards(answers)
     vectors, idf = card_vectors(cards)
     asked = numbered(questions.select(normalize_text(F.col("question")).alias("question")), "question")
-    weighted = F.col("weight") > 0
-    sought = _weights(term_counts(asked, "question"), idf).where(weighted)
-    offered = vectors.where(weighted).toDF("card_id", "term", "card_weight")
-    scored = (sought.join(offered, "term").groupBy("id", "card_id")
-              .agg(F.sum(F.col("weight") * F.col("card_weight")).alias("score")))
+    offered = checkpointed(vectors.where("weight > 0").toDF("card_id", "term", "card_weight"))
+    sought = _weights(term_counts(asked, "question"), idf).where("weight > 0")
+    terms = checkpointed(promising_terms(sought, offered, k))
+    product = F.sum(F.col("weight") * F.col("card_weight"))
+    begun = (terms.where("leading").join(offered, "term").groupBy("id", "card_id", "floor", "rest")
+             .agg(product.alias("score")).where(F.col("score") + F.col("rest") >= F.col("floor") - ROUNDING)
+             .select("id", "card_id", "score"))
+    others = terms.where("not leading").select("id", "term", "weight")
+    added = (begun.select("id", "card_id").join(others, "id").join(offered, ["card_id", "term"])
+             .groupBy("id", "card_id").agg(product.alias("score")))
     first = [row["id"] for row in cards.orderBy("id").limit(k).collect()]
     fillers = asked.select("id", F.explode(F.lit(first).cast("array<bigint>")).alias("card_id"), F.lit(0.0).alias("score"))
     order = Window.partitionBy("id").orderBy(F.round("score", 12).desc(), "card_id")
-    ranked = (scored.unionByName(fillers).groupBy("id", "card_id").agg(F.max("score").alias("score"))
+    ranked = (begun.unionByName(added).unionByName(fillers).groupBy("id", "card_id").agg(F.sum("score").alias("score"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
     return (ranked.join(asked, "id").join(cards.toDF("card", "card_id"), "card_id")
             .select("question", "rank", "card", "score", (F.lit(1.0) - F.col("score")).alias("distance")))
