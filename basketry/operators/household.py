@@ -90,6 +90,48 @@ def household_etl(txn: DataFrame) -> DataFrame:
     )
 
 
+#: What a household's distinct counts count.
+KEYS = {"n_baskets": "BASKET_ID", "n_trips": "DAY", "n_unique_products": "PRODUCT_ID"}
+
+
+def household_sums(txn: DataFrame) -> DataFrame:
+    """What can be added up or compared across windows of a household's lines."""
+    return txn.groupBy(HH).agg(F.sum("SALES_VALUE").alias("total_spend"), F.count("*").alias("n_lines"),
+                               F.min("WEEK_NO").alias("first_week"), F.max("WEEK_NO").alias("last_week"))
+
+
+def household_keys(txn: DataFrame) -> DataFrame:
+    """Every basket, day and product of a household once: (household_key, kind, value)."""
+    keys = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).cast("long").alias("value"))
+                     for kind, c in enumerate(KEYS.values())])
+    return txn.select(HH, F.inline(keys)).where("value is not null").distinct()
+
+
+def key_counts(keys: DataFrame) -> DataFrame:
+    """How many baskets, days and products each household has among ``keys``."""
+    return keys.groupBy(HH).agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(KEYS)])
+
+
+def merged_states(states: DataFrame) -> DataFrame:
+    """One state per household of sums and key counts from several that share no key."""
+    return states.groupBy(HH).agg(*[F.sum(c).alias(c) for c in ("total_spend", "n_lines", *KEYS)],
+                                  F.min("first_week").alias("first_week"), F.max("last_week").alias("last_week"))
+
+
+def newest(rows: DataFrame, version: str) -> DataFrame:
+    """The row of each household that was written last."""
+    return rows.groupBy(HH).agg(F.max_by(F.struct(*[c for c in rows.columns if c != HH]), version).alias("row")).select(
+        HH, "row.*")
+
+
+def state_measures(states: DataFrame) -> DataFrame:
+    """The basic household measures from merged states."""
+    return states.select(
+        HH, "total_spend", "n_baskets", "n_trips",
+        ratio_or_zero(F.col("n_lines"), F.col("n_baskets")).alias("avg_basket_size"),
+        "n_unique_products", (F.col("last_week") - F.col("first_week") + 1).cast("int").alias("tenure_weeks"))
+
+
 def household_measures(txn: DataFrame) -> DataFrame:
     """All that the feature table needs of each household's own lines, in one aggregation."""
     return txn.groupBy(HH).agg(

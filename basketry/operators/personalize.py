@@ -191,6 +191,23 @@ def _group_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def pooled_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts, means and sample variances of the union of groups, from those of each group.
+
+    Squares within the groups and those between their means add up to the squares of the union.
+    """
+    group, out = Window.partitionBy(*keys), []
+    for side in ("treated", "control"):
+        n, mean, variance = F.col(f"{side}_n"), F.col(f"{side}_mean"), F.col(f"{side}_var")
+        whole = F.sum(n * mean).over(group) / F.sum(n).over(group)
+        squares = F.coalesce((n - 1) * variance, F.lit(0.0)) + n * (mean - whole) * (mean - whole)
+        stats = stats.withColumn(f"{side}_whole", whole).withColumn(f"{side}_squares", squares)
+        total = F.sum(n)
+        out += [total.alias(f"{side}_n"), F.first(f"{side}_whole").alias(f"{side}_mean"),
+                F.when(total > 1, F.sum(f"{side}_squares") / (total - 1)).alias(f"{side}_var")]
+    return stats.groupBy(*keys).agg(*out)
+
+
 def _interval_columns() -> list[F.Column]:
     d = F.col("treated_mean") - F.col("control_mean")
     small = (F.col("treated_n") < 2) | (F.col("control_n") < 2)
@@ -227,11 +244,9 @@ def campaign_uplift(window_spend: DataFrame, segments: DataFrame) -> DataFrame:
     panel = window_spend.join(segments.select(HH, SEG), HH)
     per_campaign = _group_stats(panel, [SEG, "campaign"]).where(
         (F.col("treated_n") > 0) & (F.col("control_n") > 0))
-    kept = per_campaign.select(SEG, "campaign")
-    pooled = _group_stats(panel.join(F.broadcast(kept), [SEG, "campaign"], "left_semi"), [SEG])
-    rows = (per_campaign.withColumn("scope", F.lit("campaign"))
-            .unionByName(pooled.withColumn("scope", F.lit("pooled"))
-                         .withColumn("campaign", F.lit(None).cast("int"))))
+    both = F.explode(F.array("campaign", F.lit(None).cast("int")))
+    rows = pooled_stats(per_campaign.withColumn("campaign", both), [SEG, "campaign"]).withColumn(
+        "scope", F.when(F.col("campaign").isNull(), "pooled").otherwise("campaign"))
     return rows.select(
         F.col(SEG).cast("int").alias(SEG), "scope", F.col("campaign").cast("int").alias("campaign"),
         F.col("treated_n").cast("long").alias("treated_n"),

@@ -149,35 +149,54 @@ def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- upserts
 
-def upsert_household_aggregates(current: DataFrame, all_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The household table after merging a new window of transactions.
+def merge_window(rows: DataFrame, out_dir: str, window: str) -> None:
+    """Add a window of new transactions to the household table below ``out_dir``.
 
-    Only households with new rows are recomputed, from all their rows (so
-    distinct counts stay distinct across windows); every other household's
-    row is kept as it is; households first seen in the new window are added.
-    Merging the same new rows again yields the same table.
+    Only the new rows and what is stored of their households are read, never old
+    transactions.  Every merge writes the new state of the households it touches, and
+    the baskets, days and products that they hadn't had before, so that distinct counts
+    stay exact across windows.  A window that is merged again changes nothing.
     """
-    touched = new_rows.select(HH).distinct()
-    recomputed = hh.household_etl(all_rows.join(touched, HH, "left_semi"))
-    kept = current.join(touched, HH, "left_anti")
-    return kept.unionByName(recomputed.select(*current.columns))
+    spark = rows.sparkSession
+    merged = outputs.committed_runs(spark, out_dir, "households")
+    if any(run.partition("_")[2] == window for run in merged):
+        return
+    run = f"{outputs.new_run_id()}_{window}"
+    seen, held = _stored(spark, out_dir, "household_keys", merged), _stored(spark, out_dir, "households", merged)
+    new = checkpointed(hh.household_sums(rows))
+    keys = hh.household_keys(rows)
+    if seen is not None:
+        keys = keys.join(seen.join(new.select(HH), HH, "left_semi"), seen.columns, "left_anti")
+    path, _ = outputs.write_committed(keys, out_dir, "household_keys", run)
+    states = new.join(hh.key_counts(spark.read.parquet(path)), HH, "left").fillna(0, list(hh.KEYS))
+    if held is not None:
+        touched = held.join(new.select(HH), HH, "left_semi")
+        states = hh.merged_states(hh.newest(touched, "version").drop("version").unionByName(states))
+    # the households are committed last: keys without them belong to a merge that was stopped
+    outputs.write_committed(states.withColumn("version", F.lit(run)), out_dir, "households", run)
+
+
+def _stored(spark: SparkSession, out_dir: str, name: str, runs: list[str]) -> DataFrame | None:
+    return spark.read.parquet(*[f"{out_dir}/{name}/{run}" for run in runs]) if runs else None
+
+
+def household_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The household measures after all merged windows, as :func:`household_etl` gives them for all rows."""
+    merged = outputs.committed_runs(spark, out_dir, "households")
+    return hh.state_measures(hh.newest(_stored(spark, out_dir, "households", merged), "version"))
 
 
 def household_feature_upsert(spark: SparkSession, data_dir: str, out_dir: str,
                              cut: str = "2025-07-01 00:00:00Z") -> DataFrame:
     """Build the household table from rows ingested before ``cut``, then merge
-    the rows ingested from ``cut`` on as an upsert; returns the final table.
+    the rows ingested from ``cut`` on; returns the final table.
 
     ``cut`` names its time zone, so the session's doesn't matter."""
     txn = read_table(spark, data_dir, "transaction_data")
     t = F.to_timestamp(F.lit(cut))
-    first = txn.where(F.col("ingested_at") < t)
-    second = txn.where(F.col("ingested_at") >= t)
-    outputs.write_committed(hh.household_etl(first), out_dir, "household_features_raw")
-    current = outputs.read_committed(spark, out_dir, "household_features_raw")
-    merged = upsert_household_aggregates(current, txn, second)
-    outputs.write_committed(merged, out_dir, "household_features_raw")
-    return outputs.read_committed(spark, out_dir, "household_features_raw")
+    merge_window(txn.where(F.col("ingested_at") < t), out_dir, "before")
+    merge_window(txn.where(F.col("ingested_at") >= t), out_dir, "after")
+    return household_table(spark, out_dir)
 
 
 def household_feature_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
