@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,12 +18,15 @@ from basketry.operators.kmeans import (Fit, FitTable, feature_products, fit_tabl
                                        silhouettes)
 from basketry.operators.mixture import fit_mixture, mixture_labels
 from basketry.operators.profiles import adjusted_rand_index
+from basketry.session import checkpointed
 
 SEED = 42
 KMEANS_STARTS = 10
 GMM_STARTS = 5
 K_RANGE = (4, 5, 6, 7, 8)
 BOOTSTRAP_RUNS = 10
+#: Student's t for a 99 % interval around the mean of eight values.
+T_99 = 3.5
 BOOTSTRAP_FRACTION = 0.8
 
 
@@ -142,72 +146,60 @@ def silhouette_squared(z: DataFrame, names: list[str], labels: DataFrame,
     return scored.agg(F.count(F.lit(1)).alias("n_households"), F.avg(s).alias("silhouette"))
 
 
-def silhouette_euclidean_sample(z: DataFrame, names: list[str], labels: DataFrame,
-                                label_col: str = "segment_id", per_cluster: int = 4000,
-                                max_scored: int = 50_000, seed: int = SEED) -> DataFrame:
-    """Plain-Euclidean silhouette estimated against a per-cluster reference sample.
-
-    Plain distances do not decompose, so each scored household is compared
-    with a reference sample of at most about ``per_cluster`` households per
-    cluster (all of a cluster when it is smaller, which makes the result
-    exact).  The reference (k x per_cluster rows, size checked) is shipped to
-    the tasks, which score their households with numpy; up to ``max_scored``
-    households are scored (all when there are fewer).
+def _sample_silhouette(rows: pa.Table) -> pa.Table:
+    """Mean silhouette of one sample, each cluster weighted by its whole size."""
+    x = rows["x"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1)
+    labels, label = np.unique(rows["lbl"].to_numpy(), return_inverse=True)
+    sizes = np.zeros(len(labels))
+    sizes[label] = rows["size"].to_numpy()
+    inside = (label[:, None] == np.arange(len(labels))).astype(float)
+    counts, total = inside.sum(axis=0), np.zeros(len(labels))
+    squares = (x * x).sum(axis=1)
+    for start in range(0, len(x), 1024):
+        part = slice(start, start + 1024)
+        away = np.sqrt(np.maximum(squares[part, None] + squares - 2 * x[part] @ x.T, 0))
+        mean, own, row = away @ inside, label[part], np.arange(len(x[part]))
+        near = mean[row, own] / np.maximum(counts[own] - 1, 1)
+        mean /= counts
+        mean[row, own] = np.inf
+        far = mean.min(axis=1)
+        counted = (counts[own] > 1) & np.isfinite(far) & (np.maximum(near, far) > 0)
+        scores = np.where(counted, (far - near) / np.where(counted, np.maximum(near, far), 1), 0)
+        total += np.bincount(own, weights=scores, minlength=len(labels))
+    return pa.table({"silhouette": [float((total / counts * sizes).sum() / sizes.sum())]})
+
+
+def silhouette_euclidean(z: DataFrame, names: list[str], labels: DataFrame, label_col: str = "segment_id",
+                         tolerance: float = 0.02, draws: int = 8, first_rows: int = 250, seed: int = SEED) -> DataFrame:
+    """Mean silhouette with plain Euclidean distance, estimated to within ``tolerance``.
+
+    Plain distances do not decompose, so each of ``draws`` tasks compares the households of
+    a sample of its own, ``first_rows`` of each cluster to begin with.  Samples double until their
+    mean has settled and their spread leaves an error of at most half the tolerance, with 99 % confidence;
+    a cluster smaller than its sample is taken whole, so small tables give the exact value.
+
+    Returns ``n_households``, ``n_used`` (those in any sample), ``silhouette`` and ``distance``.
     """
-    import pandas as pd
-
-    spark = z.sparkSession
-    df = z.select(HH, *names).join(labels.select(HH, F.col(label_col).alias("lbl")), HH).cache()
-    sizes = {r["lbl"]: r["n"] for r in df.groupBy("lbl").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_total = sum(sizes.values())
-    fractions = {lbl: min(1.0, per_cluster / n) for lbl, n in sizes.items()}
-    ref = df.sampleBy("lbl", fractions, seed) if any(f < 1 for f in fractions.values()) else df
-    ref_rows = ref.collect() if ref.count() <= 2 * per_cluster * max(len(sizes), 1) else None
-    if ref_rows is None:
-        raise RuntimeError("reference sample larger than its bound")
-    ref_keys = np.array([r[HH] for r in ref_rows], dtype=np.int64)
-    ref_x = np.array([[r[n] for n in names] for r in ref_rows], dtype=float)
-    ref_lbl = np.array([r["lbl"] for r in ref_rows])
-    labels_sorted = sorted(sizes)
-    onehot = np.stack([(ref_lbl == lbl).astype(float) for lbl in labels_sorted], axis=1)
-    ref_counts = onehot.sum(axis=0)
-    key_pos = {int(k): i for i, k in enumerate(ref_keys)}
-    bc = spark.sparkContext.broadcast((ref_x, onehot, ref_counts, key_pos, labels_sorted, sizes))
-
-    def score(batches):
-        rx, oh, rc, kp, lbls, szs = bc.value
-        index = {lbl: j for j, lbl in enumerate(lbls)}
-        r2 = (rx * rx).sum(axis=1)
-        for pdf in batches:
-            x = pdf[names].to_numpy(dtype=float)
-            sums = np.zeros((len(pdf), oh.shape[1]))
-            for start in range(0, len(pdf), 512):
-                xc = x[start:start + 512]
-                sq = (xc * xc).sum(axis=1)[:, None] + r2[None, :] - 2.0 * (xc @ rx.T)
-                sums[start:start + 512] = np.sqrt(np.maximum(sq, 0.0)) @ oh
-            counts = np.tile(rc, (len(pdf), 1))
-            own = np.array([index[v] for v in pdf["lbl"]])
-            rows = np.arange(len(pdf))
-            in_ref = np.array([int(k) in kp for k in pdf[HH]])
-            counts[rows[in_ref], own[in_ref]] -= 1
-            with np.errstate(invalid="ignore", divide="ignore"):
-                means = sums / counts
-            a = means[rows, own]
-            other = means.copy()
-            other[rows, own] = np.inf
-            b = other.min(axis=1) if other.shape[1] > 1 else np.full(len(pdf), np.nan)
-            alone = np.array([szs[v] < 2 for v in pdf["lbl"]])
-            m = np.maximum(a, b)
-            with np.errstate(invalid="ignore", divide="ignore"):
-                s = np.where(alone | ~np.isfinite(b) | (m <= 0) | ~np.isfinite(a), 0.0, (b - a) / m)
-            yield pd.DataFrame({"s": s})
-
-    scored_df = df if n_total <= max_scored else df.sample(fraction=max_scored / n_total, seed=seed)
-    result = (scored_df.mapInPandas(score, "s double")
-              .agg(F.count(F.lit(1)).alias("n_used"), F.avg("s").alias("silhouette")))
-    return result.select(F.lit(n_total).cast("long").alias("n_households"),
-                         F.col("n_used").cast("long").alias("n_used"), "silhouette",
-                         F.lit("euclidean").alias("distance"))
+    x = F.array(*[F.col(n).cast("double") for n in names])
+    rows = checkpointed(z.select(HH, x.alias("x")).join(labels.select(HH, F.col(label_col).alias("lbl")), HH))
+    sizes = rows.groupBy("lbl").agg(F.count("*").alias("size"))
+    n, largest = sizes.agg(F.sum("size"), F.max("size")).first()
+    if not n:
+        return rows.sparkSession.createDataFrame(
+            [(0, 0, None, "euclidean")], "n_households long, n_used long, silhouette double, distance string")
+    chance = F.pmod(F.xxhash64(F.lit(seed), "draw", HH), F.lit(1 << 40)) / (1 << 40)
+    drawn = rows.join(sizes, "lbl").withColumn("draw", F.explode(F.array(*[F.lit(d) for d in range(draws)])))
+    before, wanted = float("inf"), first_rows
+    while True:
+        sample = drawn.where(chance < F.lit(wanted) / F.col("size"))
+        found = [r[0] for r in sample.groupBy("draw").applyInArrow(_sample_silhouette, "silhouette double").collect()]
+        now = float(np.mean(found))
+        error = abs(now - before) + T_99 * np.std(found, ddof=1) / np.sqrt(draws)
+        if wanted >= largest or error <= tolerance / 2:
+            break
+        before, wanted = now, 2 * wanted
+    return sample.agg(F.lit(n).cast("long").alias("n_households"), F.count_distinct(HH).alias("n_used"),
+                      F.lit(now).alias("silhouette"), F.lit("euclidean").alias("distance"))
 
 
 # --------------------------------------------------------------------------- sweep, mixture

@@ -140,6 +140,16 @@ def segment_narrative(profile: DataFrame, sizes: DataFrame, names: DataFrame | N
     return out.select(F.col(SEG).cast("int").alias(SEG), "segment_name", narrative.alias("narrative"))
 
 
+def profile_records(profile: DataFrame, sizes: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """One record per segment for reports: ``id``, ``name``, ``size``, ``share``, ``low_confidence``,
+    ``feature_means`` (by feature name) and ``narrative``."""
+    means = profile.groupBy(SEG).agg(F.map_from_entries(F.array_sort(F.collect_list(
+        F.struct("feature", "segment_mean")))).alias("feature_means"))
+    return (sizes.join(means, SEG, "left").join(segment_narrative(profile, sizes, names), SEG, "left")
+            .select(F.col(SEG).cast("int").alias("id"), F.col("segment_name").alias("name"), "size", "share",
+                    "low_confidence", "feature_means", "narrative"))
+
+
 def profile_wide_table(profile: DataFrame, segment_ids: list[int], digits: int = 4) -> DataFrame:
     """Feature-by-segment table of segment means plus the population mean,
     rounded for reports, one row per feature sorted by feature name."""

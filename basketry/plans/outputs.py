@@ -38,7 +38,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -63,7 +63,7 @@ def latest_committed(spark: SparkSession, base: str, name: str) -> tuple[str, in
     runs = committed_runs(spark, base, name)
     if not runs:
         return None
-    rows = int(_read_text(spark, f"{base}/{name}/_committed/{runs[-1]}").strip() or 0)
+    rows = int(read_text(spark, f"{base}/{name}/_committed/{runs[-1]}").strip() or 0)
     return f"{base}/{name}/{runs[-1]}", rows
 
 
@@ -110,7 +110,13 @@ def commit_run(spark: SparkSession, run: str) -> None:
     write_text(spark, f"{base}/_committed/{name}", "")
 
 
+def latest_run(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest committed run, or None before the first."""
+    runs = _names(spark, f"{base}/_committed")
+    return f"{base}/{runs[-1]}" if runs else None
+
+
 def read_latest_run(spark: SparkSession, base: str, name: str) -> DataFrame | None:
     """A table of the newest committed run, or None before the first."""
-    runs = _names(spark, f"{base}/_committed")
-    return read_committed(spark, f"{base}/{runs[-1]}", name) if runs else None
+    run = latest_run(spark, base)
+    return read_committed(spark, run, name) if run else None

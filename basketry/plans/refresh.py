@@ -21,7 +21,7 @@ from basketry.plans import features as feat
 from basketry.plans import outputs
 from basketry.plans import segmentation as seg
 from basketry.session import checkpointed, shared_dir
-from basketry.sources.checks import check_sources
+from basketry.sources.checks import check_sources, column_contents
 from basketry.sources.deliveries import ORIGINAL, read_delivery
 from basketry.sources.tables import SOURCE_TABLES, conform, read_table
 
@@ -70,10 +70,8 @@ def load_deliveries(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFram
         path, n_loaded = outputs.write_committed(rows.where(fits).drop(ORIGINAL), out_dir, name)
         # All columns are kept: Spark only checks the values of columns that it is asked for.
         _, n_rejected = outputs.write_committed(rows.where(~fits), out_dir, f"{name}_rejected")
-        loaded = spark.read.parquet(path)
-        filled = loaded.agg(*[F.count(c).alias(c) for c in loaded.columns]).first()
-        distinct = loaded.agg(*[F.count_distinct(c).alias(c) for c in loaded.columns]).first()
-        report += [(name, c, n_loaded, n_rejected, n_loaded - filled[c], distinct[c]) for c in loaded.columns]
+        report += [(name, c, n_loaded, n_rejected, n_null, n_distinct)
+                   for c, n_null, n_distinct in column_contents(spark.read.parquet(path)).collect()]
     return spark.createDataFrame(report, "table_name string, column_name string, rows_loaded bigint, "
                                          "rows_rejected bigint, n_null bigint, n_distinct bigint")
 

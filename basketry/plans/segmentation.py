@@ -76,13 +76,7 @@ def segment_profiles(features: DataFrame, segments: DataFrame, metadata: dict |
     flag, map of feature means, narrative, and the run metadata."""
     names = feature_columns(features)
     profile = checkpointed(pr.segment_feature_profile(features, segments, names))
-    sizes = pr.segment_sizes(segments, min_size)
-    naming = pr.segment_naming(profile).select("segment_id", "name")
-    narrative = pr.segment_narrative(profile, sizes, naming)
-    means = (profile.groupBy("segment_id").agg(F.map_from_entries(F.array_sort(F.collect_list(
-        F.struct("feature", "segment_mean")))).alias("feature_means")))
-    out = (sizes.join(naming, "segment_id", "left").join(means, "segment_id", "left")
-           .join(narrative.select("segment_id", "narrative"), "segment_id", "left"))
+    records = pr.profile_records(profile, pr.segment_sizes(segments, min_size), pr.segment_naming(profile))
     meta = metadata or {}
     k_eval = F.array(*[F.struct(F.lit(e["k"]).alias("k"), F.lit(e["inertia"]).cast("double").alias("inertia"),
                                 F.lit(e["silhouette"]).cast("double").alias("silhouette"))
@@ -94,9 +88,7 @@ def segment_profiles(features: DataFrame, segments: DataFrame, metadata: dict |
         F.lit(meta.get("gmm_ari_vs_kmeans")).cast("double").alias("gmm_ari_vs_kmeans"),
         F.lit(meta.get("mean_bootstrap_ari")).cast("double").alias("mean_bootstrap_ari"),
         k_eval.alias("k_evaluation"))
-    return out.select(F.col("segment_id").cast("int").alias("id"), "name", "size", "share",
-                      "low_confidence", "feature_means", "narrative", metadata_col.alias("metadata")) \
-        .orderBy("id")
+    return records.withColumn("metadata", metadata_col).orderBy("id")
 
 
 def segment_names(profiles: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.sources.tables import REQUIRED_COLUMNS, SOURCE_TABLES, SourceSchemaError, read_table
 
@@ -37,3 +40,15 @@ def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     and its row count.  Fails before returning if anything is missing."""
     rows = check_sources(spark, data_dir)
     return spark.createDataFrame(rows, "table_name string, missing array<string>, row_count bigint")
+
+
+def column_contents(table: DataFrame) -> DataFrame:
+    """Per column of a table its ``n_null`` and ``n_distinct`` (values that aren't NULL; 0 and -0 are one).
+
+    Every column is read by itself and reduced to its values before they are counted.
+    """
+    missing = F.coalesce(F.sum(F.when(F.isnull("value"), F.col("count"))), F.lit(0)).alias("n_null")
+    return reduce(DataFrame.unionAll, [
+        table.groupBy(F.col(f"`{name}`").alias("value")).count().agg(
+            F.lit(name).alias("column_name"), missing, F.count("value").alias("n_distinct"))
+        for name in table.columns])

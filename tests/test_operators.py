@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,21 +169,28 @@ def test_silhouette_matches_brute_force(spark):
     assert fast == pytest.approx(total / len(pts), rel=1e-9)
 
 
-def test_euclidean_silhouette_exact_on_small_clusters(spark):
-    df = _planted(spark, 60)
-    labels = df.select("household_key", (F.col("household_key") % 3).cast("int").alias("segment_id"))
-    est = cl.silhouette_euclidean_sample(df, ["x", "y"], labels).first()
-    pts = {r.household_key: (r.x, r.y) for r in df.collect()}
-    total = 0.0
-    for i, (xi, yi) in pts.items():
-        by = {}
-        for j, (xj, yj) in pts.items():
-            if i != j:
-                by.setdefault(j % 3, []).append(math.dist((xi, yi), (xj, yj)))
-        a = sum(by[i % 3]) / len(by[i % 3])
-        b = min(sum(v) / len(v) for c, v in by.items() if c != i % 3)
-        total += (b - a) / max(a, b)
-    assert est.n_used == 60 and est.silhouette == pytest.approx(total / 60, abs=1e-6)
+def _euclidean_silhouette(points, label):
+    x, label = np.array(points, float), np.array(label)
+    away = np.sqrt(((x[:, None] - x) ** 2).sum(axis=2))
+    means = np.stack([away[:, label == c].sum(axis=1) / np.maximum((label == c).sum() - (label == c), 1)
+                      for c in np.unique(label)], axis=1)
+    row = np.arange(len(x))
+    own = means[row, label].copy()
+    means[row, label] = np.inf
+    return ((means.min(axis=1) - own) / np.maximum(means.min(axis=1), own)).mean()
+
+
+@pytest.mark.parametrize(("n", "first", "whole"), [(60, 250, True), (3000, 40, False), (3000, 5000, True)])
+def test_euclidean_silhouette_stays_within_its_tolerance(spark, n, first, whole):
+    rng = np.random.default_rng(n)
+    label = np.minimum(np.arange(n) % 5, 2)
+    points = rng.normal(size=(n, 2)) + 1.5 * label[:, None]
+    df = spark.createDataFrame([(k, *map(float, p)) for k, p in enumerate(points)], "household_key long, x double, y double")
+    labels = spark.createDataFrame([(k, int(c)) for k, c in enumerate(label)], "household_key long, segment_id int")
+    found = cl.silhouette_euclidean(df, ["x", "y"], labels, first_rows=first).first()
+    assert found.n_households == n and (found.n_used == n or not whole)
+    assert found.silhouette == pytest.approx(_euclidean_silhouette(points, label), abs=1e-6 if whole else 0.02)
+    assert cl.silhouette_euclidean(df.limit(0), ["x", "y"], labels).first().silhouette is None
 
 
 def test_kmeans_recovers_planted_groups(spark):
