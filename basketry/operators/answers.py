@@ -242,7 +242,7 @@ def eval_case_scoring(cases: DataFrame, runs: DataFrame) -> DataFrame:
     """Score each evaluation run of each case: right segments retrieved, no
     forbidden number among the answer's numbers, all numbers backed, pass."""
     r = with_verdicts(runs.dropDuplicates(["run_id", "case_id"]))
-    j = r.join(F.broadcast(cases.select("case_id", "expected_segment_ids", "forbidden_numbers")), "case_id")
+    j = r.join(cases.select("case_id", "expected_segment_ids", "forbidden_numbers"), "case_id")
     overlap = ((F.size("expected_segment_ids") == 0)
                | F.coalesce(F.arrays_overlap("expected_segment_ids", "retrieved_segment_ids"), F.lit(False)))
     hits = F.filter("forbidden_numbers", lambda f: F.array_contains(F.col("numbers_found"), f))

@@ -9,6 +9,7 @@ from basketry.operators.household import HH
 
 MIN_PAIR_BASKETS = 10
 TOP_PARTNERS = 10
+BLOCK_PRODUCTS = 500
 
 
 def basket_product_affinity(txn: DataFrame, min_baskets: int = MIN_PAIR_BASKETS,
@@ -27,9 +28,13 @@ def basket_product_affinity(txn: DataFrame, min_baskets: int = MIN_PAIR_BASKETS,
     counts = (lines.groupBy("PRODUCT_ID").agg(F.count(F.lit(1)).alias("baskets"))
               .where(F.col("baskets") >= min_baskets))
     frequent = lines.join(counts.select("PRODUCT_ID"), "PRODUCT_ID")
-    left = frequent.withColumnRenamed("PRODUCT_ID", "a")
-    right = frequent.withColumnRenamed("PRODUCT_ID", "b")
-    pairs = (left.join(right, basket).where(F.col("a") < F.col("b"))
+    # a large basket is cut into blocks of products, and every two blocks meet in a task of their own
+    blocks = F.ceil(F.count("*").over(Window.partitionBy(*basket)) / BLOCK_PRODUCTS)
+    dealt = frequent.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("PRODUCT_ID"), F.col("blocks")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = dealt.select(*basket, F.col("PRODUCT_ID").alias("a"), F.col("own").alias("i"), other.alias("j"))
+    right = dealt.select(*basket, F.col("PRODUCT_ID").alias("b"), other.alias("i"), F.col("own").alias("j"))
+    pairs = (left.join(right, [*basket, "i", "j"]).where(F.col("a") < F.col("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_baskets"))
              .where(F.col("pair_baskets") >= min_baskets))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id")),

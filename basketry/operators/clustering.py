@@ -285,14 +285,11 @@ def bootstrap_stability(sweep: KSweep, runs: int = BOOTSTRAP_RUNS, seed: int = S
     if sweep.best is None:
         return []
     fits = run_fits(sweep.table, [(sweep.best.k, run) for run in range(runs)], seed, starts)
-    both = labels_of(sweep.table, {"whole": sweep.best} | {f"run_{f.sample}": f for f in fits}).cache()
-    out = []
-    for fit in fits:
-        inside = both.where(F.shiftright("samples", fit.sample).bitwiseAND(F.lit(1)) == 1)
-        ari = adjusted_rand_index(inside, "whole", f"run_{fit.sample}").first()["ari"]
-        out.append((fit.sample, int(fit.counts.sum()), float(ari)))
-    both.unpersist()
-    return out
+    both = labels_of(sweep.table, {"whole": sweep.best} | {f"run_{f.sample}": f for f in fits})
+    inside = F.array(*[F.when(F.shiftright("samples", f.sample).bitwiseAND(F.lit(1)) == 1, F.struct(
+        F.lit(f.sample).alias("run"), F.col(f"run_{f.sample}").alias("again"))) for f in fits])
+    runs = both.select("whole", F.inline(F.array_compact(inside)))
+    return sorted(map(tuple, adjusted_rand_index(runs, "whole", "again", ["run"]).collect()))
 
 
 # --------------------------------------------------------------------------- PCA

@@ -270,10 +270,10 @@ def late_transaction_audit(txn: DataFrame, day_one: str = "2024-01-01",
                     "max_delay_days"))
 
 
-def approx_product_buyers(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_product_buyers(txn: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Distinct buying households per product, estimated by HyperLogLog++.
 
-    With a relative standard deviation of 1 % the estimate stays within 5 %
+    With a relative standard deviation of 2 % the estimate stays within 5 %
     (+1) for practically every product; it is clamped to [1, rows of the
     product], which always holds for the exact value too.
     """

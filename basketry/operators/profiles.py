@@ -222,29 +222,26 @@ def spend_quantiles(household_spend: DataFrame, segments: DataFrame, value: str
         F.col("value").cast("double").alias("value"))
 
 
-def adjusted_rand_index(labels: DataFrame, a: str, b: str) -> DataFrame:
-    """Adjusted Rand index of two labellings of the same rows, in one row.
+def adjusted_rand_index(labels: DataFrame, a: str, b: str, by: list[str] = ()) -> DataFrame:
+    """Adjusted Rand index of two labellings of the same rows, in one row or one for each group of ``by``.
 
     Only the contingency counts per label pair and the two marginals are
-    needed; they are combined in a single aggregation.  A zero denominator
-    (e.g. one cluster on both sides) gives 1.
+    needed.  A zero denominator (e.g. one cluster on both sides) gives 1.
     """
-    def c2(x):
-        return x.cast("double") * (x.cast("double") - 1) / 2
-    pairs = labels.groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
-    row_sums = pairs.groupBy(a).agg(F.sum("n").alias("n"))
-    col_sums = pairs.groupBy(b).agg(F.sum("n").alias("n"))
-    parts = (pairs.select(F.lit("ij").alias("t"), "n")
-             .unionByName(row_sums.select(F.lit("a").alias("t"), "n"))
-             .unionByName(col_sums.select(F.lit("b").alias("t"), "n")))
-    s = parts.agg(
-        F.sum(F.when(F.col("t") == "ij", c2(F.col("n")))).alias("sij"),
-        F.sum(F.when(F.col("t") == "a", c2(F.col("n")))).alias("sa"),
-        F.sum(F.when(F.col("t") == "b", c2(F.col("n")))).alias("sb"),
-        F.sum(F.when(F.col("t") == "a", F.col("n"))).alias("n"))
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    expected = F.when(c2(n) > 0, F.col("sa") * F.col("sb") / c2(n)).otherwise(F.lit(0.0))
-    denom = (F.col("sa") + F.col("sb")) / 2 - expected
-    ari = F.when(F.coalesce(denom, F.lit(0.0)) == 0, F.lit(1.0)).otherwise(
-        (F.col("sij") - expected) / denom)
-    return s.select(n.alias("n_households"), ari.alias("ari"))
+    def pairs(n: Column) -> Column:
+        return n.cast("double") * (n.cast("double") - 1) / 2
+
+    counts = labels.groupBy(*by, a, b).agg(F.count("*").alias("n"))
+    # every count three times: as it is, and towards the marginal of either label
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), first.cast("string").alias("x"), second.cast("string").alias("y"))
+                      for side, first, second in (("both", F.col(a), F.col(b)), ("a", F.col(a), F.lit(None)),
+                                                  ("b", F.lit(None), F.col(b)))])
+    sums = counts.select(*by, "n", F.inline(sides)).groupBy(*by, "side", "x", "y").agg(F.sum("n").alias("n"))
+    found = sums.groupBy(*by).agg(
+        *[F.sum(F.when(F.col("side") == side, pairs(F.col("n")))).alias(side) for side in ("both", "a", "b")],
+        F.coalesce(F.sum(F.when(F.col("side") == "both", F.col("n"))), F.lit(0)).alias("n_households"))
+    all_pairs = pairs(F.col("n_households"))
+    expected = F.when(all_pairs > 0, F.col("a") * F.col("b") / all_pairs).otherwise(0.0)
+    most = (F.col("a") + F.col("b")) / 2 - expected
+    ari = F.when(F.coalesce(most, F.lit(0.0)) == 0, 1.0).otherwise((F.col("both") - expected) / most)
+    return found.select(*by, "n_households", ari.alias("ari"))
