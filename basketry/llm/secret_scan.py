@@ -11,13 +11,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 
 from basketry.llm.texts import map_texts
 
 FIELDS = ("n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, "
           "n_decoded bigint")
-KINDS = ("assign", "access", "hex", "opaque")
+KINDS = ("assign", "access", "hex")
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                     r"""([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -37,6 +38,9 @@ URL_SAFE = str.maketrans("-_", "+/")
 #: How gzip, bzip2, xz and zlib streams begin in base64.
 PACKED = re.compile(r"H4sI|Qlpo|/Td6WFoA|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 PACKED_HEAD = 4096
+#: Compressed bytes that are read at a time, and content that two parts of a large layer share.
+FEED, OVERLAP = 1024, 65_536
+DAMAGED = (zlib.error, OSError, lzma.LZMAError, EOFError)
 #: ASCII characters in UTF-16 of either byte order; no credential is shorter.
 UTF16 = re.compile(r"(?:[\t\n\r -~]\0){11,}[\t\n\r -~]?")
 
@@ -72,7 +76,8 @@ class Layer:
         return int(self.starts[start:end].min()), int(self.ends[start:end].max())
 
     def key(self) -> tuple:
-        return self.text, int(self.starts[0]), int(self.ends[-1])
+        digest = xxhash.xxh3_128_digest(self.text.encode("utf-8", "surrogatepass"))
+        return digest, int(self.starts[0]), int(self.ends[-1])
 
     def replaced(self, parts: list[tuple[int, int, str, np.ndarray]]) -> Layer:
         """This layer with ``parts`` (start, end, new text, offset of each new character) put in."""
@@ -124,8 +129,8 @@ def _base64_bytes(token: str) -> bytes:
     return binascii.a2b_base64(token + "=" * (-len(token) % 4))
 
 
-def _base64_decoded(layer: Layer, max_bytes: int) -> Iterator[tuple[bytes | None, np.ndarray, np.ndarray]]:
-    """(content, starts, ends) of each base64 token; content is None where it unpacks to more than ``max_bytes``.
+def _base64_decoded(layer: Layer, max_bytes: int) -> Iterator[tuple[bytes, np.ndarray, np.ndarray]]:
+    """(content, starts, ends) of each base64 token.
 
     Where a token begins can't be told if a path, a word or a header line stands before it,
     so it is read from each of its first four characters, and compressed
@@ -154,12 +159,10 @@ def _base64_decoded(layer: Layer, max_bytes: int) -> Iterator[tuple[bytes | None
                 yield data, np.broadcast_to(start, len(data)), np.broadcast_to(end, len(data))
         for found in PACKED.finditer(token):
             at = found.start()
-            if _unpacked(_base64_bytes(token[at:at + PACKED_HEAD]), max_bytes)[1]:
-                content, used = _unpacked(_base64_bytes(token[at:]), max_bytes)
-                if used:
-                    size = 1 if content is None else len(content)
-                    yield (content, np.broadcast_to(places(at, 0), size),
-                           np.broadcast_to(places(at + (used - 1) * 4 // 3 + 1, 1), size))
+            if next(_unpacked(_base64_bytes(token[at:at + PACKED_HEAD]), max_bytes), None):
+                for content, used in _unpacked(_base64_bytes(token[at:]), max_bytes):
+                    yield (content, np.broadcast_to(places(at, 0), len(content)),
+                           np.broadcast_to(places(at + (used - 1) * 4 // 3 + 1, 1), len(content)))
 
 
 def _opener(head: bytes):
@@ -170,21 +173,59 @@ def _opener(head: bytes):
     return lzma.LZMADecompressor() if head[:6] == b"\xfd7zXZ\x00" else None
 
 
-def _unpacked(data: bytes, limit: int) -> tuple[bytes | None, int]:
+def _stream(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """(content, bytes used so far) of one compressed stream, bit by bit, up to where it is damaged."""
+    opener, at = _opener(data), 0
+    try:
+        while at < len(data) and not opener.eof:
+            content = opener.decompress(data[at:at + FEED])
+            at += FEED
+            yield content, min(at, len(data)) - len(opener.unused_data)
+    except DAMAGED:
+        # what the last bytes held before the damage is read byte by byte
+        opener = _opener(data)
+        opener.decompress(data[:at])
+        try:
+            for end in range(at, at + FEED):
+                yield opener.decompress(data[end:end + 1]), len(data)
+        except DAMAGED:
+            return
+
+
+def _unpacked(data: bytes, limit: int) -> Iterator[tuple[bytes, int]]:
     """(content, bytes used) of the compressed streams that ``data`` begins with.
 
-    No bytes are used if there are none; content is None if it is larger than ``limit``.
+    Content beyond ``limit`` bytes comes in parts that overlap, so that none of it has to be held whole.
     """
-    content, used = b"", 0
-    while opener := _opener(data[used:used + 6]):
-        try:
-            content += opener.decompress(data[used:], limit + 1 - len(content))
-        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+    held, used = bytearray(), 0
+    while _opener(data[used:used + 6]):
+        start = used
+        for content, end in _stream(data[start:]):
+            held += content
+            used = start + end
+            if len(held) > limit:
+                yield bytes(held), used
+                del held[:-OVERLAP]
+        if used == start:
             break
-        if len(content) > limit:
-            return None, len(data)
-        used = len(data) - len(opener.unused_data)
-    return content, used
+    if held:
+        yield bytes(held), used
+
+
+def _opened(content: bytes, starts: np.ndarray, ends: np.ndarray, limit: int) -> Iterator[Layer]:
+    """Decoded bytes as a layer, then what is compressed in them."""
+    if content:
+        yield Layer(content.decode("latin-1"), starts, ends)
+        for inner, _ in _unpacked(content, limit):
+            yield from _opened(inner, np.broadcast_to(starts.min(), len(inner)),
+                               np.broadcast_to(ends.max(), len(inner)), limit)
+
+
+def _inner_layers(layer: Layer, limit: int) -> Iterator[Layer]:
+    for decoder in (_url_decoded, _unicode_decoded, _utf16_decoded):
+        yield from decoder(layer)
+    for content, starts, ends in _base64_decoded(layer, limit):
+        yield from _opened(content, starts, ends, limit)
 
 
 def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int]]:
@@ -192,11 +233,11 @@ def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int
 
     A worklist of layers runs until nothing new turns up.  Text layers have
     their URL and Unicode escapes replaced in place; each base64 token, on one line or
-    several, opens further layers, which are decompressed where they can be.  Credentials are
-    ASCII, so Latin-1 shows them in any bytes but UTF-16, which is a layer of its
-    own.  A layer with the same content from the same place is taken once, so
-    content that decodes to itself ends.  Content beyond ``max_layer_bytes`` isn't
-    unpacked: its token is reported as ``opaque``.
+    several, opens further layers, which are decompressed where they can be, damaged ones up to
+    the damage.  Credentials are ASCII, so Latin-1 shows them in any bytes but UTF-16, which is a
+    layer of its own.  A layer with the same content from the same place is taken once, so
+    content that decodes to itself ends.  Layers are made when their turn comes, and content beyond
+    ``max_layer_bytes`` is read in overlapping parts.
 
     A credential that runs over a line break within base64 may be listed twice, as a
     whole and as the part on one line, since that line could be a token by itself.
@@ -206,31 +247,16 @@ def decoded_findings(text: str, max_layer_bytes: int) -> set[tuple[str, int, int
         return set()
     found: set[tuple[str, int, int]] = set()
     places = np.arange(len(text))
-    work = [Layer(text, places, places + 1)]
-    seen = {work[0].key()}
-
-    def add(layer: Layer) -> None:
-        if layer.text and (key := layer.key()) not in seen:
-            seen.add(key)
-            work.append(layer)
-
+    work, seen = [iter([Layer(text, places, places + 1)])], set()
     while work:
-        layer = work.pop()
-        if layer.text is not text:
-            found |= {(kind, *layer.span(a, b)) for kind, a, b in plain_findings(layer.text)}
-        for decoder in (_url_decoded, _unicode_decoded, _utf16_decoded):
-            for inner in decoder(layer):
-                add(inner)
-        for content, starts, ends in _base64_decoded(layer, max_layer_bytes):
-            while content:
-                add(Layer(content.decode("latin-1"), starts, ends))
-                content, used = _unpacked(content, max_layer_bytes)
-                if not used:
-                    break
-                size = 1 if content is None else len(content)
-                starts, ends = np.broadcast_to(starts.min(), size), np.broadcast_to(ends.max(), size)
-            if content is None:
-                found.add(("opaque", int(starts[0]), int(ends[0])))
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+        elif layer.text and (key := layer.key()) not in seen:
+            seen.add(key)
+            if layer.text is not text:
+                found |= {(kind, *layer.span(a, b)) for kind, a, b in plain_findings(layer.text)}
+            work.append(_inner_layers(layer, max_layer_bytes))
     return found
 
 
