@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ CODE_BITS = 22
 UNKNOWN = "und"
 #: Drawn ids are sent to every task up to this number, so that the texts stay where they are.
 MOST_BROADCAST = 100_000
-_LETTER = np.fromiter((chr(c).isalpha() for c in range(0x30000)), bool, 0x30000)
+_LETTER = np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
 def ngram_codes(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -31,7 +32,7 @@ def ngram_codes(texts: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sizes = np.array([len(t) + LONGEST for t in lowered], np.int64)
     gap = " " * LONGEST
     chars = np.frombuffer((gap.join(lowered) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _LETTER[np.minimum(chars, len(_LETTER) - 1)]
+    letter = _LETTER[chars]
     chars = np.where(letter, chars, np.uint32(32))
     row = np.repeat(np.arange(len(texts), dtype=np.int64), sizes)
     lettered = np.bincount(row[letter], minlength=len(texts)) > 0

@@ -43,15 +43,16 @@ def boilerplate_lines(docs: DataFrame, id_col: str, text_col: str, site_col: str
 
 
 def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        site_col: str = "source", min_sites: int = 10, min_chars: int = 20) -> DataFrame:
-    """``docs`` with boilerplate lines taken out of the text, and ``removed_lines``, their number.
+                        site_col: str = "source", min_sites: int = 10, min_chars: int = 20,
+                        count_col: str = "removed_lines") -> DataFrame:
+    """``docs`` with boilerplate lines taken out of the text, and their number in ``count_col``.
 
     A line is boilerplate if ``min_sites`` different sites carry it, whatever its length,
     case and outer blanks.  Only lines without a word and under ``min_chars`` characters, such as
     a lone bracket, always stay.  The document with the smallest id keeps the line, so no
     line is lost from the corpus.
 
-    All rows and columns stay, and texts without such lines are unchanged.
+    All rows and columns stay, but for one named ``count_col``, and texts without such lines are unchanged.
     Rows with a null id or text stay as they are; a null site counts as none.  Rows
     that repeat an id are taken as parts of one document.
     """
@@ -68,5 +69,5 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     changed = joined.withColumn("left lines", F.when(F.col("drop keys").isNotNull(), left))
     return changed.select(
         *(F.coalesce(F.array_join("left lines", "\n"), docs[c]).alias(c) if c == text_col else docs[c]
-          for c in docs.columns),
-        F.coalesce(F.array_size(lines) - F.array_size("left lines"), F.lit(0)).alias("removed_lines"))
+          for c in docs.columns if c != count_col),
+        F.coalesce(F.array_size(lines) - F.array_size("left lines"), F.lit(0)).alias(count_col))

@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected_components
@@ -172,10 +172,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                      radius: int = 2) -> DataFrame:
-    """``docs`` with one document of each component of :func:`near_duplicates`, that of the smallest id.
+    """``docs`` with one row of each component of :func:`near_duplicates`, that of the smallest id.
 
-    All columns stay.  Rows without an id stay, and rows that repeat an id stay or go together.
+    All columns stay.  Of rows that repeat an id, one stays at most, told by a hash of its text.  Rows
+    without an id stay.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, radius)
-    gone = groups.groupBy(id_col).agg(F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"))
-    return docs.join(gone.where("not stays").select(id_col), id_col, "left_anti").select(docs.columns)
+    told = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
+    settled = checkpointed(told.where("not stays or rows > 1"))
+    single = docs.join(settled.select(id_col), id_col, "left_anti").select(docs.columns)
+    repeated = docs.join(settled.where("stays").select(id_col), id_col, "left_semi").select(docs.columns)
+    place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col))
+    return single.union(repeated.select("*", place.alias("place among equal ids")).where(
+        "`place among equal ids` = 1").select(docs.columns))

@@ -64,9 +64,14 @@ def test_odd_rows_do_not_break(docs, name):
     OTHERS[name](docs).collect()
 
 
+def test_boilerplate_of_its_own_result(docs):
+    once = line_dedup.without_boilerplate(docs)
+    assert line_dedup.without_boilerplate(once).columns == once.columns
+
+
 def test_stages_keep_the_columns(spark, docs, tmp_path):
     spark.createDataFrame([(1, "nothing of this kind")], "item_id int, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        for rows in (docs, docs.limit(0)):
-            assert stage(spark, rows, str(tmp_path)).schema.simpleString() == docs.schema.simpleString()
+        for rows in (docs, docs.limit(0), docs.drop("n_chars").withColumnRenamed("word", "removed_lines")):
+            assert stage(spark, rows, str(tmp_path)).schema.simpleString() == rows.schema.simpleString()

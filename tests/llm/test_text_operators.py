@@ -6,10 +6,13 @@ All texts, URLs and credentials here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import bz2
 import gzip
+import lzma
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from urllib.parse import quote
 
@@ -100,8 +103,24 @@ def test_tokens_on_lines_of_their_own_keep_their_places():
 def test_plain_secrets_and_limits():
     assert secret_scan.plain_findings("token: abc, API_KEY='abcdef' AKIA" + "A1" * 8 + " " + "0f" * 12) == [
         ("assign", 12, 27), ("access", 29, 49), ("hex", 50, 74)]
-    bomb = base64.b64encode(gzip.compress(b"0" * 100_000)).decode()
-    assert secret_scan.decoded_findings(bomb, 1000) == {("opaque", 0, len(bomb))}
+    bomb = base64.b64encode(gzip.compress(b"0" * 1_000_000)).decode()
+    assert secret_scan.decoded_findings(bomb, 100_000) == {("hex", 0, len(bomb))}
+
+
+@pytest.mark.parametrize("packer", [gzip.compress, zlib.compress, bz2.compress, lzma.compress])
+def test_secret_far_into_a_large_layer(packer):
+    content = b"".join(b"entry %d of a made-up file\n" % k for k in range(40_000))
+    encoded = base64.b64encode(packer(content + SECRET.encode() + content[:100_000])).decode()
+    assert secret_scan.decoded_findings(encoded, 200_000) == {("assign", 0, len(encoded))}
+
+
+@pytest.mark.parametrize("damage", [lambda data: data[:-8] + b"\0" * 8, lambda data: data[:-5],
+                                    lambda data: data[:-700] + b"\xff" * 700])
+def test_secret_before_the_damage_of_a_layer(damage):
+    rng = random.Random(1)
+    noise = bytes(rng.choice(b"qwertzuiop") for _ in range(6000)) if "700" in repr(damage.__code__.co_consts) else b""
+    encoded = base64.b64encode(damage(gzip.compress(LINES.encode() + b"\n" + noise))).decode()
+    assert {f[0] for f in secret_scan.decoded_findings(encoded, 10**6)} == {"assign"}
 
 
 def test_tokens_equal_those_of_the_whole_text():
@@ -193,6 +212,42 @@ def test_passages_stay_where_they_occur_first(spark):
     assert texts[2][found[0]["start"]:found[0]["end"]].strip() == passage.upper()
 
 
+def test_long_copies_are_found_wherever_they_begin(spark):
+    rng = random.Random(16)
+    vocabulary = ["".join(rng.choice("bcdfgklmnprstv") + rng.choice("aeiou") for _ in range(rng.randrange(1, 5)))
+                  for _ in range(3000)]
+
+    def words(n):
+        return " ".join(w + ("." if rng.random() < ends else "") for w in rng.choices(vocabulary, k=n))
+
+    for ends in (0.0, 0.05, 0.1, 0.2):
+        copies = [words(58) for _ in range(40)]
+        texts = [f"{words(40)} {copy} {words(40)}" for copy in copies * 2]
+        docs = table(spark, texts)
+        found = passage_dedup.repeated_passages(docs)
+        spans = {r["doc_id"]: r for r in found.collect()}
+        assert set(spans) == set(range(40, 80))
+        for doc, r in spans.items():
+            start = texts[doc].index(copies[doc - 40])
+            end = start + len(copies[doc - 40])
+            assert r["first_id"] == doc - 40 and start - 20 <= r["start"] and r["end"] <= end + 20
+            assert min(end, r["end"]) - max(start, r["start"]) > (end - start) / 2
+        left = {r["doc_id"]: r["text"] for r in passage_dedup.without_passages(docs, found).collect()}
+        assert all(left[k] == texts[k][:spans[k]["start"]] + texts[k][spans[k]["end"]:] if k in spans else
+                   left[k] == texts[k] for k in range(80))
+
+
+def test_a_batch_loaded_twice_leaves_one_row_of_each(spark):
+    rng = random.Random(12)
+    docs = table(spark, [prose(rng, 40) for _ in range(30)])
+    left = simhash.keep_one_of_each(docs.union(docs).repartition(5)).collect()
+    assert len(left) == len({r["doc_id"] for r in left}) == simhash.keep_one_of_each(docs).count()
+
+
+def test_rare_letters_are_letters():
+    assert language.ngram_codes(["\U00030000\U00030001", "12"])[2].tolist() == [True, False]
+
+
 def test_copied_and_rephrased_items_are_found(spark):
     rng = random.Random(7)
     vocabulary = ["".join(rng.choice("bcdfgklmnprstv") + rng.choice("aeiou") for _ in range(3)) for _ in range(3000)]
