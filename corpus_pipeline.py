@@ -2,6 +2,10 @@
 
 Every stage takes (spark, docs, data_dir) and returns a DataFrame; all but the
 last return the columns of ``docs``, so stages can be left out or run alone.
+
+Null and empty texts have too few words and go in the first stage.  Of rows that repeat an id
+one stays at most, from the near-duplicate stage on; rows without an id are only filtered by
+their text.  An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,8 +26,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without the lines that many sources share."""
-    cleaned = line_dedup.without_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cleaned = line_dedup.without_boilerplate(docs, count_col="lines that went")
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
