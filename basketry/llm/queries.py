@@ -16,8 +16,6 @@ URL_RULES = [
     url_filter.Rule("net", "/es/", "block"),
     url_filter.Rule("net", "/fr/", "block"),
 ]
-#: Words in a host name that mark it as unwanted; their pages are the labelled examples.
-UNWANTED_HOST_WORDS = ["adult", "bets", "casino", "spam"]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -72,11 +70,9 @@ def text_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block for every page's URL, by rule or else by a model of unwanted hosts' URLs."""
+    """Allow or block for every page's URL, by rule or else by a model of what the rules decide."""
     pages = _table(spark, data_dir, "pages")
-    host = url_filter.url_host(F.col("url"))
-    unwanted = F.greatest(*(host.contains(word) for word in UNWANTED_HOST_WORDS))
-    model = url_filter.train_url_model(pages.select("url", unwanted.cast("int").alias("unwanted")))
+    model = url_filter.train_url_model(url_filter.labelled_by_rules(pages, URL_RULES))
     return url_filter.url_verdicts(pages, URL_RULES, model)
 
 

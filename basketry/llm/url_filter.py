@@ -99,26 +99,37 @@ def _with_parts(urls: DataFrame) -> DataFrame:
     return urls.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
 
 
+def labelled_by_rules(urls: DataFrame, rules: list[Rule], url_col: str = "url") -> DataFrame:
+    """(url, unwanted) of every URL that a rule decides, as examples for those that none does."""
+    rows = _with_parts(urls.select(F.col(url_col).alias("url")))
+    rule = deciding_rule(rules, F.col("host"), F.col("path"))
+    return rows.select("url", (rule["verdict"] == "block").cast("int").alias("unwanted")).where("unwanted is not null")
+
+
 def train_url_model(labelled: DataFrame, max_rows: int = 20_000, prior_rows: int = 20, rounds: int = 10,
                     depth: int = 4, seed: int = 42) -> UrlModel:
     """Fit on ``labelled`` (url, unwanted 0 or 1; rows with a null are left out).
 
     Suffix shares count every labelled URL and lean to the overall share by
-    ``prior_rows``.  The trees are fitted on about ``max_rows`` URLs drawn by a
-    hash of the URL.  With one label only there are no trees and every URL gets it.
+    ``prior_rows``.  The trees are fitted on about ``max_rows`` different URLs drawn by a
+    hash of the URL, and both labels weigh the same, since examples don't tell how common unwanted
+    URLs are elsewhere.  With one label only there are no trees and every URL gets it.
     """
     rows = _with_parts(labelled.select("url", F.col("unwanted").cast("double").alias("label")).dropna())
-    total, unwanted = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    total, unwanted, different = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0)),
+                                          F.approx_count_distinct("url")).first()
     share = unwanted / total if total else 0.0
     if not 0 < share < 1:
         return UrlModel(None, [], share)
     suffixes = [rows.groupBy(_suffix(n).alias("suffix")).agg(
         ((F.sum("label") + share * prior_rows) / (F.count("*") + prior_rows)).alias("suffix_share"))
         for n in SUFFIX_LABELS]
-    drawn = rows.where(F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(1_000_000)) < 1_000_000 * max_rows / total)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "url"), F.lit(1_000_000))
+    drawn = rows.where(draw < 1_000_000 * max_rows / different).distinct()
     model = UrlModel(None, suffixes, share)
-    trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed)
-    model.trees = trees.fit(model.features(drawn).select("features", "label"))
+    trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=seed, weightCol="weight")
+    weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    model.trees = trees.fit(model.features(drawn).select("features", "label", weight.alias("weight")))
     return model
 
 

@@ -308,6 +308,8 @@ def test_url_parts_rules_and_model(spark):
     urls = ["http://A.com", "http://x.com/a?b", "https://w.Bad.com/en/1#t", "https://notbad.com/en/1", "no scheme", None]
     none = url_filter.UrlModel(None, [], 0.0)
     frame = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert sorted(map(tuple, url_filter.labelled_by_rules(frame, rules).collect())) == [
+        ("http://x.com/a?b", 0), ("https://notbad.com/en/1", 0), ("https://w.Bad.com/en/1#t", 1)]
     found = [tuple(r)[1:] for r in url_filter.url_verdicts(frame, rules, none).orderBy("page_id").collect()]
     assert found == [("a.com", "", None, "allow"), ("x.com", "/a", "com/", "allow"),
                      ("w.bad.com", "/en/1", "bad.com/en/", "block"), ("notbad.com", "/en/1", "com/", "allow"),
