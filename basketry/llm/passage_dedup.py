@@ -48,7 +48,8 @@ def text_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every unit of the texts: its number, span, word count and digest, and whether its text had it before.
 
     The digest is over the words in lower case, so white space, punctuation and
-    case don't tell units apart.  Spans are code points of the text as it stands.
+    case don't tell units apart.  It has 64 bits: two units may share one by chance, but not the
+    several in a row that make a passage.  Spans are code points of the text as it stands.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,17 +58,17 @@ def text_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 for row, text in enumerate(part.column("text").to_pylist()):
                     seen = set()
                     for number, (start, end, words) in enumerate(_units(text or "")):
-                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace"))
+                        digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "replace")) - 2**63
                         rows.append((row, number, start, end, len(words), digest in seen, digest))
                         seen.add(digest)
                 row, *rest = zip(*rows, strict=True) if rows else [[] for _ in NAMES]
                 ids = part.column("id").take(pa.array(row, pa.int64()))
-                kinds = [pa.int32()] * 4 + [pa.bool_(), pa.binary()]
+                kinds = [pa.int32()] * 4 + [pa.bool_(), pa.int64()]
                 yield pa.RecordBatch.from_arrays(
                     [ids, *(pa.array(c, k) for c, k in zip(rest, kinds, strict=True))], NAMES)
 
     return id_and_text(docs, id_col, text_col).where("id is not null").mapInArrow(
-        run, f"id {id_type(docs, id_col)}, unit int, start int, end int, words int, again boolean, digest binary")
+        run, f"id {id_type(docs, id_col)}, unit int, start int, end int, words int, again boolean, digest bigint")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
