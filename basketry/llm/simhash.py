@@ -182,6 +182,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.bool_or(F.col(id_col) == F.col("component_id")).alias("stays"), F.count("*").alias("rows"))
     settled = checkpointed(told.where("not stays or rows > 1"))
     single = docs.join(settled.select(id_col), id_col, "left_anti").select(docs.columns)
+    if settled.where("stays").isEmpty():
+        return single
     repeated = docs.join(settled.where("stays").select(id_col), id_col, "left_semi").select(docs.columns)
     place = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col), text_col))
     return single.union(repeated.select("*", place.alias("place among equal ids")).where(
