@@ -260,3 +260,31 @@ def eval_pass_rate(scored: DataFrame) -> DataFrame:
                     F.col("n_passed").cast("long").alias("n_passed"),
                     (F.col("n_passed") / F.col("n_cases")).alias("pass_rate"),
                     (F.col("n_passed") == F.col("n_cases")).alias("all_passed")))
+
+
+def assistant_quality_report(questions: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per UTC day and route, how the assistant's questions ended and how long answers took.
+
+    A question is ``unanswered`` without a final answer, else ``refused``, else answered at the
+    ``first_try`` or the ``second_try``.  ``unsupported_numbers`` are those of all its attempts.  The
+    median time runs to the latest attempt; questions answered before they were asked, by skewed
+    clocks, don't count for it.
+    """
+    attempts = with_verdicts(distinct_attempts(answers)).groupBy("question_id").agg(
+        F.sum(F.size("unsupported")).alias("unsupported"), F.max("answered_at").alias("answered_at"),
+        F.bool_or((F.col("attempt") == 1) & F.col("validated")).alias("at_once"))
+    ended = final_answer_select(questions, answers).select("question_id", "final_answer", "refused")
+    seconds = (F.unix_micros("answered_at") - F.unix_micros("asked_at")) / 1_000_000
+    # a day is counted from microseconds, so the session's time zone doesn't matter
+    day = F.date_from_unix_date(F.floor(F.unix_micros("asked_at") / 86_400_000_000).cast("int"))
+    outcome = (F.when(F.coalesce("final_answer", F.lit("")) == "", "unanswered").when(F.col("refused"), "refused")
+               .when(F.col("at_once"), "first_try").otherwise("second_try"))
+    rows = (questions.select("question_id", "asked_at").join(ended, "question_id")
+            .join(question_routing(questions).select("question_id", "route"), "question_id")
+            .join(attempts, "question_id", "left")
+            .select(day.alias("asked_on"), "route", outcome.alias("outcome"), "unsupported", seconds.alias("seconds")))
+    return rows.groupBy("asked_on", "route").agg(
+        F.count("*").alias("questions"),
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("first_try", "second_try", "refused", "unanswered")],
+        F.coalesce(F.sum("unsupported"), F.lit(0)).alias("unsupported_numbers"),
+        F.median(F.when(F.col("seconds") >= 0, F.col("seconds"))).alias("median_seconds"))

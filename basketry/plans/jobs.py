@@ -17,6 +17,7 @@ from basketry.operators import demographics as demo
 from basketry.operators import departments as dep
 from basketry.operators import household as hh
 from basketry.operators import personalize as per
+from basketry.operators import repurchase
 from basketry.operators import retrieval as ret
 from basketry.operators.profiles import adjusted_rand_index
 from basketry.plans import outputs
@@ -259,6 +260,16 @@ def final_answer_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ans.final_answer_select(_questions(spark, data_dir), _answers(spark, data_dir))
 
 
+def assistant_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the analyst assistant did, per day and kind of question."""
+    return ans.assistant_quality_report(_questions(spark, data_dir), _answers(spark, data_dir))
+
+
+def household_repurchase_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular products of every household and when they are due again."""
+    return repurchase.household_repurchase_due(_txn(spark, data_dir))
+
+
 def repeated_question_reuse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated questions pointed at the first one whose answer they reuse."""
     return ans.repeated_question_reuse(_questions(spark, data_dir))
