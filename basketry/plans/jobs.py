@@ -17,7 +17,7 @@ from basketry.operators import demographics as demo
 from basketry.operators import departments as dep
 from basketry.operators import household as hh
 from basketry.operators import personalize as per
-from basketry.operators import repurchase
+from basketry.operators import placement, repurchase
 from basketry.operators import retrieval as ret
 from basketry.operators.profiles import adjusted_rand_index
 from basketry.plans import outputs
@@ -265,6 +265,11 @@ def assistant_quality_report_job(spark: SparkSession, data_dir: str) -> DataFram
     return ans.assistant_quality_report(_questions(spark, data_dir), _answers(spark, data_dir))
 
 
+def promotion_placement_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with displays and mailers against the same stores' usual sales."""
+    return placement.promotion_placement_effect(_txn(spark, data_dir), _t(spark, data_dir, "causal_data"))
+
+
 def household_repurchase_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular products of every household and when they are due again."""
     return repurchase.household_repurchase_due(_txn(spark, data_dir))
