@@ -1,11 +1,12 @@
-"""Fair test groups for campaigns."""
+"""What campaigns added: fair test groups beforehand, matched comparisons afterwards."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.household import HH
+from basketry.operators.household import HH, households
+from basketry.operators.personalize import Z_95, campaign_ids, pooled_stats
 from basketry.session import checkpointed
 
 SEG = "segment_id"
@@ -43,3 +44,61 @@ def campaign_test_groups(txn: DataFrame, segments: DataFrame, seed: int = 42) ->
     treated = first_treated == (F.col("place") % 2 == 1)
     return placed.select(HH, SEG, pair.cast("int").alias("pair_no"), "total_spend",
                          F.when(treated, "treatment").otherwise("control").alias("test_group"))
+
+
+def spend_around_campaigns(txn: DataFrame, campaign_desc: DataFrame) -> DataFrame:
+    """Every household and campaign with ``spend`` in its days and ``prior``, cents spent in as many days before."""
+    length = F.col("END_DAY") - F.col("START_DAY") + 1
+    days = campaign_desc.select(F.col("CAMPAIGN").alias("campaign"), "START_DAY",
+                                F.explode(F.sequence(F.col("START_DAY") - length, "END_DAY")).alias("DAY"))
+    daily, during = txn.groupBy(HH, "DAY").agg(F.sum("SALES_VALUE").alias("day_spend")), F.col("DAY") >= F.col("START_DAY")
+    spent = daily.join(days, "DAY").groupBy(HH, "campaign").agg(
+        F.sum(F.when(during, F.col("day_spend"))).alias("spend"),
+        F.round(F.sum(F.when(~during, F.col("day_spend"))) * 100).cast("long").alias("prior"))
+    campaigns = F.array(*[F.lit(c) for c in campaign_ids(campaign_desc)]).cast("array<int>")
+    everyone = households(txn).withColumn("campaign", F.explode(campaigns))
+    return everyone.join(spent, [HH, "campaign"], "left").fillna(0, ["spend", "prior"])
+
+
+def campaign_matched_effect(txn: DataFrame, campaign_table: DataFrame, campaign_desc: DataFrame,
+                            segments: DataFrame) -> DataFrame:
+    """What recipients spent more than households of their segment that had spent the same before.
+
+    A recipient is compared with the mean of those without the campaign whose prior spend is closest,
+    all of them on ties.  Households with the same prior spend have the same matches, so only one row per
+    segment, campaign and prior amount is ordered, however many households there are.
+    """
+    received = campaign_table.select(HH, F.col("CAMPAIGN").alias("campaign")).distinct().withColumn("received", F.lit(True))
+    panel = (spend_around_campaigns(txn, campaign_desc).join(segments.select(HH, SEG), HH)
+             .join(received, [HH, "campaign"], "left"))
+    treated = F.when(F.col("received"), F.col("spend"))
+    control = F.when(F.col("received").isNull(), F.col("spend"))
+    amounts = panel.groupBy(SEG, "campaign", "prior").agg(
+        F.count(treated).alias("treated_n"), F.avg(treated).alias("treated_mean"), F.var_samp(treated).alias("var"),
+        F.count(control).alias("n"), F.sum(control).alias("total"))
+    known = F.when(F.col("n") > 0, F.struct("prior", "n", "total"))
+    group = Window.partitionBy(SEG, "campaign")
+    for name, order in (("below", F.col("prior")), ("above", F.desc("prior"))):
+        so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        amounts = amounts.withColumn(name, F.last(known, ignorenulls=True).over(so_far))
+    down, up = F.col("prior") - F.col("below.prior"), F.col("above.prior") - F.col("prior")
+    nearest = F.least(down, up)
+
+    def of_nearest(field: str) -> F.Column:
+        low = F.when(down == nearest, F.col(f"below.{field}")).otherwise(0)
+        return low + F.when((up == nearest) & (up > 0), F.col(f"above.{field}")).otherwise(0)
+
+    matched = amounts.where("treated_n > 0").select(
+        SEG, "campaign", "treated_n", "treated_mean", "var", (of_nearest("total") / of_nearest("n")).alias("matched_mean"),
+        nearest.alias("gap")).where("gap is not null")
+    n = F.col("treated_n")
+    effects = pooled_stats(matched.select(SEG, "campaign", "treated_n", (F.col("treated_mean") - F.col("matched_mean"))
+                                          .alias("treated_mean"), F.col("var").alias("treated_var")),
+                           [SEG, "campaign"], sides=("treated",)).select(
+        SEG, "campaign", F.col("treated_mean").alias("effect"), F.coalesce("treated_var", F.lit(0.0)).alias("var"))
+    means = matched.groupBy(SEG, "campaign").agg(*[
+        (F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in ("treated_mean", "matched_mean", "gap")], F.sum(n).alias("treated_n"))
+    half = Z_95 * F.sqrt(F.col("var") / n)
+    return means.join(effects, [SEG, "campaign"]).select(
+        SEG, "campaign", "treated_n", "treated_mean", "matched_mean", "effect", (F.col("effect") - half).alias("ci_lower"),
+        (F.col("effect") + half).alias("ci_upper"), (F.col("gap") / 100).alias("mean_gap"))

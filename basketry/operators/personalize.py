@@ -191,13 +191,13 @@ def _group_stats(df: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def pooled_stats(stats: DataFrame, keys: list[str]) -> DataFrame:
+def pooled_stats(stats: DataFrame, keys: list[str], sides: tuple[str, ...] = ("treated", "control")) -> DataFrame:
     """Counts, means and sample variances of the union of groups, from those of each group.
 
     Squares within the groups and those between their means add up to the squares of the union.
     """
     group, out = Window.partitionBy(*keys), []
-    for side in ("treated", "control"):
+    for side in sides:
         n, mean, variance = F.col(f"{side}_n"), F.col(f"{side}_mean"), F.col(f"{side}_var")
         whole = F.sum(n * mean).over(group) / F.sum(n).over(group)
         squares = F.coalesce((n - 1) * variance, F.lit(0.0)) + n * (mean - whole) * (mean - whole)
