@@ -14,9 +14,12 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+MOST_PARTS = 16
+
 
 def new_run_id() -> str:
     """Sortable by time, unique across writers."""
@@ -63,20 +66,23 @@ def latest_committed(spark: SparkSession, base: str, name: str) -> tuple[str, in
     runs = committed_runs(spark, base, name)
     if not runs:
         return None
-    rows = int(read_text(spark, f"{base}/{name}/_committed/{runs[-1]}").strip() or 0)
+    rows = int(read_text(spark, f"{base}/{name}/_committed/{runs[-1]}").split("\n")[0])
     return f"{base}/{name}/{runs[-1]}", rows
 
 
 def write_committed(df: DataFrame, base: str, name: str, run_id: str | None = None,
-                    sort_by: list[str] | None = None) -> tuple[str, int]:
-    """Write ``df`` as a new run of table ``name`` and commit it; returns (path, rows)."""
+                    sort_by: list[str] | None = None, replaced: list[str] = ()) -> tuple[str, int]:
+    """Write ``df`` as a new run of table ``name`` and commit it; returns (path, rows).
+
+    Of a table in parts, the run can take the place of others, from the moment of its commit.
+    """
     spark = df.sparkSession
     run = f"run-{run_id or new_run_id()}"
     path = f"{base}/{name}/{run}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.parquet(path)
     rows = spark.read.parquet(path).count()
-    write_text(spark, f"{base}/{name}/_committed/{run}", str(rows))
+    write_text(spark, f"{base}/{name}/_committed/{run}", "\n".join([str(rows), *replaced]))
     return path, rows
 
 
@@ -85,12 +91,41 @@ def read_committed(spark: SparkSession, base: str, name: str) -> DataFrame | Non
     return spark.read.parquet(found[0]) if found else None
 
 
-def read_all_committed(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    """The rows of all committed writes of a table that is written in parts."""
+def live_parts(spark: SparkSession, base: str, name: str) -> list[str]:
+    """The committed writes of a table in parts that no other has taken the place of."""
     runs = committed_runs(spark, base, name)
+    gone = {part for run in runs if _level(run)
+            for part in read_text(spark, f"{base}/{name}/_committed/{run}").split("\n")[1:]}
+    return [run for run in runs if run not in gone]
+
+
+def read_all_committed(spark: SparkSession, base: str, name: str) -> DataFrame | None:
+    """The rows of a table that is written in parts."""
+    runs = live_parts(spark, base, name)
     return spark.read.parquet(*[f"{base}/{name}/{run}" for run in runs]) if runs else None
 
 
+def _level(run: str) -> int:
+    """How often the rows of a part have been merged."""
+    return int(run.split("-")[1].removeprefix("level")) if run.startswith("run-level") else 0
+
+
+def merge_parts(spark: SparkSession, base: str, name: str, merged: Callable[[DataFrame], DataFrame],
+                most: int = MOST_PARTS) -> None:
+    """Merge parts of equal level into one of the next, wherever there are ``most`` of them.
+
+    So readers open few parts, and a row is written again only a few times, however many parts come in.
+    """
+    live = live_parts(spark, base, name)
+    for level in range(max(map(_level, live), default=0) + 1):
+        parts = [run for run in live if _level(run) == level]
+        if len(parts) >= most:
+            rows = merged(spark.read.parquet(*[f"{base}/{name}/{run}" for run in parts]))
+            run = f"level{level + 1}-{new_run_id()}"
+            write_committed(rows, base, name, run, replaced=parts)
+            live.append(f"run-{run}")
+
+
 def open_run(spark: SparkSession, base: str, fresh: bool = False) -> tuple[str, bool]:
     """The folder of the newest run below ``base`` and whether it is committed.
 

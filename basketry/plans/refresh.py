@@ -156,11 +156,12 @@ def merge_window(rows: DataFrame, out_dir: str, window: str) -> None:
     stay exact across windows.  A window that is merged again changes nothing.
     """
     spark = rows.sparkSession
-    merged = outputs.committed_runs(spark, out_dir, "households")
+    merged = [run for run in outputs.committed_runs(spark, out_dir, "households") if "_" in run]
     if any(run.partition("_")[2] == window for run in merged):
         return
     run = f"{outputs.new_run_id()}_{window}"
-    seen, held = _stored(spark, out_dir, "household_keys", merged), _stored(spark, out_dir, "households", merged)
+    held = outputs.read_all_committed(spark, out_dir, "households")
+    seen = spark.read.parquet(*[f"{out_dir}/household_keys/{run}" for run in merged]) if merged else None
     new = checkpointed(hh.household_sums(rows))
     keys = hh.household_keys(rows)
     if seen is not None:
@@ -169,19 +170,20 @@ def merge_window(rows: DataFrame, out_dir: str, window: str) -> None:
     states = new.join(hh.key_counts(spark.read.parquet(path)), HH, "left").fillna(0, list(hh.KEYS))
     if held is not None:
         touched = held.join(new.select(HH), HH, "left_semi")
-        states = hh.merged_states(hh.newest(touched, "version").drop("version").unionByName(states))
+        states = hh.merged_states(newest_states(touched).drop("version").unionByName(states))
     # the households are committed last: keys without them belong to a merge that was stopped
     outputs.write_committed(states.withColumn("version", F.lit(run)), out_dir, "households", run)
+    outputs.merge_parts(spark, out_dir, "households", newest_states)
 
 
-def _stored(spark: SparkSession, out_dir: str, name: str, runs: list[str]) -> DataFrame | None:
-    return spark.read.parquet(*[f"{out_dir}/{name}/{run}" for run in runs]) if runs else None
+def newest_states(states: DataFrame) -> DataFrame:
+    """The state of each household after the last merge that touched it."""
+    return hh.newest(states, "version")
 
 
 def household_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The household measures after all merged windows, as :func:`household_etl` gives them for all rows."""
-    merged = outputs.committed_runs(spark, out_dir, "households")
-    return hh.state_measures(hh.newest(_stored(spark, out_dir, "households", merged), "version"))
+    return hh.state_measures(newest_states(outputs.read_all_committed(spark, out_dir, "households")))
 
 
 def household_feature_upsert(spark: SparkSession, data_dir: str, out_dir: str,

@@ -4,8 +4,8 @@ Sources are folders that receive Parquet files over time.  Every job keeps its
 progress in a checkpoint folder, so it can be stopped at any moment and
 started again without losing or doubling rows.  An aggregate is kept as parts: each
 micro-batch is reduced to sums, counts and maxima that can be merged, and
-committed once (see :mod:`basketry.plans.outputs`).  Its table merges the parts
-committed so far, so all its columns are from the same moment, a late row updates
+committed once (see :mod:`basketry.plans.outputs`), and parts are merged as they pile up.
+Its table merges what is committed so far, so all its columns are from the same moment, a late row updates
 its household or week however late it is, and a batch costs what it holds.
 """
 
@@ -40,12 +40,14 @@ def check_stream_schema(spark: SparkSession, source: str) -> None:
         raise SourceSchemaError("transaction stream lacks columns: " + ", ".join(missing))
 
 
-def _parts_sink(base: str, name: str, reduced: Callable[[DataFrame], DataFrame]):
-    """foreachBatch writer: the reduced micro-batch as one committed part, once."""
+def _parts_sink(base: str, name: str, reduced: Callable[[DataFrame], DataFrame],
+                merged: Callable[[DataFrame], DataFrame]):
+    """foreachBatch writer: the reduced micro-batch as one committed part, once; many parts are merged."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         epoch = f"{epoch_id:020d}-"
         if not any(run.startswith(f"run-{epoch}") for run in outputs.committed_runs(batch.sparkSession, base, name)):
             outputs.write_committed(reduced(batch), base, name, run_id=f"{epoch}{uuid.uuid4().hex[:12]}")
+        outputs.merge_parts(batch.sparkSession, base, name, merged)
     return write
 
 
@@ -71,10 +73,11 @@ def ingest_transactions(spark: SparkSession, source: str, target: str, checkpoin
 
 
 def _aggregate_stream(spark: SparkSession, source: str, out: str, name: str, checkpoint: str,
-                      files_per_batch: int | None, reduced: Callable[[DataFrame], DataFrame]) -> None:
+                      files_per_batch: int | None, reduced: Callable[[DataFrame], DataFrame],
+                      merged: Callable[[DataFrame], DataFrame]) -> None:
     check_stream_schema(spark, source)
     _run(transaction_stream(spark, source, files_per_batch).writeStream
-         .option("checkpointLocation", checkpoint).foreachBatch(_parts_sink(out, name, reduced)))
+         .option("checkpointLocation", checkpoint).foreachBatch(_parts_sink(out, name, reduced, merged)))
 
 
 def household_spend_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -84,7 +87,12 @@ def household_spend_stream(spark: SparkSession, source: str, out: str, checkpoin
         return batch.groupBy(HH, "BASKET_ID").agg(
             F.sum("SALES_VALUE").alias("spend"), F.count(F.lit(1)).alias("lines"),
             F.max("DAY").alias("last_day"), F.max("ingested_at").alias("last_ingested_at"))
-    _aggregate_stream(spark, source, out, "household_baskets", checkpoint, files_per_batch, reduced)
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(HH, "BASKET_ID").agg(
+            F.sum("spend").alias("spend"), F.sum("lines").alias("lines"), F.max("last_day").alias("last_day"),
+            F.max("last_ingested_at").alias("last_ingested_at"))
+    _aggregate_stream(spark, source, out, "household_baskets", checkpoint, files_per_batch, reduced, merged)
 
 
 def household_spend_table(spark: SparkSession, out: str) -> DataFrame:
@@ -109,7 +117,10 @@ def weekly_department_stream(spark: SparkSession, source: str, product: DataFram
                                                                F.count(F.lit(1)).alias("lines"))
         department = F.coalesce(F.col("product_department"), F.lit("UNKNOWN")).alias("department")
         return lines.join(products, "PRODUCT_ID", "left").groupBy("WEEK_NO", department, HH).agg(*sums)
-    _aggregate_stream(spark, source, out, "week_departments", checkpoint, files_per_batch, reduced)
+
+    def merged(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("WEEK_NO", "department", HH).agg(*sums)
+    _aggregate_stream(spark, source, out, "week_departments", checkpoint, files_per_batch, reduced, merged)
 
 
 def weekly_department_table(spark: SparkSession, out: str) -> DataFrame:

@@ -38,12 +38,29 @@ def test_aggregates_stay_current_over_stops_and_late_rows(spark, tmp_path):
 
 
 def test_a_batch_that_is_delivered_again_counts_once(spark, tmp_path):
-    write = st._parts_sink(str(tmp_path), "parts", lambda batch: batch)
+    write = st._parts_sink(str(tmp_path), "parts", lambda batch: batch, lambda parts: parts)
     for _ in range(2):
         write(spark.range(3), 7)
     assert st.outputs.read_all_committed(spark, str(tmp_path), "parts").count() == 3
 
 
+def test_parts_are_merged_as_they_pile_up(spark, tmp_path):
+    base = str(tmp_path)
+
+    def merged(parts):
+        return parts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    for batch in range(1, 15):
+        part = spark.range(3).selectExpr("id key", "1L n")
+        st.outputs.write_committed(part, base, "parts", run_id=f"{batch:020d}-x")
+        st.outputs.merge_parts(spark, base, "parts", merged, most=3)
+        live = st.outputs.live_parts(spark, base, "parts")
+        assert len(live) <= 6
+        rows = merged(st.outputs.read_all_committed(spark, base, "parts")).collect()
+        assert {tuple(r) for r in rows} == {(k, batch) for k in range(3)}
+    assert sum(run.startswith("run-level2") for run in live) == 1
+
+
 def test_a_missing_column_stops_the_job(spark, tmp_path):
     spark.range(1).write.parquet(str(tmp_path / "in" / "a"))
     with pytest.raises(SourceSchemaError, match="BASKET_ID"):

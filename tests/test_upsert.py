@@ -34,6 +34,14 @@ def test_windows_add_up_and_a_repeated_one_changes_nothing(spark, tmp_path):
     written = [spark.read.parquet(f"{out}/households/{run}").select("household_key").collect() for run in runs]
     assert [{r[0] for r in rows} for rows in written] == [{r[0] for r in rows} for rows in windows]
 
+    outputs.merge_parts(spark, out, "households", refresh.newest_states, most=3)
+    assert len(outputs.live_parts(spark, out, "households")) == 1
+    more = _rows(rng, 20, range(30))
+    refresh.merge_window(spark.createDataFrame(windows[0], SCHEMA), out, "w0")
+    refresh.merge_window(spark.createDataFrame(more, SCHEMA), out, "w3")
+    assert_same_rows(refresh.household_table(spark, out).collect(),
+                     hh.household_etl(spark.createDataFrame(everything + more, SCHEMA)).collect())
+
 
 def test_a_stopped_merge_is_redone(spark, tmp_path, monkeypatch):
     rng, out = random.Random(6), str(tmp_path)
