@@ -20,7 +20,7 @@ from basketry.operators import personalize as per
 from basketry.operators import placement, repurchase
 from basketry.operators import retrieval as ret
 from basketry.operators.profiles import adjusted_rand_index
-from basketry.plans import outputs
+from basketry.plans import outputs, scoring
 from basketry.session import checkpointed, shared_dir
 from basketry.sources.checks import check_sources, source_schema_check
 from basketry.sources.tables import read_table
@@ -270,6 +270,11 @@ def promotion_placement_effect_job(spark: SparkSession, data_dir: str) -> DataFr
     return placement.promotion_placement_effect(_txn(spark, data_dir), _t(spark, data_dir, "causal_data"))
 
 
+def household_lapse_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of every active household to stop buying; model and quality go below the session's shared folder."""
+    return scoring.household_lapse_risk(spark, _txn(spark, data_dir), f"{shared_dir(spark)}/lapse/{outputs.new_run_id()}")
+
+
 def household_repurchase_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular products of every household and when they are due again."""
     return repurchase.household_repurchase_due(_txn(spark, data_dir))
