@@ -282,7 +282,7 @@ def bootstrap_stability(sweep: KSweep, runs: int = BOOTSTRAP_RUNS, seed: int = S
     Returns (run, n_sampled, ari) tuples.  The resamples keep the full data's
     standardisation.
     """
-    if sweep.best is None:
+    if sweep.best is None or not runs:
         return []
     fits = run_fits(sweep.table, [(sweep.best.k, run) for run in range(runs)], seed, starts)
     both = labels_of(sweep.table, {"whole": sweep.best} | {f"run_{f.sample}": f for f in fits})

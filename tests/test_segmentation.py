@@ -11,6 +11,7 @@ from basketry.operators import clustering as cl
 from basketry.operators import household as hh
 from basketry.operators import kmeans as km
 from basketry.plans import jobs, refresh
+from basketry.plans import segmentation as seg
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,17 @@ def test_sweep_silhouette_equals_that_of_its_labels(features):
     assert selected[3] == pytest.approx(cl.silhouette_squared(features, names, sweep.labels).first()["silhouette"])
     runs = cl.bootstrap_stability(sweep, 2, starts=3)
     assert [(r[0], r[1]) for r in runs] == [(0, 240), (1, 240)] and all(r[2] > 0.9 for r in runs)
+    assert cl.bootstrap_stability(sweep, 0) == []
+
+
+def test_whole_segmentation_with_and_without_cross_checks(features):
+    whole = seg.segment_households(features, (3, 4), bootstrap_runs=2)
+    assert whole.selected_k == 3 and whole.gmm_ari > 0.9 and whole.mean_bootstrap_ari > 0.9
+    plain = seg.segment_households(features, (3, 4), gmm_check=False, bootstrap_runs=0)
+    assert (plain.gmm_ari, plain.mean_bootstrap_ari, plain.silhouette) == (None, None, whole.silhouette)
+    assert sorted(plain.segments.collect()) == sorted(whole.segments.collect())
+    profiles = seg.segment_profiles(features, whole.segments, seg.run_metadata(whole)).collect()
+    assert [p["size"] for p in profiles] == [100, 100, 100] and profiles[0]["metadata"]["selected_k"] == 3
 
 
 def test_fewer_distinct_households_than_segments(spark):
