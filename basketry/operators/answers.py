@@ -283,8 +283,8 @@ def assistant_quality_report(questions: DataFrame, answers: DataFrame) -> DataFr
             .join(question_routing(questions).select("question_id", "route"), "question_id")
             .join(attempts, "question_id", "left")
             .select(day.alias("asked_on"), "route", outcome.alias("outcome"), "unsupported", seconds.alias("seconds")))
+    outcomes = ("first_try", "second_try", "refused", "unanswered")
     return rows.groupBy("asked_on", "route").agg(
-        F.count("*").alias("questions"),
-        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("first_try", "second_try", "refused", "unanswered")],
+        F.count("*").alias("questions"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes],
         F.coalesce(F.sum("unsupported"), F.lit(0)).alias("unsupported_numbers"),
         F.median(F.when(F.col("seconds") >= 0, F.col("seconds"))).alias("median_seconds"))

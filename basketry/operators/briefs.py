@@ -31,7 +31,8 @@ def _lines(rows: DataFrame, order: str, line: Column, name: str) -> DataFrame:
     return listed.select("CAMPAIGN", F.array_join(F.transform("l", lambda x: x["line"]), "\n").alias(name))
 
 
-def campaign_briefs(campaign_desc: DataFrame, reach: DataFrame, uplift: DataFrame, product_sales: DataFrame) -> DataFrame:
+def campaign_briefs(campaign_desc: DataFrame, reach: DataFrame, uplift: DataFrame,
+                    product_sales: DataFrame) -> DataFrame:
     """(file_name, content) per campaign: its days, reach, extra spend per segment and best coupon products.
 
     ``reach``, ``uplift`` and ``product_sales`` are the results of ``campaign_reach_summary``,
@@ -43,8 +44,8 @@ def campaign_briefs(campaign_desc: DataFrame, reach: DataFrame, uplift: DataFram
                         money(F.col("ci_lower")), money(F.col("ci_upper"))), "segments")
     best = Window.partitionBy("CAMPAIGN").orderBy(F.desc("sales"), "PRODUCT_ID")
     ranked = product_sales.withColumn("place", F.row_number().over(best)).where(F.col("place") <= BRIEF_PRODUCTS)
-    products = _lines(ranked, "place", F.format_string("%d. Product %d: %s", "place", "PRODUCT_ID", money(F.col("sales"))),
-                      "products")
+    product = F.format_string("%d. Product %d: %s", "place", "PRODUCT_ID", money(F.col("sales")))
+    products = _lines(ranked, "place", product, "products")
     rows = (campaign_desc.join(reach.withColumnRenamed("campaign", "CAMPAIGN"), "CAMPAIGN")
             .join(segments, "CAMPAIGN", "left").join(products, "CAMPAIGN", "left"))
     content = F.format_string(

@@ -20,7 +20,8 @@ def places_by_spend(spend: DataFrame, ranges: int = RANGES) -> DataFrame:
     range is sorted at a time, and the households of the ranges above are added from their counts.
     """
     shares = F.array(*[F.lit(k / ranges) for k in range(1, ranges)])
-    edges = spend.groupBy(SEG).agg(F.array_distinct(F.percentile_approx("total_spend", shares, 10 * ranges)).alias("edges"))
+    edges = spend.groupBy(SEG).agg(
+        F.array_distinct(F.percentile_approx("total_spend", shares, 10 * ranges)).alias("edges"))
     above = F.size(F.filter("edges", lambda edge: edge > F.col("total_spend")))
     dealt = checkpointed(spend.join(edges, SEG).select(*spend.columns, above.alias("range")))
     before = Window.partitionBy(SEG).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +52,8 @@ def spend_around_campaigns(txn: DataFrame, campaign_desc: DataFrame) -> DataFram
     length = F.col("END_DAY") - F.col("START_DAY") + 1
     days = campaign_desc.select(F.col("CAMPAIGN").alias("campaign"), "START_DAY",
                                 F.explode(F.sequence(F.col("START_DAY") - length, "END_DAY")).alias("DAY"))
-    daily, during = txn.groupBy(HH, "DAY").agg(F.sum("SALES_VALUE").alias("day_spend")), F.col("DAY") >= F.col("START_DAY")
+    daily = txn.groupBy(HH, "DAY").agg(F.sum("SALES_VALUE").alias("day_spend"))
+    during = F.col("DAY") >= F.col("START_DAY")
     spent = daily.join(days, "DAY").groupBy(HH, "campaign").agg(
         F.sum(F.when(during, F.col("day_spend"))).alias("spend"),
         F.round(F.sum(F.when(~during, F.col("day_spend"))) * 100).cast("long").alias("prior"))
@@ -68,7 +70,7 @@ def campaign_matched_effect(txn: DataFrame, campaign_table: DataFrame, campaign_
     all of them on ties.  Households with the same prior spend have the same matches, so only one row per
     segment, campaign and prior amount is ordered, however many households there are.
     """
-    received = campaign_table.select(HH, F.col("CAMPAIGN").alias("campaign")).distinct().withColumn("received", F.lit(True))
+    received = campaign_table.select(HH, F.col("CAMPAIGN").alias("campaign"), F.lit(True).alias("received")).distinct()
     panel = (spend_around_campaigns(txn, campaign_desc).join(segments.select(HH, SEG), HH)
              .join(received, [HH, "campaign"], "left"))
     treated = F.when(F.col("received"), F.col("spend"))
@@ -89,16 +91,16 @@ def campaign_matched_effect(txn: DataFrame, campaign_table: DataFrame, campaign_
         return low + F.when((up == nearest) & (up > 0), F.col(f"above.{field}")).otherwise(0)
 
     matched = amounts.where("treated_n > 0").select(
-        SEG, "campaign", "treated_n", "treated_mean", "var", (of_nearest("total") / of_nearest("n")).alias("matched_mean"),
-        nearest.alias("gap")).where("gap is not null")
+        SEG, "campaign", "treated_n", "treated_mean", "var",
+        (of_nearest("total") / of_nearest("n")).alias("matched_mean"), nearest.alias("gap")).where("gap is not null")
     n = F.col("treated_n")
     effects = pooled_stats(matched.select(SEG, "campaign", "treated_n", (F.col("treated_mean") - F.col("matched_mean"))
                                           .alias("treated_mean"), F.col("var").alias("treated_var")),
                            [SEG, "campaign"], sides=("treated",)).select(
         SEG, "campaign", F.col("treated_mean").alias("effect"), F.coalesce("treated_var", F.lit(0.0)).alias("var"))
-    means = matched.groupBy(SEG, "campaign").agg(*[
-        (F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in ("treated_mean", "matched_mean", "gap")], F.sum(n).alias("treated_n"))
+    means = matched.groupBy(SEG, "campaign").agg(F.sum(n).alias("treated_n"), *[
+        (F.sum(n * F.col(c)) / F.sum(n)).alias(c) for c in ("treated_mean", "matched_mean", "gap")])
     half = Z_95 * F.sqrt(F.col("var") / n)
     return means.join(effects, [SEG, "campaign"]).select(
-        SEG, "campaign", "treated_n", "treated_mean", "matched_mean", "effect", (F.col("effect") - half).alias("ci_lower"),
-        (F.col("effect") + half).alias("ci_upper"), (F.col("gap") / 100).alias("mean_gap"))
+        SEG, "campaign", "treated_n", "treated_mean", "matched_mean", "effect",
+        (F.col("effect") - half).alias("ci_lower"), (F.col("effect") + half).alias("ci_upper"), (F.col("gap") / 100).alias("mean_gap"))

@@ -33,7 +33,8 @@ def lapse_signs(txn: DataFrame, weeks: list[int]) -> DataFrame:
     # one more week without a purchase keeps rates below 1
     rate = F.col("bought") / (F.least(F.lit(HABIT_WEEKS), now - F.col("first") + 1) + 1)
     return known.select(HH, "as_of_week", since.alias("weeks_since"), rate.alias("rate"),
-                        F.pow(1 - rate, F.lit(LAPSE_WEEKS)).alias("silence"), F.pow(1 - rate, since).alias("surprise"), "lapsed")
+                        F.pow(1 - rate, F.lit(LAPSE_WEEKS)).alias("silence"),
+                        F.pow(1 - rate, since).alias("surprise"), "lapsed")
 
 
 def _vectors(signs: DataFrame) -> DataFrame:

@@ -28,10 +28,12 @@ def promotion_placement_effect(txn: DataFrame, causal: DataFrame) -> DataFrame:
         F.count("*").alias("store_weeks"), F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"))
     usual, store = F.col("placement").isNull(), Window.partitionBy("PRODUCT_ID", "STORE_ID")
     weeks = store_weeks.groupBy("STORE_ID").agg(F.count("*").alias("weeks"))
-    rated = (by_store.withColumn("usual_sales", F.coalesce(F.sum(F.when(usual, F.col("sales"))).over(store), F.lit(0.0)))
+    usual_sales = F.coalesce(F.sum(F.when(usual, F.col("sales"))).over(store), F.lit(0.0))
+    rated = (by_store.withColumn("usual_sales", usual_sales)
              .withColumn("placed_weeks", F.sum(F.when(~usual, F.col("store_weeks"))).over(store))
              .where(~usual).join(weeks, "STORE_ID").where("weeks > placed_weeks"))
     expected = F.sum(F.col("store_weeks") * F.col("usual_sales") / (F.col("weeks") - F.col("placed_weeks")))
     return rated.groupBy(F.col("PRODUCT_ID").alias("product_id"), "placement").agg(
-        F.sum("store_weeks").alias("store_weeks"), F.sum("sales").alias("sales"), expected.alias("expected_sales")).select(
+        F.sum("store_weeks").alias("store_weeks"), F.sum("sales").alias("sales"),
+        expected.alias("expected_sales")).select(
         "*", F.when(F.col("expected_sales") >= 1e-6, F.col("sales") / F.col("expected_sales")).alias("sales_ratio"))

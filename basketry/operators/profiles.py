@@ -179,7 +179,8 @@ def radar_values(features: DataFrame, segments: DataFrame,
     """Per segment and feature, segment and population means scaled by
     greatest(segment, population, 1e-9) for a radar chart."""
     m = F.greatest("segment_mean", "population_mean", F.lit(1e-9))
-    return segment_means(features, segments, names).join(F.broadcast(population_measures(features, names)), "pos").select(
+    population = F.broadcast(population_measures(features, names))
+    return segment_means(features, segments, names).join(population, "pos").select(
         F.col(SEG).cast("int").alias(SEG), "feature", (F.col("segment_mean") / m).alias("seg_scaled"),
         (F.col("population_mean") / m).alias("pop_scaled"))
 
@@ -233,9 +234,10 @@ def adjusted_rand_index(labels: DataFrame, a: str, b: str, by: list[str] = ()) -
 
     counts = labels.groupBy(*by, a, b).agg(F.count("*").alias("n"))
     # every count three times: as it is, and towards the marginal of either label
-    sides = F.array(*[F.struct(F.lit(side).alias("side"), first.cast("string").alias("x"), second.cast("string").alias("y"))
-                      for side, first, second in (("both", F.col(a), F.col(b)), ("a", F.col(a), F.lit(None)),
-                                                  ("b", F.lit(None), F.col(b)))])
+    none = F.lit(None)
+    sides = F.array(*[
+        F.struct(F.lit(side).alias("side"), first.cast("string").alias("x"), second.cast("string").alias("y"))
+        for side, first, second in (("both", F.col(a), F.col(b)), ("a", F.col(a), none), ("b", none, F.col(b)))])
     sums = counts.select(*by, "n", F.inline(sides)).groupBy(*by, "side", "x", "y").agg(F.sum("n").alias("n"))
     found = sums.groupBy(*by).agg(
         *[F.sum(F.when(F.col("side") == side, pairs(F.col("n")))).alias(side) for side in ("both", "a", "b")],

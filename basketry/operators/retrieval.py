@@ -111,7 +111,8 @@ def nearest_cards(questions: DataFrame, answers: DataFrame, k: int = TOP_CARDS)
     added = (begun.select("id", "card_id").join(others, "id").join(offered, ["card_id", "term"])
              .groupBy("id", "card_id").agg(product.alias("score")))
     first = [row["id"] for row in cards.orderBy("id").limit(k).collect()]
-    fillers = asked.select("id", F.explode(F.lit(first).cast("array<bigint>")).alias("card_id"), F.lit(0.0).alias("score"))
+    fillers = asked.select("id", F.explode(F.lit(first).cast("array<bigint>")).alias("card_id"),
+                           F.lit(0.0).alias("score"))
     order = Window.partitionBy("id").orderBy(F.round("score", 12).desc(), "card_id")
     ranked = (begun.unionByName(added).unionByName(fillers).groupBy("id", "card_id").agg(F.sum("score").alias("score"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))

@@ -272,7 +272,8 @@ def promotion_placement_effect_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def household_lapse_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk of every active household to stop buying; model and quality go below the session's shared folder."""
-    return scoring.household_lapse_risk(spark, _txn(spark, data_dir), f"{shared_dir(spark)}/lapse/{outputs.new_run_id()}")
+    folder = f"{shared_dir(spark)}/lapse/{outputs.new_run_id()}"
+    return scoring.household_lapse_risk(spark, _txn(spark, data_dir), folder)
 
 
 def household_repurchase_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
