@@ -2,8 +2,8 @@
 
 Fits settle on a bounded sample first.  Then every round is one Spark job for all fits
 that still move: tasks stream their rows and return counts and sums per cluster, and
-only the means are kept on the driver.  Partial sums are rounded to a common step, so
-adding them is exact and equal input gives equal segments in whatever order tasks end.
+only the means are kept on the driver.  Partial sums are split into multiples of two common
+steps, so adding them is exact and equal input gives equal segments in whatever order tasks end.
 """
 
 from __future__ import annotations
@@ -24,14 +24,16 @@ START_ROWS = 5000
 MOST_ROUNDS = 1000
 #: Up to so many tasks return their sums to the driver; those of more are added up by Spark first.
 DIRECT_TASKS = 64
+#: What is left of a partial sum after its coarse part is a multiple of so much of the coarse step.
+FINE = 2.0 ** -40
 
 
 @dataclass(frozen=True)
 class FitTable:
     """Written household vectors: (household_key, x, samples).
 
-    Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is what partial
-    sums are rounded to.  Bit r of ``samples`` is set if a row is in the r-th resample.
+    Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is that of the coarse
+    parts of sums.  Bit r of ``samples`` is set if a row is in the r-th resample.
     """
 
     rows: DataFrame
@@ -88,10 +90,14 @@ def summed(table: FitTable,
     """The sums over all rows of what ``measure(x, samples)`` returns per number, added up exactly."""
     schema, step = "number int, total array<double>", table.step
 
+    def split(total: np.ndarray) -> np.ndarray:
+        """The coarse parts of sums, then what they leave: both add up without rounding."""
+        coarse = np.rint(total / step) * step
+        return np.concatenate([coarse, np.rint((total - coarse) / (step * FINE)) * (step * FINE)])
+
     def as_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()),
-             pa.array([np.rint(t / step) * step for t in totals.values()], pa.list_(pa.float64()))],
+            [pa.array(list(totals), pa.int32()), pa.array(list(totals.values()), pa.list_(pa.float64()))],
             ["number", "total"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +107,7 @@ def summed(table: FitTable,
                 _, x, samples = vectors(batch)
                 for number, values in measure(x, samples).items():
                     totals[number] = totals.get(number, 0) + values
-        yield as_batch(totals)
+        yield as_batch({number: split(total) for number, total in totals.items()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -116,7 +122,7 @@ def summed(table: FitTable,
     found: dict[int, np.ndarray] = {}
     for number, total in parts.collect():
         found[number] = found.get(number, 0) + np.array(total)
-    return found
+    return {number: np.add(*np.split(total, 2)) for number, total in found.items()}
 
 
 def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -93,6 +94,13 @@ def test_mixture_finds_the_groups_and_repeats_itself(features):
     assert cl.gmm_labels(km.fit_table(features.limit(0), names), 3) is None
 
 
+def test_sums_keep_their_digits_however_coarse_the_step(features):
+    table = km.fit_table(features, ["a", "b", "c"], task_rows=50)
+    wide, fine = (km.summed(replace(table, step=step), lambda x, _: {0: (x * 1e-6).sum(axis=0)})[0]
+                  for step in (2.0 ** -12, table.step))
+    assert np.allclose(wide, fine, rtol=1e-9, atol=0)
+
+
 def test_similar_folders_have_outputs_of_their_own():
     paths = ["/data/shop-a", "/data/shop_a", "/data/shop/a", "/other/shop-a", "x" * 90 + "/d", "y" * 90 + "/d"]
     assert len({refresh.output_name(p) for p in paths}) == len(paths)
