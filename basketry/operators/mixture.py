@@ -37,34 +37,43 @@ def _log_densities(x: np.ndarray, fit: Mixture) -> np.ndarray:
     found = np.empty((len(x), len(fit.weights)))
     for c, (weight, mean, covariance) in enumerate(zip(fit.weights, fit.means, fit.covariances, strict=True)):
         root = np.linalg.cholesky(covariance)
-        scaled = np.linalg.solve(root, (x - mean).T)
+        scaled = (x - mean) @ np.linalg.inv(root).T
         found[:, c] = (np.log(max(weight, 1e-300)) - np.log(np.diag(root)).sum()
-                       - (len(mean) * np.log(2 * np.pi) + (scaled * scaled).sum(axis=0)) / 2)
+                       - (len(mean) * np.log(2 * np.pi) + (scaled * scaled).sum(axis=1)) / 2)
     return found
 
 
 def _sums(x: np.ndarray, fit: Mixture) -> np.ndarray:
-    """Log-likelihood, and weight, weighted sum and weighted products of the rows of each component."""
+    """Log-likelihood, and weight, weighted sum and weighted products of the rows of each component.
+
+    Sums and products are of distances to the component's present mean: for households far from the
+    average, products of the features themselves would leave no digits for the covariance.
+    """
     logs = _log_densities(x, fit)
     most = logs.max(axis=1, keepdims=True)
     shares = np.exp(logs - most)
     total = shares.sum(axis=1, keepdims=True)
     shares /= total
-    products = [(x * shares[:, c:c + 1]).T @ x for c in range(shares.shape[1])]
-    return np.concatenate([[(most + np.log(total)).sum()], shares.sum(axis=0), (shares.T @ x).ravel(),
-                           np.ravel(products)])
+    sums, products = [], []
+    for share, mean in zip(shares.T, fit.means, strict=True):
+        root = np.sqrt(share)
+        away = (x - mean) * root[:, None]
+        sums.append(root @ away)
+        products.append(away.T @ away)
+    return np.concatenate([[(most + np.log(total)).sum()], shares.sum(axis=0), np.ravel(sums), np.ravel(products)])
 
 
 def _step(fit: Mixture, sums: np.ndarray) -> float:
     """Move a mixture to what its sums say; returns by how much its log-likelihood has risen."""
     k, d = fit.means.shape
-    likelihood, weights, means, products = np.split(sums, np.cumsum([1, k, k * d]))
+    likelihood, weights, moves, products = np.split(sums, np.cumsum([1, k, k * d]))
     rise, fit.log_likelihood = likelihood[0] - fit.log_likelihood, float(likelihood[0])
     held = np.maximum(weights, 1e-10)
     fit.weights = weights / weights.sum()
-    fit.means = means.reshape(k, d) / held[:, None]
+    moves = moves.reshape(k, d) / held[:, None]
+    fit.means = fit.means + moves
     fit.covariances = (products.reshape(k, d, d) / held[:, None, None]
-                       - fit.means[:, :, None] * fit.means[:, None, :] + RIDGE * np.eye(d))
+                       - moves[:, :, None] * moves[:, None, :] + RIDGE * np.eye(d))
     return float(rise)
 
 

@@ -11,6 +11,7 @@ import pytest
 from basketry.operators import clustering as cl
 from basketry.operators import household as hh
 from basketry.operators import kmeans as km
+from basketry.operators import mixture as mx
 from basketry.plans import jobs, refresh
 from basketry.plans import segmentation as seg
 
@@ -101,6 +102,14 @@ def test_sums_keep_their_digits_however_coarse_the_step(features):
     assert np.allclose(wide, fine, rtol=1e-9, atol=0)
 
 
+def test_mixture_keeps_the_spread_of_households_far_from_the_average():
+    x = np.random.default_rng(3).normal(size=(200, 3)) * 0.01 + 1e6
+    fit = mx.Mixture(0, np.ones(1), x[:1].copy(), np.array([np.eye(3)]))
+    for _ in range(3):
+        mx._step(fit, mx._sums(x, fit))
+    assert np.allclose(fit.covariances[0], np.cov((x - 1e6).T, bias=True) + mx.RIDGE * np.eye(3), atol=1e-8)
+
+
 def test_similar_folders_have_outputs_of_their_own():
     paths = ["/data/shop-a", "/data/shop_a", "/data/shop/a", "/other/shop-a", "x" * 90 + "/d", "y" * 90 + "/d"]
     assert len({refresh.output_name(p) for p in paths}) == len(paths)
