@@ -8,6 +8,11 @@ first, and only those are shuffled; the texts are attached to the result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +24,8 @@ TERM_PATTERN = "[a-z0-9]+"
 TOP_CARDS = 3
 #: Sums of weights may differ by less when they are added in another order.
 ROUNDING = 1e-9
+BLOCK_CARDS = 2000
+BLOCK_QUESTIONS = 250
 
 
 def numbered(texts: DataFrame, text_col: str) -> DataFrame:
@@ -89,32 +96,70 @@ def promising_terms(sought: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     return bounded.select("id", "term", "weight", "leading", "floor", rest.alias("rest"))
 
 
+def _blocks(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
+    """Rows of (key, term, weight, ...) packed into lists of about ``size`` keys each."""
+    count = -(-rows.select(key).distinct().count() // size) or 1
+    return (rows.groupBy(F.pmod(F.xxhash64(key), F.lit(count)).alias("block"))
+            .agg(F.collect_list(F.struct(*rows.columns)).alias(name)).select(name))
+
+
+def _best_of_block(asked: pa.StructArray, offered: pa.StructArray, k: int) -> tuple[np.ndarray, ...]:
+    """(id, card_id, score) of the ``k`` best cards of a block for each question of another."""
+    terms = pc.unique(asked.field("term"))
+    offered = offered.filter(pc.is_in(offered.field("term"), value_set=terms))
+    sides = []
+    for side, key, weight in ((asked, "id", "weight"), (offered, "card_id", "card_weight")):
+        ids, row = np.unique(side.field(key).to_numpy(), return_inverse=True)
+        matrix = np.zeros((len(ids), len(terms)))
+        matrix[row, pc.index_in(side.field("term"), value_set=terms).to_numpy()] = side.field(weight).to_numpy()
+        sides += [ids, matrix, row]
+    ids, questions, row, card_ids, cards, _ = sides
+    floor = np.zeros(len(ids))
+    floor[row] = asked.field("floor").to_numpy()
+    scores = questions @ cards.T
+    best = np.argsort(-np.round(scores, 12), axis=1, kind="stable")[:, :k]
+    found = np.take_along_axis(scores, best, axis=1)
+    question, place = np.nonzero((found > 0) & (found >= floor[:, None] - ROUNDING))
+    return ids[question], card_ids[best[question, place]], found[question, place]
+
+
+def best_by_block(terms: DataFrame, offered: DataFrame, k: int) -> DataFrame:
+    """(id, card_id, score): the ``k`` best cards of every block of cards for each question.
+
+    Every block of questions meets every block of cards in a task, which returns only the best,
+    so pairs of questions and cards are never shuffled.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = _best_of_block(batch.column("asked")[row].values, batch.column("offered")[row].values, k)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "card_id", "score"])
+
+    cards = _blocks(offered, "card_id", BLOCK_CARDS, "offered")
+    asked = _blocks(terms.select("id", "term", "weight", "floor"), "id", BLOCK_QUESTIONS, "asked")
+    return cards.crossJoin(asked).mapInArrow(run, "id bigint, card_id bigint, score double")
+
+
 def nearest_cards(questions: DataFrame, answers: DataFrame, k: int = TOP_CARDS) -> DataFrame:
     """For each distinct normalised question, the ``k`` most similar cards.
 
-    Only cards that share a leading term with a question are looked at (see
-    :func:`promising_terms`), and only those that can still reach its ``k`` best are scored in full.  Ties go to
+    Only terms that questions hold are compared, block by block (see :func:`best_by_block`), and
+    only cards that reach a question's floor (see :func:`promising_terms`) are ranked.  Ties go to
     the card first in binary text order.  Cards without a common term score 0,
     so the ``k`` first cards are candidates of every question.
     """
     cards = context_cards(answers)
     vectors, idf = card_vectors(cards)
     asked = numbered(questions.select(normalize_text(F.col("question")).alias("question")), "question")
-    offered = checkpointed(vectors.where("weight > 0").toDF("card_id", "term", "card_weight"))
-    sought = _weights(term_counts(asked, "question"), idf).where("weight > 0")
-    terms = checkpointed(promising_terms(sought, offered, k))
-    product = F.sum(F.col("weight") * F.col("card_weight"))
-    begun = (terms.where("leading").join(offered, "term").groupBy("id", "card_id", "floor", "rest")
-             .agg(product.alias("score")).where(F.col("score") + F.col("rest") >= F.col("floor") - ROUNDING)
-             .select("id", "card_id", "score"))
-    others = terms.where("not leading").select("id", "term", "weight")
-    added = (begun.select("id", "card_id").join(others, "id").join(offered, ["card_id", "term"])
-             .groupBy("id", "card_id").agg(product.alias("score")))
+    sought = checkpointed(_weights(term_counts(asked, "question"), idf).where("weight > 0"))
+    offered = checkpointed(vectors.where("weight > 0").join(sought.select("term").distinct(), "term", "left_semi")
+                           .select(F.col("id").alias("card_id"), "term", F.col("weight").alias("card_weight")))
+    best = best_by_block(checkpointed(promising_terms(sought, offered, k)), offered, k)
     first = [row["id"] for row in cards.orderBy("id").limit(k).collect()]
     fillers = asked.select("id", F.explode(F.lit(first).cast("array<bigint>")).alias("card_id"),
                            F.lit(0.0).alias("score"))
     order = Window.partitionBy("id").orderBy(F.round("score", 12).desc(), "card_id")
-    ranked = (begun.unionByName(added).unionByName(fillers).groupBy("id", "card_id").agg(F.sum("score").alias("score"))
+    ranked = (best.unionByName(fillers).groupBy("id", "card_id").agg(F.sum("score").alias("score"))
               .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
     return (ranked.join(asked, "id").join(cards.toDF("card", "card_id"), "card_id")
             .select("question", "rank", "card", "score", (F.lit(1.0) - F.col("score")).alias("distance")))

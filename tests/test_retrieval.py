@@ -54,3 +54,17 @@ def test_terms_that_cannot_lead_to_a_best_card(spark):
     found = {(r["id"], r["term"]): r for r in ret.promising_terms(sought, offered, 3).collect()}
     assert {key: r["leading"] for key, r in found.items()} == {(1, "rare"): True, (1, "common"): False, (2, "common"): True}
     assert found[1, "rare"]["floor"] == pytest.approx(0.8 * 0.88) and found[1, "rare"]["rest"] == pytest.approx(0.06)
+
+
+def test_each_block_of_cards_returns_only_its_best(spark, monkeypatch):
+    monkeypatch.setattr(ret, "BLOCK_CARDS", 20)
+    monkeypatch.setattr(ret, "BLOCK_QUESTIONS", 2)
+    offered = spark.createDataFrame([(c, "spend", (c % 90 + 1) / 100) for c in range(200)],
+                                    "card_id long, term string, card_weight double")
+    terms = spark.createDataFrame([(q, "spend", 1.0, 0.0) for q in range(5)],
+                                  "id long, term string, weight double, floor double")
+    found = ret.best_by_block(terms, offered, 3).collect()
+    assert len(found) <= 5 * 10 * 3
+    for q in range(5):
+        best = sorted((-r["score"], r["card_id"]) for r in found if r["id"] == q)[:3]
+        assert best == [(-0.9, 89), (-0.9, 179), (-0.89, 88)]
