@@ -204,6 +204,18 @@ def _farthest(table: FitTable, fit: Fit, most: int) -> np.ndarray:
     return np.array([r["x"] for r in found.orderBy(F.desc("away"), "key").limit(most).collect()])
 
 
+def _apart(fits: list[Fit]) -> list[Fit]:
+    """The fits without those whose means an earlier one of the same k and resample has too.
+
+    Fits that have met would go on alike and end with the same segments.
+    """
+    first: dict[tuple, Fit] = {}
+    for fit in fits:
+        means = np.round(fit.centers, 9) + 0.0
+        first.setdefault((fit.k, fit.sample, means[np.lexsort(means.T)].tobytes()), fit)
+    return list(first.values())
+
+
 def run_fits(table: FitTable, wanted: list[tuple[int, int | None]], seed: int, starts: int) -> list[Fit]:
     """The best of ``starts`` fits for each (k, resample) of ``wanted``, by inertia, then by start.
 
@@ -216,7 +228,7 @@ def run_fits(table: FitTable, wanted: list[tuple[int, int | None]], seed: int, s
     drawn = drawn_rows(table, seed)
     begun = {(k, start): starting_centers(drawn, k, seed + start)
              for k in {k for k, _ in wanted} for start in range(starts)}
-    fits = [Fit(k, start, sample, begun[k, start]) for k, sample in wanted for start in range(starts)]
+    fits = _apart([Fit(k, start, sample, begun[k, start]) for k, sample in wanted for start in range(starts)])
     open_ = fits
     for _ in range(MOST_ROUNDS):
         moving, totals = [], summed(table, _measure(open_))
@@ -232,7 +244,9 @@ def run_fits(table: FitTable, wanted: list[tuple[int, int | None]], seed: int, s
             if not np.array_equal(means, fit.centers):
                 fit.centers = means
                 moving.append(fit)
-        open_ = moving
+        fits = _apart(fits)
+        kept = {id(fit) for fit in fits}
+        open_ = [fit for fit in moving if id(fit) in kept]
         if not open_:
             break
     else:

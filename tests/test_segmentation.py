@@ -95,6 +95,12 @@ def test_mixture_finds_the_groups_and_repeats_itself(features):
     assert cl.gmm_labels(km.fit_table(features.limit(0), names), 3) is None
 
 
+def test_starts_that_have_met_go_on_as_one():
+    one, other = np.array([[0.0, 1], [2, 3]]), np.array([[0.0, 1], [2, 4]])
+    fits = [km.Fit(2, 0, None, one), km.Fit(2, 1, None, one[::-1]), km.Fit(2, 2, None, other), km.Fit(2, 3, 0, one)]
+    assert [f.start for f in km._apart(fits)] == [0, 2, 3]
+
+
 def test_sums_keep_their_digits_however_coarse_the_step(features):
     table = km.fit_table(features, ["a", "b", "c"], task_rows=50)
     wide, fine = (km.summed(replace(table, step=step), lambda x, _: {0: (x * 1e-6).sum(axis=0)})[0]
