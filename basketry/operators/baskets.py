@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.household import HH
+from basketry.session import checkpointed
 
 MIN_PAIR_BASKETS = 10
 TOP_PARTNERS = 10
 BLOCK_PRODUCTS = 500
+TASK_LINES = 500_000
 
 
 def basket_product_affinity(txn: DataFrame, min_baskets: int = MIN_PAIR_BASKETS,
@@ -25,8 +27,8 @@ def basket_product_affinity(txn: DataFrame, min_baskets: int = MIN_PAIR_BASKETS,
     basket = [HH, "BASKET_ID"]
     lines = txn.select(*basket, "PRODUCT_ID").distinct()
     n_baskets = lines.select(*basket).distinct().count()
-    counts = (lines.groupBy("PRODUCT_ID").agg(F.count(F.lit(1)).alias("baskets"))
-              .where(F.col("baskets") >= min_baskets))
+    counts = checkpointed(lines.groupBy("PRODUCT_ID").agg(F.count(F.lit(1)).alias("baskets"))
+                          .where(F.col("baskets") >= min_baskets))
     frequent = lines.join(counts.select("PRODUCT_ID"), "PRODUCT_ID")
     # a large basket is cut into blocks of products, and every two blocks meet in a task of their own
     blocks = F.ceil(F.count("*").over(Window.partitionBy(*basket)) / BLOCK_PRODUCTS)
@@ -34,7 +36,10 @@ def basket_product_affinity(txn: DataFrame, min_baskets: int = MIN_PAIR_BASKETS,
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     left = dealt.select(*basket, F.col("PRODUCT_ID").alias("a"), F.col("own").alias("i"), other.alias("j"))
     right = dealt.select(*basket, F.col("PRODUCT_ID").alias("b"), other.alias("i"), F.col("own").alias("j"))
-    pairs = (left.join(right, [*basket, "i", "j"]).where(F.col("a") < F.col("b"))
+    # pairs take far more room than the lines they come from, so a task's share of lines is fixed
+    tasks = -(-(counts.agg(F.sum("baskets")).first()[0] or 0) // TASK_LINES) or 1
+    met = [*basket, "i", "j"]
+    pairs = (left.repartition(tasks, *met).join(right.repartition(tasks, *met), met).where(F.col("a") < F.col("b"))
              .groupBy("a", "b").agg(F.count(F.lit(1)).alias("pair_baskets"))
              .where(F.col("pair_baskets") >= min_baskets))
     sides = F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id")),

@@ -29,3 +29,11 @@ def test_partners_match_counts_of_all_pairs(spark, monkeypatch, block):
     assert sorted((r["product_id"], r["partner_rank"], r["partner_id"], r["pair_baskets"]) for r in found) == sorted(expected)
     for r in found:
         assert r["lift"] == pytest.approx(r["pair_baskets"] * 60 / (single[r["product_id"]] * single[r["partner_id"]]))
+
+
+def test_tasks_that_pair_products_get_a_fixed_share_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "TASK_LINES", 20)
+    lines = [(b % 5, b, p) for b in range(60) for p in range(b % 7, 12)]
+    table = spark.createDataFrame(lines, "household_key long, BASKET_ID long, PRODUCT_ID long")
+    plan = baskets.basket_product_affinity(table, min_baskets=4)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(f", {-(-len(lines) // 20)}\n") == 2, plan
