@@ -22,7 +22,8 @@ from basketry.session import checkpointed
 TASK_ROWS = 20_000
 START_ROWS = 5000
 MOST_ROUNDS = 1000
-#: Up to so many tasks return their sums to the driver; those of more are added up by Spark first.
+FITS_AT_ONCE = 20
+#: Up to so many tasks return their sums to the driver, unless those are large.
 DIRECT_TASKS = 64
 #: What is left of a partial sum after its coarse part is a multiple of so much of the coarse step.
 FINE = 2.0 ** -40
@@ -32,7 +33,7 @@ FINE = 2.0 ** -40
 class FitTable:
     """Written household vectors: (household_key, x, samples).
 
-    Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is that of the coarse
+    The features in ``x`` are packed as bytes, which reach Python much faster than arrays do.  Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is that of the coarse
     parts of sums.  Bit r of ``samples`` is set if a row is in the r-th resample.
     """
 
@@ -61,7 +62,7 @@ def fit_table(z: DataFrame, names: list[str], samples: list[DataFrame] = (), tas
 
     Features are rounded to nine places, below which the order of earlier sums would show.
     """
-    rows = z.select(HH, F.array(*[F.round(F.col(n).cast("double"), 9) for n in names]).alias("x"))
+    rows = z.select(HH, F.array(*[F.col(n).cast("double") for n in names]).alias("x"))
     bits = None
     for run, sample in enumerate(samples):
         one = sample.select(HH, F.lit(1 << run).cast("long").alias("bit"))
@@ -70,25 +71,60 @@ def fit_table(z: DataFrame, names: list[str], samples: list[DataFrame] = (), tas
         rows = rows.withColumn("samples", F.lit(0).cast("long"))
     else:
         rows = rows.join(bits.groupBy(HH).agg(F.bit_or("bit").alias("samples")), HH, "left").fillna(0, "samples")
-    square = F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v)
-    n, squares = rows.agg(F.count("*"), F.coalesce(F.sum(square), F.lit(0.0))).first()
+    n = rows.count()
     tasks = -(-n // task_rows) or 1
+    rows = checkpointed(rows.repartition(tasks, HH).sortWithinPartitions(HH).mapInArrow(
+        _packed, f"{HH} {rows.schema[HH].dataType.simpleString()}, x binary, samples bigint"))
     # sums of features, products and distances stay well below this, where doubles hold all multiples of the step
-    most = 32 * (n + squares) + 1
-    return FitTable(checkpointed(rows.repartition(tasks, HH).sortWithinPartitions(HH)), n, tasks,
-                    2.0 ** (np.ceil(np.log2(most)) - 52))
+    most = 32 * (n + _squares(rows)) + 1
+    return FitTable(rows, n, tasks, 2.0 ** (np.ceil(np.log2(most)) - 52))
+
+
+def _squares(rows: DataFrame) -> float:
+    """The sum of all squared features of packed rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(float(np.square(unpack(batch.column(0))).sum()) for batch in batches if batch.num_rows)
+        yield pa.RecordBatch.from_arrays([pa.array([total], pa.float64())], ["total"])
+
+    return sum(row["total"] for row in rows.select("x").mapInArrow(run, "total double").collect())
+
+
+def pack(values: np.ndarray) -> pa.Array:
+    """The rows of a matrix as bytes, one value each."""
+    values = np.ascontiguousarray(values, float)
+    ends = np.arange(len(values) + 1) * values[:1].nbytes
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, *map(pa.py_buffer, (ends.astype(np.int32), values))])
+
+
+def unpack(column: pa.Array) -> np.ndarray:
+    """The matrix whose rows were packed."""
+    column = column.cast(pa.binary())
+    first = np.frombuffer(column.buffers()[1], np.int32)[column.offset] if len(column) else 0
+    values = np.frombuffer(column.buffers()[2], np.uint8)[first:first + column.total_values_length]
+    return values.view(float).reshape(len(column), -1)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with their features rounded to nine places and packed."""
+    for batch in batches:
+        if batch.num_rows:
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            x = np.rint(x * 1e9) / 1e9 + 0.0
+            yield pa.RecordBatch.from_arrays([batch.column(HH), pack(x), batch.column("samples")], [HH, "x", "samples"])
 
 
 def vectors(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys, features and resample bits of a batch."""
-    x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-    return batch.column(HH).to_numpy(), x, batch.column("samples").to_numpy()
+    return batch.column(HH).to_numpy(), unpack(batch.column("x")), batch.column("samples").to_numpy()
 
 
-def summed(table: FitTable,
-           measure: Callable[[np.ndarray, np.ndarray], dict[int, np.ndarray]]) -> dict[int, np.ndarray]:
-    """The sums over all rows of what ``measure(x, samples)`` returns per number, added up exactly."""
-    schema, step = "number int, total array<double>", table.step
+def summed(table: FitTable, measure: Callable[[np.ndarray, np.ndarray], dict[int, np.ndarray]],
+           direct_tasks: int = DIRECT_TASKS) -> dict[int, np.ndarray]:
+    """The sums over all rows of what ``measure(x, samples)`` returns per number, added up exactly.
+
+    With more than ``direct_tasks`` tasks, Spark adds up their sums before the driver gets them.
+    """
+    schema, step = "number int, total binary", table.step
 
     def split(total: np.ndarray) -> np.ndarray:
         """The coarse parts of sums, then what they leave: both add up without rounding."""
@@ -97,7 +133,7 @@ def summed(table: FitTable,
 
     def as_batch(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(list(totals), pa.int32()), pa.array(list(totals.values()), pa.list_(pa.float64()))],
+            [pa.array(list(totals), pa.int32()), pa.array([v.tobytes() for v in totals.values()], pa.binary())],
             ["number", "total"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,15 +149,15 @@ def summed(table: FitTable,
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for number, values in zip(batch.column("number").to_pylist(), batch.column("total"), strict=True):
-                totals[number] = totals.get(number, 0) + values.values.to_numpy()
+                totals[number] = totals.get(number, 0) + np.frombuffer(values.as_buffer())
         yield as_batch(totals)
 
     parts = table.rows.mapInArrow(run, schema)
-    if table.tasks > DIRECT_TASKS:
+    if table.tasks > direct_tasks:
         parts = parts.repartition("number").mapInArrow(add, schema)
     found: dict[int, np.ndarray] = {}
     for number, total in parts.collect():
-        found[number] = found.get(number, 0) + np.array(total)
+        found[number] = found.get(number, 0) + np.frombuffer(total)
     return {number: np.add(*np.split(total, 2)) for number, total in found.items()}
 
 
@@ -132,8 +168,8 @@ def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def drawn_rows(table: FitTable, seed: int, most: int = START_ROWS) -> np.ndarray:
     """Up to ``most`` households' vectors, those first by a hash of their key."""
-    drawn = table.rows.orderBy(F.xxhash64(F.lit(seed), HH), HH).limit(most).select("x").toPandas()["x"]
-    return np.array(drawn.to_list(), float)
+    drawn = table.rows.orderBy(F.xxhash64(F.lit(seed), HH), HH).limit(most).select("x").collect()
+    return np.array([np.frombuffer(row["x"]) for row in drawn])
 
 
 def starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -170,17 +206,32 @@ def _means(counts: np.ndarray, sums: np.ndarray, before: np.ndarray) -> np.ndarr
 
 
 def _measure(fits: list[Fit]) -> Callable[[np.ndarray, np.ndarray], dict[int, np.ndarray]]:
-    """Counts, sums and squared lengths of each cluster and the inertia, in one array per fit."""
+    """Counts, sums and squared lengths of each cluster and the inertia, in one array per fit.
+
+    The clusters of many fits are compared with the rows at once.
+    """
     known = [(f.sample, f.centers) for f in fits]
 
     def measure(x: np.ndarray, samples: np.ndarray) -> dict[int, np.ndarray]:
-        found = {}
-        for number, (sample, centers) in enumerate(known):
-            rows = x if sample is None else x[samples >> sample & 1 == 1]
-            distances = _distances(rows, centers)
-            inside = (distances.argmin(axis=1) == np.arange(len(centers))[:, None]).astype(float)
-            found[number] = np.concatenate([inside.sum(axis=1), (inside @ rows).ravel(),
-                                            inside @ (rows * rows).sum(axis=1), [distances.min(axis=1).sum()]])
+        found, squares = {}, np.einsum("ij,ij->i", x, x)
+        for first in range(0, len(known), FITS_AT_ONCE):
+            part = known[first:first + FITS_AT_ONCE]
+            centers = np.concatenate([c for _, c in part])
+            distances = np.maximum(squares - 2 * (centers @ x.T) + (centers * centers).sum(axis=1)[:, None], 0)
+            inside, inertias, ends = np.empty_like(distances), [], np.cumsum([len(c) for _, c in part])
+            for (sample, c), end in zip(part, ends, strict=True):
+                own = distances[end - len(c):end]
+                held = inside[end - len(c):end]
+                held[:] = own.argmin(axis=0) == np.arange(len(c))[:, None]
+                nearest = own.min(axis=0)
+                if sample is not None:
+                    drawn = samples >> sample & 1
+                    held *= drawn
+                    nearest *= drawn
+                inertias.append(nearest.sum())
+            sums = zip(*[np.split(s, ends[:-1]) for s in (inside.sum(axis=1), inside @ x, inside @ squares)], inertias)
+            for number, (counts, rows, lengths, inertia) in enumerate(sums, first):
+                found[number] = np.concatenate([counts, rows.ravel(), lengths, [inertia]])
         return found
 
     return measure

@@ -137,3 +137,24 @@ def test_delays_do_not_depend_on_the_session_time_zone(spark):
 def test_household_table_is_written_in_order(spark, sf001):
     keys = [r[0] for r in jobs.household_etl_job(spark, sf001).select("household_key").collect()]
     assert keys and keys == sorted(keys)
+
+
+def test_rows_come_back_as_they_were_packed():
+    x = np.random.default_rng(5).normal(size=(7, 3))
+    packed = km.pack(x)
+    assert np.array_equal(km.unpack(packed), x) and np.array_equal(km.unpack(packed.slice(2, 3)), x[2:5])
+
+
+def test_many_fits_at_once_are_measured_as_one_by_one(monkeypatch):
+    monkeypatch.setattr(km, "FITS_AT_ONCE", 3)
+    rng = np.random.default_rng(5)
+    x, samples = rng.normal(size=(60, 3)), rng.integers(0, 4, 60)
+    fits = [km.Fit(2 + n % 3, n, [None, 0, 1][n % 3], x[n:n + 2 + n % 3]) for n in range(8)]
+    found = km._measure(fits)(x, samples)
+    for number, fit in enumerate(fits):
+        rows = x if fit.sample is None else x[samples >> fit.sample & 1 == 1]
+        away = ((rows[:, None] - fit.centers) ** 2).sum(axis=2)
+        groups = [rows[away.argmin(axis=1) == c] for c in range(fit.k)]
+        expected = [*map(len, groups), *np.ravel([g.sum(axis=0) for g in groups]),
+                    *[(g ** 2).sum() for g in groups], away.min(axis=1).sum()]
+        assert np.allclose(found[number], expected)
