@@ -33,7 +33,8 @@ FINE = 2.0 ** -40
 class FitTable:
     """Written household vectors: (household_key, x, samples).
 
-    The features in ``x`` are packed as bytes, which reach Python much faster than arrays do.  Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is that of the coarse
+    The features in ``x`` are packed as bytes, which reach Python much faster than arrays do.
+    Rows are dealt to ``tasks`` partitions by key and sorted there; ``step`` is that of the coarse
     parts of sums.  Bit r of ``samples`` is set if a row is in the r-th resample.
     """
 

@@ -19,6 +19,8 @@ from basketry.operators.kmeans import FitTable, drawn_rows, starting_centers, su
 MOST_ROUNDS = 200
 #: A start has settled once its mean log-likelihood rises by less.
 TOLERANCE = 1e-4
+#: A task's sums hold products of all features, a megabyte or more for each start.
+DIRECT_TASKS = 4
 #: Added to every variance, so that features which don't vary in a component do no harm.
 RIDGE = 1e-6
 
@@ -101,7 +103,7 @@ def fit_mixture(table: FitTable, k: int, seed: int, starts: int) -> Mixture | No
     open_ = fits
     for _ in range(MOST_ROUNDS):
         now = list(open_)
-        totals = summed(table, lambda x, _: {fit.start: _sums(x, fit) for fit in now})
+        totals = summed(table, lambda x, _: {fit.start: _sums(x, fit) for fit in now}, DIRECT_TASKS)
         open_ = [fit for fit in open_ if _step(fit, totals[fit.start]) >= TOLERANCE * table.n]
         if not open_:
             break

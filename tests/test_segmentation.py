@@ -158,3 +158,18 @@ def test_many_fits_at_once_are_measured_as_one_by_one(monkeypatch):
         expected = [*map(len, groups), *np.ravel([g.sum(axis=0) for g in groups]),
                     *[(g ** 2).sum() for g in groups], away.min(axis=1).sum()]
         assert np.allclose(found[number], expected)
+
+
+def test_driver_gets_one_sum_of_each_mixture(features, monkeypatch):
+    table, got = km.fit_table(features, ["a", "b", "c"], task_rows=20), []
+    kind = type(features)
+    collect = kind.collect
+
+    def counted(rows):
+        found = collect(rows)
+        got.extend([len(found)] if "total" in rows.columns else [])
+        return found
+
+    monkeypatch.setattr(kind, "collect", counted)
+    mx.fit_mixture(table, 2, 42, 2)
+    assert table.tasks > mx.DIRECT_TASKS and got and max(got) <= 2
