@@ -8,8 +8,6 @@ first, and only those are shuffled; the texts are attached to the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,8 +22,9 @@ TERM_PATTERN = "[a-z0-9]+"
 TOP_CARDS = 3
 #: Sums of weights may differ by less when they are added in another order.
 ROUNDING = 1e-9
-BLOCK_CARDS = 2000
-BLOCK_QUESTIONS = 250
+#: Cards and questions that one task compares.
+BLOCK_CARDS = 50_000
+BLOCK_QUESTIONS = 50_000
 
 
 def numbered(texts: DataFrame, text_col: str) -> DataFrame:
@@ -96,48 +95,60 @@ def promising_terms(sought: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     return bounded.select("id", "term", "weight", "leading", "floor", rest.alias("rest"))
 
 
-def _blocks(rows: DataFrame, key: str, size: int, name: str) -> DataFrame:
-    """Rows of (key, term, weight, ...) packed into lists of about ``size`` keys each."""
-    count = -(-rows.select(key).distinct().count() // size) or 1
-    return (rows.groupBy(F.pmod(F.xxhash64(key), F.lit(count)).alias("block"))
-            .agg(F.collect_list(F.struct(*rows.columns)).alias(name)).select(name))
-
-
-def _best_of_block(asked: pa.StructArray, offered: pa.StructArray, k: int) -> tuple[np.ndarray, ...]:
-    """(id, card_id, score) of the ``k`` best cards of a block for each question of another."""
-    terms = pc.unique(asked.field("term"))
-    offered = offered.filter(pc.is_in(offered.field("term"), value_set=terms))
-    sides = []
-    for side, key, weight in ((asked, "id", "weight"), (offered, "card_id", "card_weight")):
-        ids, row = np.unique(side.field(key).to_numpy(), return_inverse=True)
-        matrix = np.zeros((len(ids), len(terms)))
-        matrix[row, pc.index_in(side.field("term"), value_set=terms).to_numpy()] = side.field(weight).to_numpy()
-        sides += [ids, matrix, row]
-    ids, questions, row, card_ids, cards, _ = sides
-    floor = np.zeros(len(ids))
-    floor[row] = asked.field("floor").to_numpy()
-    scores = questions @ cards.T
-    best = np.argsort(-np.round(scores, 12), axis=1, kind="stable")[:, :k]
-    found = np.take_along_axis(scores, best, axis=1)
-    question, place = np.nonzero((found > 0) & (found >= floor[:, None] - ROUNDING))
-    return ids[question], card_ids[best[question, place]], found[question, place]
+def _best_of_block(asked: pa.Table, offered: pa.Table, k: int) -> pa.Table:
+    """(id, card_id, score) of the ``k`` best cards of a block for each question of another.
+
+    One question is scored at a time, by adding up its terms over the cards that hold them.
+    """
+    terms = pc.unique(offered["term"])
+    term = pc.index_in(offered["term"], value_set=terms).to_numpy()
+    order = np.argsort(term, kind="stable")
+    ends = np.searchsorted(term[order], np.arange(len(terms) + 1))
+    card_ids, card = np.unique(offered["card_id"].to_numpy(), return_inverse=True)
+    card, card_weight = card[order], offered["card_weight"].to_numpy()[order]
+
+    asked = asked.filter(pc.is_in(asked["term"], value_set=terms)).sort_by([("id", "ascending"), ("term", "ascending")])
+    sought = pc.index_in(asked["term"], value_set=terms).to_numpy()
+    weight, floor = asked["weight"].to_numpy(), asked["floor"].to_numpy()
+    ids, starts = np.unique(asked["id"].to_numpy(), return_index=True)
+    starts = np.append(starts, len(weight))
+    found = [(np.empty(0, "int64"), np.empty(0, "int64"), np.empty(0))]
+    for question, start, end in zip(ids, starts[:-1], starts[1:], strict=True):
+        scores = np.zeros(len(card_ids))
+        for row in range(start, end):
+            held = slice(ends[sought[row]], ends[sought[row] + 1])
+            scores[card[held]] += weight[row] * card_weight[held]
+        near = np.flatnonzero((scores > 0) & (scores >= floor[start] - ROUNDING))
+        rounded = np.round(scores[near], 12)
+        if len(near) > k:
+            reached = rounded >= np.partition(rounded, -k)[-k]
+            near, rounded = near[reached], rounded[reached]
+        near = near[np.argsort(-rounded, kind="stable")[:k]]
+        found.append((np.full(len(near), question), card_ids[near], scores[near]))
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["id", "card_id", "score"])
 
 
 def best_by_block(terms: DataFrame, offered: DataFrame, k: int) -> DataFrame:
     """(id, card_id, score): the ``k`` best cards of every block of cards for each question.
 
-    Every block of questions meets every block of cards in a task, which returns only the best,
-    so pairs of questions and cards are never shuffled.
+    Every block of questions meets every block of cards in a task, which returns only the best.
+    Each side is sent once per block of the other, so large blocks keep down what is shuffled.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                found = _best_of_block(batch.column("asked")[row].values, batch.column("offered")[row].values, k)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "card_id", "score"])
-
-    cards = _blocks(offered, "card_id", BLOCK_CARDS, "offered")
-    asked = _blocks(terms.select("id", "term", "weight", "floor"), "id", BLOCK_QUESTIONS, "asked")
-    return cards.crossJoin(asked).mapInArrow(run, "id bigint, card_id bigint, score double")
+    def block(key: str, count: int) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(count))
+
+    def every(count: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint")))
+
+    n_cards = -(-offered.select("card_id").distinct().count() // BLOCK_CARDS) or 1
+    n_asked = -(-terms.select("id").distinct().count() // BLOCK_QUESTIONS) or 1
+    cards = offered.select("card_id", "term", "card_weight", block("card_id", n_cards).alias("card_block"),
+                           every(n_asked).alias("question_block"))
+    asked = terms.select("id", "term", "weight", "floor", block("id", n_asked).alias("question_block"),
+                         every(n_cards).alias("card_block"))
+    pair = ["card_block", "question_block"]
+    return asked.groupBy(*pair).cogroup(cards.groupBy(*pair)).applyInArrow(
+        lambda left, right: _best_of_block(left, right, k), "id bigint, card_id bigint, score double")
 
 
 def nearest_cards(questions: DataFrame, answers: DataFrame, k: int = TOP_CARDS) -> DataFrame:

@@ -68,3 +68,13 @@ def test_each_block_of_cards_returns_only_its_best(spark, monkeypatch):
     for q in range(5):
         best = sorted((-r["score"], r["card_id"]) for r in found if r["id"] == q)[:3]
         assert best == [(-0.9, 89), (-0.9, 179), (-0.89, 88)]
+
+
+def test_many_cards_are_compared_without_sending_all_pairs(spark):
+    offered = spark.range(6000).selectExpr("id AS card_id", "'spend' AS term", "(id % 90 + 1) / 100D AS card_weight")
+    terms = spark.createDataFrame([(q, "spend", 1.0, 0.0) for q in range(5)],
+                                  "id long, term string, weight double, floor double")
+    found = ret.best_by_block(terms, offered, 3)
+    assert "Cartesian" not in found._jdf.queryExecution().toString()
+    assert sorted((r["id"], r["card_id"], r["score"]) for r in found.collect()) == [
+        (q, card, 0.9) for q in range(5) for card in (89, 179, 269)]
